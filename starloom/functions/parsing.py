@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
+_INT_RANGE = (-(2**31), 2**31 - 1)
 _WHOLE = r"[+-]?[0-9]+"
 _NUMBER = _WHOLE + r"(?:\.[0-9]+)?"
 _EXPONENT = r"(?:[eE][+-]?[0-9]{1,3})?"
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _OFFSET = r"[+-](?:(?:0[0-9]|1[0-7])(?::[0-5][0-9])?|18(?::00)?)"
+_TIME = f"{_DAY}{_CLOCK}(?:{_OFFSET})?"
 
 
 def is_fractional_type(type_name: str) -> bool:
@@ -45,7 +47,7 @@ def parse_day(text: Column) -> Column:
 
 def parse_written_day(text: Column) -> Column:
     """The calendar day of a time as it is written, whatever its offset."""
-    return F.when(_has_form(text, f"{_DAY}{_CLOCK}(?:{_OFFSET})?"), text.try_cast("date"))
+    return F.when(_has_form(text, _TIME), text.try_cast("date"))
 
 
 def parse_time(text: Column) -> Column:
@@ -55,7 +57,22 @@ def parse_time(text: Column) -> Column:
     local = written.try_cast("timestamp_ntz")
     shifted = F.convert_timezone(offset, F.lit("Z"), local)
     in_utc = F.when(offset.isin("", "+00"), local).otherwise(shifted)
-    return F.when(_has_form(text, f"{_DAY}{_CLOCK}(?:{_OFFSET})?"), in_utc)
+    return F.when(_has_form(text, _TIME), in_utc)
+
+
+def narrowest_type(text: Column) -> Column:
+    """The first of int, bigint, double, timestamp_ntz and string as which text can be parsed."""
+    number_type = (
+        F.when(text.contains("."), "double")
+        .when((F.octet_length(text) < 10) | text.try_cast("double").between(*_INT_RANGE), "int")
+        .when(text.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("double")
+    )
+    return (
+        F.when(_has_form(text, _NUMBER), number_type)
+        .when(parse_written_day(text).isNotNull(), "timestamp_ntz")
+        .otherwise("string")
+    )
 
 
 def parse_as(text: Column, type_name: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import FractionalType, StructField
 
 from starloom.functions.columns import nan_as_null
 from starloom.operators.frames import as_rows
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_join
 
 FRACTIONAL = "fractional"
 
@@ -39,12 +39,14 @@ def decode(rows: DataFrame, labels: DataFrame, columns: Sequence[CodedColumn]) -
 
     `labels` must hold each code of a format once.
     """
+    decoded = rows
     for coded in columns:
         entries = labels.where(F.col("format") == coded.format)
         entries = entries.select(F.col("code").alias("_code"), F.col("label").alias(coded.label))
-        keyed = rows.withColumn("_code", code_of(rows.schema[coded.name]))
-        rows = lookup(keyed, entries, ["_code"]).drop("_code")
-    return rows
+        code = code_of(rows.schema[coded.name]).alias("_code")
+        keyed = decoded.select("*", code)
+        decoded = salted_join(keyed, entries, ["_code"], sample_from=rows.select(code)).drop("_code")
+    return decoded
 
 
 def unknown_codes(rows: DataFrame, labels: DataFrame, columns: Sequence[CodedColumn]) -> DataFrame:

@@ -39,6 +39,11 @@ def fields_once(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a frame's size. Nothing is computed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lineage stays, so lost blocks are redone."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import column
-from starloom.functions.parsing import parse_as
+from starloom.functions.parsing import narrowest_type, parse_as
 
 # From narrow to wide: each of these holds every value of those before it.
 _NUMBER_TYPES = ("int", "bigint", "double")
@@ -30,11 +30,7 @@ def infer_types(texts: DataFrame) -> dict[str, str]:
     """
     positions = [str(i) for i in range(len(texts.columns))]
     cells = texts.toDF(*positions).unpivot([], positions, "position", "text").dropna()
-    fits = [
-        F.when(parse_as(F.col("text"), type_name).isNotNull(), type_name)
-        for type_name in (*_NUMBER_TYPES, "timestamp_ntz")
-    ]
-    narrowest = cells.select("position", F.coalesce(*fits, F.lit("string"))).distinct()
+    narrowest = cells.select("position", narrowest_type(F.col("text"))).distinct()
     seen = defaultdict(set)
     for position, type_name in narrowest.collect():
         seen[position].add(type_name)

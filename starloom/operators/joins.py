@@ -5,24 +5,79 @@ None of them forces a broadcast: Spark broadcasts a side when its size allows, a
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import union_all
+from starloom.operators.frames import estimated_bytes, union_all
+from starloom.operators.sketches import LEAST_SHARE, heavy_hitters
+
+_SAMPLE_FRACTION = 0.01
+# A hot key is cut into pieces of at most this share of an average shuffle partition.
+_PIECE_SIZE = 1 / 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `table` that was aggregated by those keys.
+    """Join `rows` to a `table` that was aggregated by the keys, leaving skew to adaptive execution.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
-    An aggregate is already partitioned by its keys, gets no shuffle of its own, and so turns the
+    That splits an oversized partition only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its keys, gets no shuffle of its own, and so turns the
     splitting off. Passing its keys through an identity expression brings it back.
     """
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which the rows of each hot key are spread over many tasks.
+
+    Unless a side is small enough to broadcast, the hot keys are found in a sample of `rows`, or
+    of `sample_from` if that has the same keys and is cheaper. Only their rows in `table` are
+    copied. The sample affects the balance and never the result. A row's salt comes from its
+    partition and its `spread_by` columns, so a task that is run again salts the same way.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies that salting makes")
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    sampled = rows if sample_from is None else sample_from
+    hot = {} if _is_small(table) or _is_small(sampled) else _hot_keys(sampled, key_hash)
+    if not hot:
+        return lookup(rows, table, on, how)
+    pieces = F.coalesce(*(F.when(key_hash.isin(keys), n) for n, keys in hot.items()), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), pieces))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that would fill half a shuffle partition, by their number of pieces.
+
+    There can be no more than about two such keys per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    hot = defaultdict(list)
+    for found in heavy_hitters(sample, max(0.5 / partitions, LEAST_SHARE)).collect():
+        hot[4 ** math.ceil(math.log(found.share * partitions / _PIECE_SIZE, 4))].append(found.key)
+    return hot
+
+
 def nearest_join(
     rows: DataFrame,
     candidates: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import HOUR_MS
+from starloom.scratch import materialize
 
 
 def value_runs(
@@ -26,7 +27,7 @@ def value_runs(
     in_slice = Window.partitionBy(*part).orderBy(time)
     across = Window.partitionBy(*key).orderBy("_slice")
     # The first row of a slice counts as a start until the slice before it is known.
-    starts = (
+    starts = materialize(
         rows.dropna(subset=[*key, time, value])
         .groupBy(*key, time)
         .agg(F.max(value).alias(value))

@@ -7,7 +7,7 @@ gets at most `_MERGE_GROUPS` of them however many scan tasks there are.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql.types import DoubleType
 
 from starloom.functions.columns import column, nan_as_null
 
+LEAST_SHARE = 1e-4
+
 _MERGE_GROUPS = 256
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 _HLL_LOG_SIZE = 14
@@ -26,18 +28,29 @@ def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")
 
 
-def _column_sketches(rows: DataFrame, sketches: dict[str, Column]) -> DataFrame:
-    """(column_name, sketch) with one row per column and merge group, and one without a sketch."""
-    names = F.lit(list(sketches))
-    partial = rows.groupBy(_merge_group()).agg(F.array(*sketches.values()).alias("sketches"))
+def _column_sketches(
+    rows: DataFrame, values: dict[str, Column], sketch: Callable[[str], Column]
+) -> DataFrame:
+    """(column_name, sketch) with one row per column and merge group, and one without a sketch.
+
+    Sketch aggregates evaluate their input without code generation, so it is projected first.
+    """
+    inputs = {f"_{i}": value for i, value in enumerate(values.values())}
+    projected = rows.select(_merge_group(), *(value.alias(name) for name, value in inputs.items()))
+    partial = projected.groupBy("_merge_group").agg(F.array(*map(sketch, inputs)).alias("sketches"))
+    names = F.lit(list(values))
     found = partial.select(F.explode(F.map_from_arrays(names, "sketches")))
     blank = rows.sparkSession.range(1, numPartitions=1).select(F.explode(names), F.lit(None))
     return found.union(blank).toDF("column_name", "sketch")
 
 
-def distinct_sketch(value: Column) -> Column:
-    """An aggregate: a HyperLogLog sketch of the non-null values of a column of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_LOG_SIZE)
+def _hashed(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(name: str) -> Column:
+    """An aggregate: a HyperLogLog sketch of the non-null values of an integer column."""
+    return F.hll_sketch_agg(name, _HLL_LOG_SIZE)
 
 
 def distinct_estimate(sketches: str) -> Column:
@@ -47,8 +60,8 @@ def distinct_estimate(sketches: str) -> Column:
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """(column_name, estimate) of the distinct values, null and NaN aside, of every column."""
-    sketches = {field.name: distinct_sketch(nan_as_null(field)) for field in rows.schema}
-    per_column = _column_sketches(rows, sketches).groupBy("column_name")
+    hashes = {field.name: _hashed(nan_as_null(field)) for field in rows.schema}
+    per_column = _column_sketches(rows, hashes, distinct_sketch).groupBy("column_name")
     return per_column.agg(distinct_estimate("sketch").alias("estimate"))
 
 
@@ -57,14 +70,11 @@ def approx_percentiles(rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75
 
     An estimate is one of the column's values, or null if it has none. Null and NaN are left out.
     """
-    sketches = {
-        field.name: F.kll_sketch_agg_double(nan_as_null(field), _KLL_SIZE)
-        for field in rows.schema
-        if isinstance(field.dataType, DoubleType)
-    }
-    if not sketches:
+    numbers = {f.name: nan_as_null(f) for f in rows.schema if isinstance(f.dataType, DoubleType)}
+    if not numbers:
         raise ValueError("the data set has no double column")
-    per_column = _column_sketches(rows, sketches).groupBy("column_name")
+    sketches = _column_sketches(rows, numbers, lambda name: F.kll_sketch_agg_double(name, _KLL_SIZE))
+    per_column = sketches.groupBy("column_name")
     merged = per_column.agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
     size = F.kll_sketch_get_n_double("sketch")
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
@@ -77,14 +87,14 @@ def approx_percentiles(rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75
 
 
 def heavy_hitters(rows: DataFrame, share: float) -> DataFrame:
-    """The distinct rows that make up `share` of all rows or more, with an `estimate` of their count.
+    """The distinct rows that make up `share` of all rows or more, each with (estimate, share).
 
     The frequent-items sketch is sized so that an estimate is never too low, and too high by less
     than a quarter of `share` of the rows. So no heavy row is missed, and none that has under
     three quarters of `share` is reported.
     """
-    if not 1e-4 <= share <= 1:
-        raise ValueError("the share must lie between 0.0001 and 1")
+    if not LEAST_SHARE <= share <= 1:
+        raise ValueError(f"the share must lie between {LEAST_SHARE} and 1")
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     items = rows.select(F.to_json(F.struct(*map(column, rows.columns))).alias("item"))
     partial = items.groupBy(_merge_group()).agg(
@@ -98,6 +108,6 @@ def heavy_hitters(rows: DataFrame, share: float) -> DataFrame:
     leaders = merged.where("size > 0").select(
         "size", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
     )
-    heavy = leaders.where(F.col("count") / F.col("size") >= share)
-    parsed = heavy.select(F.from_json("item", rows.schema).alias("row"), "count")
-    return parsed.select("row.*", F.col("count").alias("estimate"))
+    parsed = leaders.withColumn("row", F.from_json("item", rows.schema))
+    estimates = parsed.selectExpr("row.*", "count AS estimate", "count / size AS share")
+    return estimates.where(F.col("share") >= share)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import date_of
 from starloom.operators.conform import accepted, conform
-from starloom.operators.joins import lookup
+from starloom.operators.frames import cached
+from starloom.operators.joins import salted_join
 from starloom.operators.merge import append_new_keys, partition_values
 from starloom.operators.ranking import least_per_key
 from starloom.plans import star
@@ -72,8 +73,8 @@ def merge_plays(
 ) -> None:
     """Add one row for each playid of a delivery that the fact does not hold yet."""
     rows = daily_songplay_rows(events, catalog, "arrived_at")
-    checked = conform(rows, fact.spec, keep=["arrived_at"])
-    append_new_keys(fact, checked, _MERGE_ORDER, load_id=load_id)
+    with cached(conform(rows, fact.spec, keep=["arrived_at"])) as checked:
+        append_new_keys(fact, checked, _MERGE_ORDER, load_id=load_id)
 
 
 def rematchable_songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -93,9 +94,11 @@ def rematch_plays(fact: StoredTable, new_songs: DataFrame) -> None:
     tracks = star.listed_tracks(new_songs).where("songid IS NOT NULL")
     best = least_per_key(tracks, star.TRACK, ["songid", "artistid"])
     offers = materialize(best.toDF(*_OPEN_TRACK, "new_songid", "new_artistid"))
-    days = partition_values(fact.read().join(offers, _OPEN_TRACK, "left_semi"), "play_date")
+    waiting = fact.read().select(*_OPEN_TRACK, "play_date").distinct()
+    days = partition_values(waiting.join(offers, _OPEN_TRACK), "play_date")
     found = F.col("new_songid").isNotNull()
-    updated = lookup(fact.read(days), offers, _OPEN_TRACK).withColumns(
+    offered = salted_join(fact.read(days), offers, _OPEN_TRACK, spread_by=["playid"])
+    updated = offered.withColumns(
         {
             "songid": F.coalesce("new_songid", "songid"),
             "artistid": F.coalesce("new_artistid", "artistid"),

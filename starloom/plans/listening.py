@@ -11,11 +11,11 @@ from starloom.functions.clock import HOUR_MS, date_of, hour_of, millis_of, times
 from starloom.functions.columns import total
 from starloom.operators.frames import as_rows, union_all
 from starloom.operators.graph import page_rank
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_join
 from starloom.operators.ranking import top_per_key
 from starloom.operators.sequences import transitions
 from starloom.operators.sketches import distinct_estimate, distinct_sketch
-from starloom.plans.star import TRACK, is_play, listed_tracks, played_tracks, plays
+from starloom.plans.star import TRACK, is_play, listed_tracks, matched_plays, played_tracks, plays
 from starloom.schema import Field, TableSpec
 from starloom.scratch import materialize
 
@@ -40,7 +40,7 @@ def weekly_chart(events: DataFrame, catalog: DataFrame, size: int = 10) -> DataF
     chart = top_per_key(counted, ["week_start"], [F.desc("plays"), "songid"], size)
     charted_tracks = materialize(chart.join(songs, "songid"))
     return (
-        played.join(charted_tracks, ["week_start", *TRACK])
+        salted_join(played, charted_tracks, ["week_start", *TRACK], "inner", spread_by=["userid"])
         .groupBy("week_start", "place", "songid", "plays")
         .agg(F.count_distinct("userid").alias("listeners"))
     )
@@ -61,7 +61,7 @@ def plays_by_time(events: DataFrame) -> DataFrame:
 def artist_audience(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Songs, plays, paid plays and listeners of every catalogue artist, played or not."""
     tracks = listed_tracks(catalog).select(*TRACK, "artistid").dropna().distinct()
-    heard = lookup(played_tracks(events), tracks, TRACK, "inner").groupBy("artistid")
+    heard = matched_plays(events, tracks, "inner").groupBy("artistid")
     audience = heard.agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("level") == "paid").alias("paid_plays"),
@@ -110,7 +110,7 @@ def active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFr
 def daily_listener_sketches(events: DataFrame) -> DataFrame:
     """The rows of DAILY_LISTENERS. Those of a later delivery can simply be appended."""
     days = plays(events, "userid", "ts").groupBy(date_of(F.col("ts")).alias("play_date"))
-    return days.agg(F.count("*").alias("plays"), distinct_sketch(F.col("userid")).alias("sketch"))
+    return days.agg(F.count("*").alias("plays"), distinct_sketch("userid").alias("sketch"))
 
 
 def listeners_by_period(daily: DataFrame) -> DataFrame:

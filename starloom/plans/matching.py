@@ -83,4 +83,4 @@ def loose_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: int
 def hot_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
     """The tracks with about `share` of all plays or more: the hot keys of the catalogue join."""
     tracks = played_tracks(events, *TRACK).select(*TRACK)
-    return heavy_hitters(tracks, share).withColumnRenamed("estimate", "plays_estimate")
+    return heavy_hitters(tracks, share).select(*TRACK, F.col("estimate").alias("plays_estimate"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.conform import rejected
 from starloom.operators.frames import union_all
+from starloom.operators.joins import salted_join
 from starloom.schema import Field, TableSpec
 from starloom.scratch import materialize
 from starloom.sources.delimited import Dialect, check_fields, read_fields
@@ -76,7 +77,7 @@ def stage_clean_files(
     """
     checked = materialize(check_records(texts, feed))
     failed = materialize(rejected(checked).select("file_key").distinct())
-    clean = checked.join(failed, "file_key", "left_anti")
+    clean = salted_join(checked, failed, ["file_key"], "left_anti")
     table.store(clean.unionByName(rejected(checked)), load_id=load_id)
 
     tally = [

@@ -14,7 +14,7 @@ from starloom.functions.clock import SECOND_MS, calendar_fields, timestamp_of, w
 from starloom.functions.text import surrogate_key
 from starloom.operators.conform import accepted, conform
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_join
 from starloom.operators.quality import audit_constraints
 from starloom.plans.star_tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, WHOLE
 
@@ -71,12 +71,9 @@ def match_counts(catalog: DataFrame) -> DataFrame:
     return listed_tracks(catalog).groupBy(*TRACK).agg(F.count("*").alias("matches"))
 
 
-def matched_plays(events: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each play once for every row of `tracks` that it matches, or once with nulls if none.
-
-    Neither side is aggregated, so adaptive execution can split the partition of a hit song.
-    """
-    return played_tracks(events).join(tracks, TRACK, "left")
+def matched_plays(events: DataFrame, tracks: DataFrame, how: str = "left") -> DataFrame:
+    """Each play once for every row of `tracks` that it matches; a hit song's plays are salted."""
+    return salted_join(played_tracks(events), tracks, TRACK, how, spread_by=["ts"])
 
 
 def as_fact(matched: DataFrame, *also: Column | str) -> DataFrame:
@@ -131,7 +128,7 @@ def audit_star(events: DataFrame, catalog: DataFrame) -> DataFrame:
     A play with several matches is counted that many times instead of being multiplied.
     """
     fact = (
-        lookup(played_tracks(events), match_counts(catalog), TRACK)
+        matched_plays(events, match_counts(catalog))
         .withColumns({"start_time": start_time(), "copies": F.coalesce("matches", F.lit(1))})
         .withColumn("playid", play_id())
     )
@@ -155,10 +152,13 @@ def flat_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = catalog.groupBy("song_id").agg(F.min("title").alias("song_title"))
     names = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
     genders = plays(events, "userid").groupBy("userid").agg(F.min("gender").alias("gender"))
-    described = lookup(lookup(catalog, titles, ["song_id"]), names, ["artist_id"])
+    described = salted_join(catalog, titles, ["song_id"])
+    described = salted_join(described, names, ["artist_id"], sample_from=catalog)
     labels = ["song_title", "name"]
     fact = as_fact(matched_plays(events, listed_tracks(described, *labels)), *labels)
-    return lookup(accepted(conform(fact, SONGPLAYS, keep=labels)), genders, ["userid"]).select(
+    fact = accepted(conform(fact, SONGPLAYS, keep=labels))
+    wide = salted_join(fact, genders, ["userid"], spread_by=["start_time"], sample_from=events)
+    return wide.select(
         "userid",
         "start_time",
         weekday(F.col("start_time")).cast("string").alias("weekday"),

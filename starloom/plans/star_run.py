@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import side_by_side
 from starloom.operators.conform import conform
 from starloom.operators.frames import union_all
 from starloom.operators.quality import audit_links, require_rows, row_counts
@@ -87,20 +85,12 @@ def run_star(
         tables[name].store(checked, mode, load_id=run_id, strict=strict)
 
     for phase, names in PHASES.items():
-        _side_by_side(warehouse, load, [n for n in names if not tables[n].has_load(run_id)])
+        side_by_side(spark, load, [n for n in names if not tables[n].has_load(run_id)])
         if phase == stop_after:
             return
     require_rows({spec.name: tables[spec.name].read() for spec in STAR_TABLES})
 
 
-def _side_by_side(warehouse: Warehouse, load: Callable[[str], None], names: Sequence[str]) -> None:
-    """Submit several loads at once, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        loads = [pool.submit(inheritable_thread_target(warehouse.spark)(load), n) for n in names]
-    for finished in loads:
-        finished.result()
-
-
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """(table_name, row_count) of the seven tables."""
     tables = {spec.name: warehouse.table(spec.name).read() for spec in ALL_TABLES}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import side_by_side
 from starloom.operators import profile
 from starloom.operators.frames import union_all
 from starloom.plans.revenue import PAYMENT_DIALECT
@@ -41,11 +42,13 @@ def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the airport and payment files, with types inferred from all their rows."""
-    payments = restored(spark, data_dir, "payment_lines", header_lines=1)
-    inferred = {
-        "airports": csv_scan_infer(spark, data_dir),
-        "payments": read_inferred(spark, payments, PAYMENT_DIALECT),
-    }
+
+    def infer(source: tuple[str, Dialect]) -> DataFrame:
+        archive, dialect = source
+        return read_inferred(spark, restored(spark, data_dir, archive, header_lines=1), dialect)
+
+    sources = [("airport_lines", Dialect()), ("payment_lines", PAYMENT_DIALECT)]
+    inferred = dict(zip(["airports", "payments"], side_by_side(spark, infer, sources)))
     return profile.per_table(inferred, profile.describe_schema, label="dataset")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.concurrency import side_by_side
 from starloom.operators.conform import conform
 from starloom.operators.quality import row_counts
 from starloom.plans import star, star_run
@@ -24,8 +26,8 @@ def _replaced(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _logs_and_songs(spark: SparkSession, data_dir: str) -> tuple[FileSet, FileSet]:
-    return restored(spark, data_dir, "event_lines"), restored(spark, data_dir, "song_files")
+def _logs_and_songs(spark: SparkSession, data_dir: str) -> list[FileSet]:
+    return side_by_side(spark, partial(restored, spark, data_dir), ["event_lines", "song_files"])
 
 
 def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

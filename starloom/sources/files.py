@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
+from starloom.operators.frames import estimated_bytes
 
 # A very long file may lie in pieces: `name`, `name.piece-1`, ... They share the key `name`.
 PIECE_SUFFIX = ".piece-"
 
+# How much input a task gets, and what opening a file costs in the same measure.
+TASK_BYTES = 64 << 20
+OPEN_COST_BYTES = 64 << 10
+
 
 def run_parameters(run_time: dt.date) -> dict[str, object]:
     """The values that a key template may use, for a run at a date or datetime."""
@@ -108,6 +113,13 @@ def read_numbered_lines(spark: SparkSession, files: FileSet) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, files: FileSet) -> DataFrame:
-    """(file_key, body) with one row for each UTF-8 file, for documents that span lines."""
+    """(file_key, body) with one row for each UTF-8 file, for documents that span lines.
+
+    Spark would give a task only 32 files however tiny they are, and every task writes files of
+    its own. Tasks are sized by a lower cost per file instead.
+    """
     contents = files.scan(spark, "binaryFile")
-    return contents.select(files.key(spark), F.col("content").cast("string").alias("body"))
+    work = estimated_bytes(contents) + len(contents._jdf.inputFiles()) * OPEN_COST_BYTES
+    tasks = max(spark.sparkContext.defaultParallelism, work // TASK_BYTES)
+    body = F.col("content").cast("string").alias("body")
+    return contents.select(files.key(spark), body).coalesce(tasks)

@@ -22,16 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.functions.columns import column
+from starloom.operators.joins import salted_join
 from starloom.scratch import materialize
-from starloom.sources.files import FileSet
+from starloom.sources.files import OPEN_COST_BYTES, TASK_BYTES, FileSet
 from starloom.sources.task_files import open_location
 
 log = logging.getLogger(__name__)
 
-SPLIT_BYTES = 64 << 20
 _CHUNK_ROWS = 50_000
-# What opening a file costs, in bytes that could be decoded in the same time.
-_OPEN_COST_BYTES = 256 << 10
 
 # What pandas raises for damaged content. I/O errors are not among them: they fail the task, and
 # Spark tries again.
@@ -58,7 +56,7 @@ class SasScan(NamedTuple):
     unreadable: DataFrame
 
 
-def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = SPLIT_BYTES) -> SasScan:
+def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = TASK_BYTES) -> SasScan:
     """Read files into one table of `file_key` and all the columns that they declare.
 
     Numbers, dates included, stay doubles. Text loses its padding. Missing values are null. A
@@ -86,7 +84,7 @@ def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = SPLIT_BYTES
     failures, example = unreadable.agg(F.count("*"), F.min(F.struct("file_key", "error"))).first()
     if failures:
         log.warning("skipped %d unreadable sas7bdat file(s), such as %s: %s", failures, *example)
-        rows = rows.join(unreadable, "file_key", "left_anti")
+        rows = salted_join(rows, unreadable, ["file_key"], "left_anti")
     return SasScan(rows, unreadable)
 
 
@@ -103,7 +101,7 @@ def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
 
 def _splits(heads: DataFrame, split_bytes: int) -> DataFrame:
     """One row per page range of each file, spread over tasks of about `split_bytes` each."""
-    work = heads.agg(F.sum(F.col("length") + _OPEN_COST_BYTES)).first()[0] or 0
+    work = heads.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(heads.sparkSession.sparkContext.defaultParallelism, work // split_bytes)
     last = "coalesce((length - lead_bytes - 1) div split_bytes, 0)"
     splits = heads.drop("columns").withColumn("split", F.expr(f"explode(sequence(0, {last}))"))

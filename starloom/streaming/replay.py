@@ -36,7 +36,7 @@ def replay_events(
     """
     spark = events.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    outbox = events.select(*columns, _arrival_month()).hint("rebalance", "month")
+    outbox = events.select(*columns, _arrival_month())
     outbox.write.partitionBy("month").parquet(folder.child("outbox"))
     months = folder.glob("outbox/month=*")
     folder.make("inbox")
