@@ -101,13 +101,12 @@ def heavy_hitters(rows: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         F.count("*").alias("size"),
     )
-    merged = partial.agg(
+    # A constant key, unlike none, keeps Spark from combining nothing, which it cannot do.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("size").alias("size"),
     )
-    leaders = merged.where("size > 0").select(
-        "size", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    )
+    leaders = merged.selectExpr("size", f"inline(approx_top_k_estimate(sketch, {reported}))")
     parsed = leaders.withColumn("row", F.from_json("item", rows.schema))
     estimates = parsed.selectExpr("row.*", "count AS estimate", "count / size AS share")
     return estimates.where(F.col("share") >= share)

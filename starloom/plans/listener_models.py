@@ -28,7 +28,8 @@ def with_cluster(rows: DataFrame, features: Column, clusters: int, name: str) ->
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("features", array_to_vector(features))
-    model = KMeans(k=clusters, seed=_SEED, predictionCol=name, tol=1e-2).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=_SEED, predictionCol=name, tol=1e-2, solver="row").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -75,12 +75,16 @@ def run_star(
     feeds = {"staging_events": (logs, log_feed), "staging_songs": (songs, SONG_FEED)}
     tables = create_tables(warehouse)
 
+    def stored(name: str) -> DataFrame:
+        # A later run may have replaced the staging tables since this one stopped.
+        return tables[name].read_load(run_id) if name in feeds else tables[name].read()
+
     def load(name: str) -> None:
         if name in feeds:
             checked = read_records(spark, *feeds[name])
         else:
             derive, inputs = _DERIVATIONS[name]
-            checked = conform(derive(*(tables[i].read() for i in inputs)), tables[name].spec)
+            checked = conform(derive(*map(stored, inputs)), tables[name].spec)
         mode = Mode.APPEND if name in PHASES["fact"] else Mode.REPLACE
         tables[name].store(checked, mode, load_id=run_id, strict=strict)
 

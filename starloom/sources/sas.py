@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.functions.columns import column
+from starloom.functions.columns import column, total
 from starloom.operators.joins import salted_join
 from starloom.scratch import materialize
 from starloom.sources.files import OPEN_COST_BYTES, TASK_BYTES, FileSet
@@ -69,7 +69,7 @@ def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = TASK_BYTES)
     heads = materialize(heads)
     columns = _declared_columns(heads)
     schema = pa.schema({"file_key": pa.string(), **columns, **_STATUS})
-    splits = _splits(heads, split_bytes)
+    splits = _splits(heads)
     decoded = materialize(splits.mapInArrow(partial(_decode, schema), from_arrow_schema(schema)))
 
     miscounted = F.when(F.sum("_rows_open") != 0, "the file does not hold the rows it declares")
@@ -99,13 +99,13 @@ def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
     return {found.name: pa.string() if found.is_text else pa.float64() for found in ordered}
 
 
-def _splits(heads: DataFrame, split_bytes: int) -> DataFrame:
-    """One row per page range of each file, spread over tasks of about `split_bytes` each."""
-    work = heads.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(heads.sparkSession.sparkContext.defaultParallelism, work // split_bytes)
-    last = "coalesce((length - lead_bytes - 1) div split_bytes, 0)"
-    splits = heads.drop("columns").withColumn("split", F.expr(f"explode(sequence(0, {last}))"))
-    return splits.repartition(tasks, "uri", "split")
+def _splits(heads: DataFrame) -> DataFrame:
+    """One row per page range of each file, spread over tasks of about TASK_BYTES each."""
+    count = F.expr("coalesce(ceil((length - lead_bytes) / split_bytes), 1)")
+    splits, work = heads.agg(total(count), total(F.col("length") + OPEN_COST_BYTES)).first()
+    tasks = min(splits, max(heads.sparkSession.sparkContext.defaultParallelism, work // TASK_BYTES))
+    ranges = heads.drop("columns").withColumn("split", F.explode(F.sequence(F.lit(0), count - 1)))
+    return ranges.repartition(max(tasks, 1), "uri", "split")
 
 
 def _open(file: dict) -> pa.NativeFile:
