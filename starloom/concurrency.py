@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at once, so that a small one does not leave the cluster idle."""
+"""Submitting independent Spark jobs at once, so that a small one leaves no executor idle."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import FractionalType, StructField
 
 from starloom.functions.columns import nan_as_null
 from starloom.operators.frames import as_rows
-from starloom.operators.joins import salted_join
+from starloom.operators.joins import HotKeys, salted_join
 
 FRACTIONAL = "fractional"
 
@@ -44,8 +44,8 @@ def decode(rows: DataFrame, labels: DataFrame, columns: Sequence[CodedColumn]) -
         entries = labels.where(F.col("format") == coded.format)
         entries = entries.select(F.col("code").alias("_code"), F.col("label").alias(coded.label))
         code = code_of(rows.schema[coded.name]).alias("_code")
-        keyed = decoded.select("*", code)
-        decoded = salted_join(keyed, entries, ["_code"], sample_from=rows.select(code)).drop("_code")
+        hot = HotKeys(rows.select(code), ["_code"])
+        decoded = salted_join(decoded.select("*", code), entries, ["_code"], hot=hot).drop("_code")
     return decoded
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import as_rows, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, is_small, salted_join
 from starloom.scratch import materialize
 
 _HUB = -1
-_STEPS_PER_QUERY = 5
+_STEPS_PER_SMALL_QUERY = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     links = materialize(links.distinct())
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links), HotKeys(links, ["node"])))
     return links.withColumnRenamed("other", "component")
 
 
@@ -42,15 +42,15 @@ def _is_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbours and itself."""
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
-    hops = lookup(links, least.withColumnRenamed("node", "other"), ["other"])
+    least = links.groupBy("node").agg(F.min("other")).toDF("other", "least")
+    hops = salted_join(links, least, ["other"], spread_by=["node"])
     return hops.select("node", F.coalesce("least", "other").alias("other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
-    hops = lookup(links, least, ["node"], "inner")
+    hops = salted_join(links, least, ["node"], "inner", spread_by=["other"], hot=hot)
     return hops.selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct()
 
 
@@ -74,10 +74,13 @@ def page_rank(
         {"source": _HUB, "score": F.col("spread") * even_share},
     ]
     scores = described.select(as_rows(start)).groupBy("source").agg(F.sum("score").alias("score"))
+    hot = HotKeys(flows, ["source"])
+    # Stored scores have a known size, and where it lets them be broadcast the edges never move.
+    steps_per_query = _STEPS_PER_SMALL_QUERY if is_small(flows) else 1
     for step in range(1, iterations + 1):
-        passed = lookup(flows, scores, ["source"], "inner").groupBy(F.col("target").alias("source"))
-        scores = passed.agg(F.expr("sum(score * share) AS score"))
-        if step % _STEPS_PER_QUERY == 0 and step < iterations:
+        passed = salted_join(flows, scores, ["source"], "inner", spread_by=["target"], hot=hot)
+        scores = passed.groupBy("target").agg(F.expr("sum(score * share)")).toDF("source", "score")
+        if step % steps_per_query == 0 and step < iterations:
             scores = materialize(scores)
     return numbered.join(scores.withColumnRenamed("source", "id"), "id").select("node", "score")
 
@@ -92,7 +95,8 @@ def _flows(nodes: DataFrame, edges: DataFrame, even_share: float, damping: float
     sources = nodes.selectExpr("node AS source", "id AS source_id", "outflow")
     targets = nodes.selectExpr("node AS target", "id", "spread")
     followed = (F.col("weight") / F.col("outflow") * damping).alias("share")
-    along_edges = edges.join(sources, "source").join(targets, "target")
+    leaving = salted_join(edges, sources, ["source"], "inner")
+    along_edges = salted_join(leaving, targets, ["target"], "inner", hot=HotKeys(edges, ["target"]))
     from_hub = nodes.withColumns({"source_id": F.lit(_HUB), "share": F.lit(even_share)})
     inflows = union_all([along_edges.select("source_id", "id", "spread", followed), from_hub])
     share = F.col("share")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+class HotKeys:
+    """The keys of `rows` that would fill half a shuffle partition or more.
+
+    They are found in a sample on first use. There can be no more than about two per partition.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self._rows, self._on = rows, on
+
+    @cached_property
+    def pieces(self) -> Column | None:
+        """Into how many pieces to cut the key of a row; None if no key is hot."""
+        rows = self._rows
+        if is_small(rows):
+            return None
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self._on))
+        sample = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+        by_pieces = defaultdict(list)
+        for hot in heavy_hitters(sample, max(0.5 / partitions, LEAST_SHARE)).collect():
+            needed = hot.share * partitions / _PIECE_SIZE
+            by_pieces[4 ** math.ceil(math.log(needed, 4))].append(hot.key)
+        choices = [F.when(key.isin(keys), pieces) for pieces, keys in by_pieces.items()]
+        return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -37,47 +70,25 @@ def salted_join(
     how: str = "left",
     *,
     spread_by: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left join in which the rows of each hot key are spread over many tasks.
 
-    Unless a side is small enough to broadcast, the hot keys are found in a sample of `rows`, or
-    of `sample_from` if that has the same keys and is cheaper. Only their rows in `table` are
-    copied. The sample affects the balance and never the result. A row's salt comes from its
-    partition and its `spread_by` columns, so a task that is run again salts the same way.
+    Nothing is salted if `table` is small enough to broadcast. Else only its rows with a hot key
+    are copied. Pass `hot` to reuse a sample, or to take it from a cheaper frame than `rows`; it
+    affects the balance and never the result. A row's salt comes from its partition and its
+    `spread_by` columns, so a task that is run again salts the same way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies that salting makes")
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
-    sampled = rows if sample_from is None else sample_from
-    hot = {} if _is_small(table) or _is_small(sampled) else _hot_keys(sampled, key_hash)
-    if not hot:
+    pieces = None if is_small(table) else (hot or HotKeys(rows, on)).pieces
+    if pieces is None:
         return lookup(rows, table, on, how)
-    pieces = F.coalesce(*(F.when(key_hash.isin(keys), n) for n, keys in hot.items()), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), pieces))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
-    """The hashes of the keys that would fill half a shuffle partition, by their number of pieces.
-
-    There can be no more than about two such keys per partition.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    hot = defaultdict(list)
-    for found in heavy_hitters(sample, max(0.5 / partitions, LEAST_SHARE)).collect():
-        hot[4 ** math.ceil(math.log(found.share * partitions / _PIECE_SIZE, 4))].append(found.key)
-    return hot
-
-
 def nearest_join(
     rows: DataFrame,
     candidates: DataFrame,

@@ -55,7 +55,8 @@ def number_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     ranges = materialize(ranges)
     part = [*key, "_range"]
     running = F.sum("count").over(Window.partitionBy(*key).orderBy("_range"))
-    before = ranges.groupBy(*part).count().select(*part, (running - F.col("count")).alias("_before"))
+    sizes = ranges.groupBy(*part).count()
+    before = sizes.select(*part, (running - F.col("count")).alias("_before"))
     within = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
     numbered = lookup(ranges.withColumn("_within", within), before, part, "inner")
     return numbered.select(*rows.columns, F.expr("_before + _within").alias("position"))

@@ -48,6 +48,10 @@ def _hashed(value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(value))
 
 
+def _quantile_sketch(name: str) -> Column:
+    return F.kll_sketch_agg_double(name, _KLL_SIZE)
+
+
 def distinct_sketch(name: str) -> Column:
     """An aggregate: a HyperLogLog sketch of the non-null values of an integer column."""
     return F.hll_sketch_agg(name, _HLL_LOG_SIZE)
@@ -73,7 +77,7 @@ def approx_percentiles(rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75
     numbers = {f.name: nan_as_null(f) for f in rows.schema if isinstance(f.dataType, DoubleType)}
     if not numbers:
         raise ValueError("the data set has no double column")
-    sketches = _column_sketches(rows, numbers, lambda name: F.kll_sketch_agg_double(name, _KLL_SIZE))
+    sketches = _column_sketches(rows, numbers, _quantile_sketch)
     per_column = sketches.groupBy("column_name")
     merged = per_column.agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
     size = F.kll_sketch_get_n_double("sketch")

@@ -12,7 +12,7 @@ from starloom.functions.text import caseless
 from starloom.operators.conform import conform, rejected
 from starloom.operators.frames import union_all
 from starloom.operators.graph import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, salted_join
 from starloom.operators.merge import upsert
 from starloom.operators.ranking import least_of
 from starloom.operators.sequences import value_runs
@@ -98,11 +98,12 @@ def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """
     artists = catalog.select(F.col("artist_id").alias("node"), "artist_name").dropna(subset="node")
     named = artists.select("node", caseless(F.col("artist_name")).alias("name"))
-    named = named.where("name <> ''").distinct()
+    named = named.where("name <> ''")
     anchors = named.groupBy("name").agg(F.min("node").alias("anchor"))
-    linked = connected_components(lookup(named, anchors, ["name"]).select("node", "anchor"))
+    edges = salted_join(named, anchors, ["name"], spread_by=["node"]).select("node", "anchor")
+    linked = connected_components(edges).withColumnRenamed("component", "group_id")
     members = artists.select("node").distinct().join(linked, "node", "left")
-    members = members.selectExpr("node AS artistid", "coalesce(component, node) AS group_id")
-    followers = linked.groupBy(F.col("component").alias("group_id")).count()
-    size = (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
-    return lookup(members, followers, ["group_id"]).select("artistid", "group_id", size)
+    members = members.selectExpr("node AS artistid", "coalesce(group_id, node) AS group_id")
+    followers = linked.groupBy("group_id").count()
+    sized = salted_join(members, followers, ["group_id"], hot=HotKeys(linked, ["group_id"]))
+    return sized.selectExpr("artistid", "group_id", "coalesce(count, 0) + 1 AS group_size")

@@ -34,7 +34,7 @@ def with_cluster(rows: DataFrame, features: Column, clusters: int, name: str) ->
 
 
 def listener_segments(events: DataFrame, segments: int = 4) -> DataFrame:
-    """Each user's share of plays in the four parts of the day, and a `segment` learned from them."""
+    """Each user's shares of plays in four parts of the day, and a `segment` learned from them."""
     part = F.floor(hour_of(F.col("ts")) / 6)
     shares = [(F.count_if(part == i) / F.count("*")).alias(n) for i, n in enumerate(DAY_PARTS)]
     habits = materialize(plays(events, "userid", "ts").groupBy("userid").agg(*shares))

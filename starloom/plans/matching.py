@@ -65,7 +65,8 @@ def loose_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: int
             "plain_artist": caseless(composed(F.col(artist))),
         }
 
-    played = plays(events, *TRACK).withColumns({"seconds": F.col("length"), "length": whole("length")})
+    lengths = {"seconds": F.col("length"), "length": whole("length")}
+    played = plays(events, *TRACK).withColumns(lengths)
     tracks = counted_matches(played, catalog, "seconds").where("matches = 0")
     songs = catalog.withColumnsRenamed({"duration": "seconds", "song_id": "songid"})
     nearest = nearest_join(
@@ -77,7 +78,7 @@ def loose_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: int
         value="songid",
     )
     gap = F.col("distance").cast(events.schema["length"].dataType).alias("gap_seconds")
-    return nearest.select("song", "artist", F.col("seconds").alias("length"), "songid", gap, "plays")
+    return nearest.withColumn("length", F.col("seconds")).select(*TRACK, "songid", gap, "plays")
 
 
 def hot_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, salted_join
 from starloom.operators.ranking import number_per_key, top_per_key
 from starloom.plans.listener_models import with_cluster
 from starloom.plans.star import plays
@@ -35,11 +35,11 @@ def taste_vectors(pairs: DataFrame, trips: int = 2) -> DataFrame:
     corner = [f"getbit(xxhash64(userid), {i}) - 0.5D AS {axis}" for i, axis in enumerate(_AXES)]
     means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in _AXES]
     placed = pairs.selectExpr("*", *corner)
-    for _ in range(trips):
-        artists = placed.groupBy("artist").agg(*means)
-        users = lookup(pairs, artists, ["artist"], "inner").groupBy("userid").agg(*means)
-        placed = lookup(pairs, users, ["userid"], "inner")
-    users = materialize(users)
+    hot = {side: HotKeys(pairs, [side]) for side in ("artist", "userid")}
+    for side in ["artist", *["userid", "artist"] * (trips - 1)]:
+        moved = placed.groupBy(side).agg(*means)
+        placed = salted_join(pairs, moved, [side], "inner", spread_by=list(hot), hot=hot[side])
+    users = materialize(placed.groupBy("userid").agg(*means))
 
     centre = users.agg(*map(F.avg, _AXES)).first()
     offsets = F.array(*(F.col(axis) - (mean or 0.0) for axis, mean in zip(_AXES, centre)))
@@ -52,7 +52,7 @@ def taste_vectors(pairs: DataFrame, trips: int = 2) -> DataFrame:
 
 def group_charts(pairs: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     """(taste_group, artist, score, position): all artists in each group's order of liking."""
-    inside = pairs.join(members, "userid").select("taste_group", "artist", "weight")
+    inside = salted_join(pairs, members.drop("depth"), ["userid"], "inner", spread_by=["artist"])
     overall = pairs.groupBy("artist").agg((F.sum("weight") * _OUTSIDER_WEIGHT).alias("weight"))
     outside = overall.withColumn("taste_group", F.explode(F.lit(list(range(groups)))))
     liking = union_all([inside, outside]).groupBy("taste_group", "artist")
@@ -76,14 +76,15 @@ def recommend_artists(played: DataFrame, size: int = 10, groups: int = 16) -> Da
     pages = members.withColumn("first", F.expr(f"explode(sequence(1L, depth, {_PAGE_SIZE}))"))
     positions = F.expr(f"explode(sequence(first, least(first + {_PAGE_SIZE - 1}, depth)))")
     wanted = pages.repartition("userid", "first").withColumn("position", positions)
-    offers = wanted.join(group_charts(pairs, members, groups), ["taste_group", "position"])
+    charts = materialize(group_charts(pairs, members, groups))
+    offers = salted_join(wanted, charts, ["taste_group", "position"], "inner", spread_by=["userid"])
     unplayed = offers.join(pairs, ["userid", "artist"], "left_anti")
     best = top_per_key(unplayed, ["userid"], ["position"], size)
     return best.select("userid", "place", "artist", "score")
 
 
 def backtest_recommendations(events: DataFrame, cutoff_ms: int, size: int = 10) -> DataFrame:
-    """Recommend from the plays before the cutoff, and mark as `hit` what was played from then on."""
+    """Recommend from the plays before the cutoff, and mark as `hit` what was played later."""
     played = plays(events, "userid", "artist", "ts")
     later = played.where(F.col("ts") >= cutoff_ms).selectExpr("userid", "artist", "true AS hit")
     offers = recommend_artists(played.where(F.col("ts") < cutoff_ms), size)

@@ -86,7 +86,7 @@ def query_payments(payments: DataFrame, statement: str) -> DataFrame:
 
 
 def revenue_by_month(payments: DataFrame) -> DataFrame:
-    """Payments and their exact sum per month number, all years together; undated ones under null."""
+    """Payments and their exact sum per month number, over all years; undated ones under null."""
     return query_payments(payments, _REVENUE_BY_MONTH)
 
 

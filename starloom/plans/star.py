@@ -14,7 +14,7 @@ from starloom.functions.clock import SECOND_MS, calendar_fields, timestamp_of, w
 from starloom.functions.text import surrogate_key
 from starloom.operators.conform import accepted, conform
 from starloom.operators.frames import union_all
-from starloom.operators.joins import salted_join
+from starloom.operators.joins import HotKeys, salted_join
 from starloom.operators.quality import audit_constraints
 from starloom.plans.star_tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, WHOLE
 
@@ -153,11 +153,12 @@ def flat_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     names = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
     genders = plays(events, "userid").groupBy("userid").agg(F.min("gender").alias("gender"))
     described = salted_join(catalog, titles, ["song_id"])
-    described = salted_join(described, names, ["artist_id"], sample_from=catalog)
+    described = salted_join(described, names, ["artist_id"], hot=HotKeys(catalog, ["artist_id"]))
     labels = ["song_title", "name"]
     fact = as_fact(matched_plays(events, listed_tracks(described, *labels)), *labels)
     fact = accepted(conform(fact, SONGPLAYS, keep=labels))
-    wide = salted_join(fact, genders, ["userid"], spread_by=["start_time"], sample_from=events)
+    hot_users = HotKeys(events, ["userid"])
+    wide = salted_join(fact, genders, ["userid"], spread_by=["start_time"], hot=hot_users)
     return wide.select(
         "userid",
         "start_time",

@@ -35,7 +35,8 @@ _DERIVATIONS = {
     "time": (star.time_rows, ["songplays"]),
 }
 
-_DIMENSION_KEYS = {"users": "userid", "songs": "songid", "artists": "artistid", "time": "start_time"}
+# The column by which the fact refers to each dimension.
+_LINKS = {"users": "userid", "songs": "songid", "artists": "artistid", "time": "start_time"}
 
 
 def create_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
@@ -104,10 +105,12 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 def audit_star_links(warehouse: Warehouse) -> DataFrame:
     """For each dimension, the stored fact rows that a join to it would lose or multiply."""
     fact = warehouse.table("songplays").read()
-    return union_all(
-        audit_links(fact, warehouse.table(name).read(), key).selectExpr(f"'{name}' AS dimension", "*")
-        for name, key in _DIMENSION_KEYS.items()
-    )
+
+    def audit(name: str) -> DataFrame:
+        found = audit_links(fact, warehouse.table(name).read(), _LINKS[name])
+        return found.select(F.lit(name).alias("dimension"), "*")
+
+    return union_all(map(audit, _LINKS))
 
 
 def quarantine_summary(warehouse: Warehouse) -> DataFrame:

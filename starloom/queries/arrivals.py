@@ -51,8 +51,8 @@ def arrivals_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     records, labels = _records_and_labels(spark, data_dir)
     table = scratch_warehouse(spark).create(TableSpec.of_types("arrivals", dict(records.dtypes)))
     table.load(records)
-    newer = read_sas(spark, restored(spark, data_dir, "arrival_files")).rows
-    table.load(newer.select(*table.spec.columns))
+    newer = read_sas(spark, restored(spark, data_dir, "arrival_files"), expected=records.schema)
+    table.load(newer.rows.select(*table.spec.columns))
     return arrivals.monthly_arrivals(table.read(), labels)
 
 

@@ -110,7 +110,9 @@ SONG_RECORDS = _records(
     "song_records", "SELECT file_key, arrived_at, body AS raw FROM song_files", SONG_KEYS
 )
 
-FACT_COLUMNS = "playid, start_time, userid, level, songid, artistid, sessionid, location, user_agent"
+FACT_COLUMNS = (
+    "playid, start_time, userid, level, songid, artistid, sessionid, location, user_agent"
+)
 MATCH = "p.song = c.title AND p.artist = c.artist_name AND round(p.length) = round(c.duration)"
 
 

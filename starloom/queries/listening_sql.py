@@ -28,7 +28,8 @@ def _plain(text: str) -> str:
 LOOSE_SONG_MATCH = f"""{with_(STAR)}
     SELECT song, artist, length, song_id AS songid,
            abs(duration - length)::DECIMAL(12,5) AS gap_seconds, plays
-    FROM (SELECT song, artist, length, count(*) AS plays FROM joined WHERE NOT is_match GROUP BY ALL)
+    FROM (SELECT song, artist, length, count(*) AS plays
+          FROM joined WHERE NOT is_match GROUP BY ALL)
          JOIN song_catalog
            ON {_plain("song")} = {_plain("title")} AND {_plain("artist")} = {_plain("artist_name")}
     WHERE song_id IS NOT NULL AND abs(duration - length) <= 2

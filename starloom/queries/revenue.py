@@ -40,7 +40,7 @@ def csv_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month number from files that are read with inferred types and then repaired."""
     files = restored(spark, data_dir, "payment_lines", header_lines=1)
-    inferred = read_inferred(spark, files, revenue.PAYMENT_DIALECT)
+    inferred = read_inferred(spark, files, revenue.PAYMENT_DIALECT, revenue.PAYMENTS.columns)
     return revenue.revenue_by_month(revenue.with_month(revenue.repair(inferred)))
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.concurrency import side_by_side
 from starloom.operators import profile
 from starloom.operators.frames import union_all
-from starloom.plans.revenue import PAYMENT_DIALECT
+from starloom.operators.inference import with_inferred_types
+from starloom.plans.arrivals import STAGING_AIRPORTS
+from starloom.plans.revenue import PAYMENT_DIALECT, PAYMENTS
 from starloom.plans.star_tables import EVENT_FEED, SONG_FEED
-from starloom.queries.datasets import dataset, restored
-from starloom.sources.delimited import Dialect, read_inferred, read_text_columns
+from starloom.queries.datasets import SCHEMAS, dataset, restored
+from starloom.sources.delimited import Dialect, read_text_columns
 from starloom.sources.files import read_whole_files
 from starloom.sources.json_records import key_census
 from starloom.sources.labels import without_tabs
@@ -21,35 +24,36 @@ from starloom.sources.sas import read_sas
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment files as they look to a reader that expects commas and no header."""
     files = restored(spark, data_dir, "payment_lines")
-    return read_text_columns(spark, files, Dialect(header_lines=0, quote=None)).select("_c0")
+    naive = Dialect(header_lines=0, quote=None)
+    return read_text_columns(spark, files, naive, expected=["_c0"]).select("_c0")
 
 
 def csv_scan_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport files with the names from their headers and every value as text."""
-    return read_text_columns(spark, restored(spark, data_dir, "airport_lines", header_lines=1))
+    files = restored(spark, data_dir, "airport_lines", header_lines=1)
+    return read_text_columns(spark, files, expected=STAGING_AIRPORTS.columns)
 
 
 def csv_scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The semicolon-separated payment files with every value as text."""
     files = restored(spark, data_dir, "payment_lines", header_lines=1)
-    return read_text_columns(spark, files, PAYMENT_DIALECT)
+    return read_text_columns(spark, files, PAYMENT_DIALECT, expected=PAYMENTS.columns)
 
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport files in the types that their values call for."""
-    return read_inferred(spark, restored(spark, data_dir, "airport_lines", header_lines=1))
+    return with_inferred_types(csv_scan_header(spark, data_dir))
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the airport and payment files, with types inferred from all their rows."""
+    scans = {"airports": csv_scan_header, "payments": csv_scan_delimited}
 
-    def infer(source: tuple[str, Dialect]) -> DataFrame:
-        archive, dialect = source
-        return read_inferred(spark, restored(spark, data_dir, archive, header_lines=1), dialect)
+    def infer(name: str) -> DataFrame:
+        return with_inferred_types(scans[name](spark, data_dir))
 
-    sources = [("airport_lines", Dialect()), ("payment_lines", PAYMENT_DIALECT)]
-    inferred = dict(zip(["airports", "payments"], side_by_side(spark, infer, sources)))
-    return profile.per_table(inferred, profile.describe_schema, label="dataset")
+    typed = dict(zip(scans, side_by_side(spark, infer, scans)))
+    return profile.per_table(typed, profile.describe_schema, label="dataset")
 
 
 def airport_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,8 @@ def distinct_count_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sas7bdat_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable sas7bdat files of arrivals. The others are logged."""
-    return read_sas(spark, restored(spark, data_dir, "arrival_files")).rows
+    files = restored(spark, data_dir, "arrival_files")
+    return read_sas(spark, files, expected=StructType.fromDDL(SCHEMAS["arrivals"])).rows
 
 
 def text_scan_whole(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,8 @@ def star_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table when the seven are created again after the catalogue was staged."""
     warehouse = scratch_warehouse(spark)
-    star_run.create_tables(warehouse)["staging_songs"].load(dataset(spark, data_dir, "song_catalog"))
+    tables = star_run.create_tables(warehouse)
+    tables["staging_songs"].load(dataset(spark, data_dir, "song_catalog"))
     star_run.create_tables(warehouse)
     return star_run.table_sizes(warehouse)
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.filesystem import Folder
+from starloom.filesystem import Folder, escape_glob
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,4 +36,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

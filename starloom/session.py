@@ -12,6 +12,15 @@ SETTINGS = {
     # Hot join keys are split at run time, also where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting where every partition is measured to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state with a row per user belongs on disk and not on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load writes accepted and rejected rows side by side; open writers spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression dominates planning for wide tables.

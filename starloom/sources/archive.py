@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder
-from starloom.sources.files import PIECE_SUFFIX, FileSet
+from starloom.operators.frames import estimated_bytes
+from starloom.sources.files import PIECE_SUFFIX, FileSet, tasks_for
 from starloom.sources.task_files import open_location
 
 LINES_PER_PIECE = 250_000
@@ -29,7 +30,8 @@ LINES_PER_PIECE = 250_000
 def restore_files(archive: DataFrame, content: str, folder: str) -> FileSet:
     """Write the `content` column of each row to the file that its `file_key` names."""
     chunks = archive.select("file_key", F.col(content).cast("binary"))
-    return _write(chunks.hint("rebalance"), folder)
+    tasks = tasks_for(archive.sparkSession, archive.count(), estimated_bytes(archive))
+    return _write(chunks.repartition(tasks, "file_key"), folder)
 
 
 def restore_lines(

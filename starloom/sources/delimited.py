@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from starloom.functions.columns import column, ddl
 from starloom.functions.parsing import parse_as
 from starloom.functions.text import is_blank
 from starloom.operators.conform import Parser, conform
-from starloom.operators.frames import fields_once
+from starloom.operators.frames import empty_frame, fields_once
 from starloom.operators.inference import with_inferred_types
 from starloom.schema import TableSpec
 from starloom.sources.files import FileSet, read_numbered_lines
@@ -46,17 +47,27 @@ class Dialect:
 
 
 def read_text_columns(
-    spark: SparkSession, files: FileSet, dialect: Dialect = Dialect()
+    spark: SparkSession, files: FileSet, dialect: Dialect = Dialect(), expected: Sequence[str] = ()
 ) -> DataFrame:
-    """Every value as text, named by the header or else _c0, _c1, ... Surplus fields are ignored."""
+    """Every value as text, named by the header or else _c0, _c1, ... Surplus fields are ignored.
+
+    If there is no file at all, the result has the `expected` columns; without those it fails.
+    """
     if dialect.header_lines > 1:
         raise ValueError("several header lines name no columns; use read_fields")
-    return files.scan(spark, "csv", header=dialect.header_lines == 1, **dialect.options)
+    try:
+        return files.scan(spark, "csv", header=dialect.header_lines == 1, **dialect.options)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not expected:
+            raise
+        return empty_frame(spark, dict.fromkeys(expected, "string"))
 
 
-def read_inferred(spark: SparkSession, files: FileSet, dialect: Dialect = Dialect()) -> DataFrame:
+def read_inferred(
+    spark: SparkSession, files: FileSet, dialect: Dialect = Dialect(), expected: Sequence[str] = ()
+) -> DataFrame:
     """Each column in the narrowest type that holds all of its values. Costs one extra scan."""
-    return with_inferred_types(read_text_columns(spark, files, dialect))
+    return with_inferred_types(read_text_columns(spark, files, dialect, expected))
 
 
 def _text_schema(names: Sequence[str]) -> str:

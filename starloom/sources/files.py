@@ -16,7 +16,13 @@ PIECE_SUFFIX = ".piece-"
 
 # How much input a task gets, and what opening a file costs in the same measure.
 TASK_BYTES = 64 << 20
-OPEN_COST_BYTES = 64 << 10
+_OPEN_COST_BYTES = 64 << 10
+
+
+def tasks_for(spark: SparkSession, files: int, total_bytes: int) -> int:
+    """How many tasks should share the work on a number of files that cannot be split."""
+    needed = (total_bytes + files * _OPEN_COST_BYTES) // TASK_BYTES
+    return max(1, min(files, max(spark.sparkContext.defaultParallelism, needed)))
 
 
 def run_parameters(run_time: dt.date) -> dict[str, object]:
@@ -119,7 +125,6 @@ def read_whole_files(spark: SparkSession, files: FileSet) -> DataFrame:
     its own. Tasks are sized by a lower cost per file instead.
     """
     contents = files.scan(spark, "binaryFile")
-    work = estimated_bytes(contents) + len(contents._jdf.inputFiles()) * OPEN_COST_BYTES
-    tasks = max(spark.sparkContext.defaultParallelism, work // TASK_BYTES)
+    tasks = tasks_for(spark, len(contents._jdf.inputFiles()), estimated_bytes(contents))
     body = F.col("content").cast("string").alias("body")
     return contents.select(files.key(spark), body).coalesce(tasks)

@@ -20,11 +20,12 @@ from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
 from starloom.functions.columns import column, total
 from starloom.operators.joins import salted_join
 from starloom.scratch import materialize
-from starloom.sources.files import OPEN_COST_BYTES, TASK_BYTES, FileSet
+from starloom.sources.files import TASK_BYTES, FileSet, tasks_for
 from starloom.sources.task_files import open_location
 
 log = logging.getLogger(__name__)
@@ -56,11 +57,18 @@ class SasScan(NamedTuple):
     unreadable: DataFrame
 
 
-def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = TASK_BYTES) -> SasScan:
+def read_sas(
+    spark: SparkSession,
+    files: FileSet,
+    split_bytes: int = TASK_BYTES,
+    *,
+    expected: StructType = StructType(),
+) -> SasScan:
     """Read files into one table of `file_key` and all the columns that they declare.
 
     Numbers, dates included, stay doubles. Text loses its padding. Missing values are null. A
-    file that is damaged anywhere gives no rows at all and does not stop the others.
+    file that is damaged anywhere gives no rows at all and does not stop the others. Columns of
+    `expected` that no file declares are added, so that a failed delivery still has a schema.
     """
     listing = files.scan(spark, "binaryFile").select(
         files.key(spark), F.col("_metadata.file_path").alias("uri"), "length"
@@ -68,6 +76,8 @@ def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = TASK_BYTES)
     heads = listing.mapInArrow(partial(_read_heads, split_bytes), from_arrow_schema(_HEAD))
     heads = materialize(heads)
     columns = _declared_columns(heads)
+    for field in expected:
+        columns.setdefault(field.name, _sas_type(isinstance(field.dataType, StringType)))
     schema = pa.schema({"file_key": pa.string(), **columns, **_STATUS})
     splits = _splits(heads)
     decoded = materialize(splits.mapInArrow(partial(_decode, schema), from_arrow_schema(schema)))
@@ -88,6 +98,10 @@ def read_sas(spark: SparkSession, files: FileSet, split_bytes: int = TASK_BYTES)
     return SasScan(rows, unreadable)
 
 
+def _sas_type(is_text: bool) -> pa.DataType:
+    return pa.string() if is_text else pa.float64()
+
+
 def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
     """The union of the files' columns. One that is text in any file is text."""
     declared = (
@@ -96,16 +110,15 @@ def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
         .agg(F.min("pos").alias("pos"), F.max("col.is_text").alias("is_text"))
     )
     ordered = sorted(declared.collect(), key=lambda found: (found.pos, found.name))
-    return {found.name: pa.string() if found.is_text else pa.float64() for found in ordered}
+    return {found.name: _sas_type(found.is_text) for found in ordered}
 
 
 def _splits(heads: DataFrame) -> DataFrame:
     """One row per page range of each file, spread over tasks of about TASK_BYTES each."""
     count = F.expr("coalesce(ceil((length - lead_bytes) / split_bytes), 1)")
-    splits, work = heads.agg(total(count), total(F.col("length") + OPEN_COST_BYTES)).first()
-    tasks = min(splits, max(heads.sparkSession.sparkContext.defaultParallelism, work // TASK_BYTES))
+    tasks = tasks_for(heads.sparkSession, *heads.agg(total(count), total("length")).first())
     ranges = heads.drop("columns").withColumn("split", F.explode(F.sequence(F.lit(0), count - 1)))
-    return ranges.repartition(max(tasks, 1), "uri", "split")
+    return ranges.repartition(tasks, "uri", "split")
 
 
 def _open(file: dict) -> pa.NativeFile:

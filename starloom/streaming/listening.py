@@ -143,7 +143,7 @@ def update_user_state(users: StoredTable, events: DataFrame) -> None:
 
 
 def update_delivery_checks(checks: StoredTable, events: DataFrame) -> None:
-    """Keep DELIVERY_CHECKS current: an hour passes if it has plays and the fact can take them all."""
+    """Keep DELIVERY_CHECKS current: an hour passes if it has plays, all fit for the fact."""
     hour = timestamp_of(millis_of(F.col("arrived_at")), HOUR_MS).alias("arrival_hour")
     played = F.count_if(star.is_play())
     gaps = {f"null_{name}": F.count_if(star.is_play() & F.isnull(name)) for name in _FACT_NEEDS}
@@ -178,12 +178,12 @@ def update_listening_spells(
             rows = merged.toDF(*spells.spec.columns)
             spells.store(rows, Mode.REPLACE_PARTITIONS, load_id=load_id, partitions=days)
 
-    played = star.plays(events, "userid", "ts")
-    drain(played.selectExpr("userid", "ts AS start", "ts AS end", "1L AS weight"), spells, load_batch)
+    as_interval = ["userid", "ts AS start", "ts AS end", "1L AS weight"]
+    drain(star.plays(events, "userid", "ts").selectExpr(*as_interval), spells, load_batch)
 
 
 def _days_of_nearby_spells(spells: StoredTable, new: DataFrame, gap_ms: int) -> set[dt.date]:
-    """The days within the gap of a new interval, and the start days of spells that run into them."""
+    """The days within the gap of a new interval, and the start days of spells that reach them."""
     start, end = F.col("start"), F.col("end")
     first = F.coalesce(date_of(start - gap_ms), date_of(start))
     last = F.coalesce(date_of(end + gap_ms), date_of(end))

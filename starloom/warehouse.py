@@ -22,7 +22,6 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
 from starloom.functions.columns import column, ddl, quoted

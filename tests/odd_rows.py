@@ -27,7 +27,9 @@ def ms(moment: str) -> int:
     return since_epoch // dt.timedelta(milliseconds=1)
 
 
-def event(at: str | None = "2024-12-30 10:00:00.796", came: str = "2024-12-30 11", **values) -> dict:
+def event(
+    at: str | None = "2024-12-30 10:00:00.796", came: str = "2024-12-30 11", **values
+) -> dict:
     """A play of the song that `song()` lists, with any of its values changed."""
     return {
         "artist": "Mara",
@@ -127,7 +129,7 @@ def _log(**values) -> str:
 
 
 LOGS = {
-    "log_data/2025/01/31/23-a.json": [_log(), _log(), "", _log(userId=2, level="paid", **{"x": [1]})],
+    "log_data/2025/01/31/23-a.json": [_log(), _log(), "", _log(userId=2, level="paid", x=[1])],
     "log_data/2025/02/01/00 b+c%20.json": [
         _log(userId="", length="200.49", status="200", registration=-0.5),
         _log(song="Echo", artist="Juno", length=100, userid="9", client={"page": "Home"}),

@@ -26,7 +26,8 @@ def folder(request) -> str:
 
 
 def plays(folder: str, *having: str) -> pd.DataFrame:
-    statement = "SELECT * REPLACE (round(length) AS length) FROM listen_events WHERE page = 'NextSong'"
+    statement = """SELECT * REPLACE (round(length) AS length)
+                   FROM listen_events WHERE page = 'NextSong'"""
     return run_sql(statement, folder).to_pandas().dropna(subset=list(having))
 
 
@@ -117,7 +118,8 @@ def test_lapse_model_ranks_held_out_users(spark, data_root):
     digests = [hashlib.md5(str(user).encode()).hexdigest() for user in scores.userid]
     assert list(scores.held_out) == [digest[0] in "0123" for digest in digests]
     held = scores[scores.held_out]
-    margins = np.subtract.outer(held.risk[held.lapsed].to_numpy(), held.risk[~held.lapsed].to_numpy())
+    risks = held.risk.to_numpy()
+    margins = np.subtract.outer(risks[held.lapsed], risks[~held.lapsed])
     auc = (np.sign(margins).mean() + 1) / 2
     assert auc >= 0.7 and result.held_out_auc == pytest.approx(auc)
 

@@ -158,7 +158,6 @@ def test_artist_rank_equals_plain_power_iteration(spark, request, folder):
 def test_profiles_take_any_column_names(spark):
     names = ["a.b", "c `d`", "value", "count"]
     frame = spark.createDataFrame([(1, "x", 0.0, None), (1, "y", float("nan"), "z")], names)
-    assert bag(profile.column_profile(frame).select("column_name", "null_count", "distinct_count")) == bag(
-        zip(names, [0, 0, 1, 1], [1, 2, 1, 1])
-    )
+    counts = profile.column_profile(frame).select("column_name", "null_count", "distinct_count")
+    assert bag(counts) == bag(zip(names, [0, 0, 1, 1], [1, 2, 1, 1]))
     assert bag(profile.missing_patterns(frame)) == bag([("count", 1, 1), ("value", 1, 1)])

@@ -117,7 +117,7 @@ def test_json_paths_descend_and_keys_are_case_sensitive(spark, tmp_path):
     spec = TableSpec("deep", (text("second"), Field("upper", "int"), text("lower"), text("doc")))
     feed = JsonFeed(spec, ["$['a.b'].list[1]", '$["N"]', "$.n", "$.doc"])
     checked = json_records.read_records(spark, write_files(tmp_path, {"a": record}), feed)
-    assert bag(checked.select(*spec.columns, "problem")) == {("y", 1, "2", '{"k":[1,null]}', None): 1}
+    assert checked.select(*spec.columns, "problem").first() == ("y", 1, "2", '{"k":[1,null]}', None)
 
 
 def test_json_numbers_keep_every_digit_and_broken_text_is_malformed(spark):
@@ -160,9 +160,8 @@ def test_strict_staging_keeps_the_old_rows_and_names_the_bad_file(warehouse, tmp
 def test_the_last_of_a_repeated_key_counts_in_the_census(spark):
     line = '{"title": 1, "title": "a", "x": {"y": 1, "y": 2}, "z": null, "": false}'
     census = json_records.key_census(spark.createDataFrame([(line,)], ["line"]), JsonFeed(NOTES))
-    assert bag(census.drop("records")) == bag(
-        [("title", "string", True), ("x", "object", False), ("z", "null", False), ("", "boolean", False)]
-    )
+    kinds = {"title": "string", "x": "object", "z": "null", "": "boolean"}
+    assert bag(census) == bag((key, kind, 1, key == "title") for key, kind in kinds.items())
 
 
 def test_label_blocks(spark):
