@@ -11,17 +11,16 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import column, quoted
+from starloom.functions.columns import literal, quoted
 from starloom.functions.parsing import WHOLE_TYPES, is_fractional_type, parse_as
 from starloom.schema import Field, TableSpec
 
 Parser = Callable[[Column, str], Column]
 
+CHECK_COLUMNS = ("problem", "problem_column", "raw_record")
 # What is kept about a rejected row besides its values. Readers supply the file and the line.
 REJECT_DETAILS = {
-    "problem": "string",
-    "problem_column": "string",
-    "raw_record": "string",
+    **dict.fromkeys(CHECK_COLUMNS, "string"),
     "file_key": "string",
     "line_no": "bigint",
 }
@@ -59,44 +58,51 @@ def conform(
 
     The first column that misses its declaration gives the problem: 'bad_value', 'required' or
     'too_long'. An empty string is null in any column but a text column. Columns named in `keep`
-    are carried along unbound; a kept `problem` or `raw_record` overrides what is found here.
+    are carried along unbound; kept check columns of an earlier step override what is found here.
     """
     names = [name if name in keep else f"_source{i}" for i, name in enumerate(rows.columns)]
     bound = {alias: given for alias, given in zip(names, rows.schema) if alias not in keep}
     if len(bound) != len(spec.fields):
         raise ValueError(f"{spec.name} has {len(spec.fields)} columns, the source has {len(bound)}")
 
-    values, conditions, problems, places = [], [], [], []
+    values, faults = [], []
     for field, (alias, given) in zip(spec.fields, bound.items()):
         source_type = given.dataType.simpleString()
         values.append(convert(F.col(alias), source_type, field.type, parse).alias(field.name))
-        for condition, problem in _faults(field, alias, source_type):
-            conditions.append(f"WHEN {condition} THEN {len(conditions)}")
-            problems.append(problem)
-            places.append(field.name)
-
-    first_fault = f"CASE {' '.join(conditions)} END" if conditions else "CAST(NULL AS int)"
-    typed = rows.toDF(*names).select("*", *values).withColumn("_fault", F.expr(first_fault))
-    problem = F.get(F.lit(problems).cast("array<string>"), "_fault")
-    place = F.get(F.lit(places).cast("array<string>"), "_fault")
+        faults += [(*fault, field.name) for fault in _faults(field, alias, source_type)]
+    typed = rows.toDF(*names).select("*", *values).selectExpr("*", _first_fault(faults))
+
+    delivered = ", ".join(f"{literal(given.name)}, {alias}" for alias, given in bound.items())
+    checks = {
+        "problem": "_fault.problem",
+        "problem_column": "_fault.name",
+        "raw_record": f"to_json(named_struct({delivered}))",
+    }
     if "problem" in keep:
-        problem, place = F.coalesce("problem", problem), F.when(F.isnull("problem"), place)
+        given_column = "problem_column" if "problem_column" in keep else "NULL"
+        checks["problem"] = "coalesce(problem, _fault.problem)"
+        checks["problem_column"] = f"IF(problem IS NULL, _fault.name, {given_column})"
     if "raw_record" in keep:
-        raw = F.col("raw_record")
-    else:
-        raw = F.to_json(F.struct(*(F.col(a).alias(given.name) for a, given in bound.items())))
-    return typed.select(
-        *map(column, spec.columns),
-        *(name for name in keep if name not in ("problem", "raw_record")),
-        problem.alias("problem"),
-        place.alias("problem_column"),
-        F.when(problem.isNotNull(), raw).alias("raw_record"),
+        checks["raw_record"] = f"coalesce(raw_record, {checks['raw_record']})"
+    checks["raw_record"] = f"IF({checks['problem']} IS NULL, NULL, {checks['raw_record']})"
+    return typed.selectExpr(
+        *(quoted(name) for name in (*spec.columns, *keep) if name not in checks),
+        *(f"{value} AS {name}" for name, value in checks.items()),
     )
 
 
+def _first_fault(faults: Sequence[tuple[str, str, str]]) -> str:
+    """SQL for `_fault`: the (problem, name) of the first (condition, problem, name) that holds."""
+    cases = " ".join(
+        f"WHEN {condition} THEN named_struct('problem', '{problem}', 'name', {literal(name)})"
+        for condition, problem, name in faults or [("false", "", "")]
+    )
+    return f"CASE {cases} END AS _fault"
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows of a checked frame that fit, without the three check columns."""
-    return checked.where("problem IS NULL").drop("problem", "problem_column", "raw_record")
+    return checked.where("problem IS NULL").drop(*CHECK_COLUMNS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:

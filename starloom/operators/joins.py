@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import estimated_bytes, union_all
@@ -31,10 +31,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if it forbids broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether the planner's size estimate is within the broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 class HotKeys:
@@ -50,7 +54,7 @@ class HotKeys:
     def pieces(self) -> Column | None:
         """Into how many pieces to cut the key of a row; None if no key is hot."""
         rows = self._rows
-        if is_small(rows):
+        if rows.isStreaming or is_small(rows):
             return None
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self._on))

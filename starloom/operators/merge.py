@@ -1,57 +1,32 @@
 """Merging new rows into stored tables.
 
+A merge is one aggregate over the stored and the new rows, so a hot key is thinned before the
+shuffle. If the new rows are a checked frame, each distinct rejected row goes to the quarantine.
+
 On a partitioned table, only the partitions that the new rows fall into are read or rewritten. The
 partition column must therefore follow from the key, as the day of a play follows from its id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.conform import accepted, rejected
+from starloom.operators.conform import REJECT_DETAILS
 from starloom.operators.frames import union_all
+from starloom.operators.joins import broadcast_limit, is_small
 from starloom.operators.ranking import greatest_per_key, least_per_key
 from starloom.warehouse import Mode, StoredTable
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def partition_values(rows: DataFrame, partition_by: str) -> list[object]:
-    """The partitions that `rows` fall into: one value per folder, never one per row."""
-    return [value for (value,) in rows.select(partition_by).distinct().collect()]
+_HASH_BYTES = 8
 
 
-def _merge(
-    table: StoredTable, rows: DataFrame, combine: Combine, mode: Mode, load_id: str | None
-) -> None:
-    """Store `combine(stored rows, new rows)`. If `rows` is checked, its rejects are quarantined."""
-    if table.has_load(load_id):
-        return
-    partition_by = table.spec.partition_by
-    touched = partition_values(rows, partition_by) if partition_by and table.loads() else None
-    stored = table.read(touched)
-    if "problem" in rows.columns:
-        result = union_all([combine(stored, accepted(rows)), rejected(rows)])
-    else:
-        result = combine(stored, rows)
-    table.store(result, mode, load_id=load_id)
-
-
-def _rewrite_mode(table: StoredTable) -> Mode:
-    return Mode.REPLACE_PARTITIONS if table.spec.partition_by else Mode.REPLACE
-
-
-def _key_of(table: StoredTable) -> list[str]:
-    if not table.spec.key:
-        raise ValueError(f"{table.spec.name} declares no key to merge on")
-    return list(table.spec.key)
-
-
-def _both(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return union_all([stored.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True))])
+def partition_sizes(rows: DataFrame, partition_by: str) -> dict[object, int]:
+    """How many rows fall into each partition: one entry per folder, never one per row."""
+    return dict(rows.groupBy(partition_by).count().collect())
 
 
 def upsert(
@@ -62,12 +37,9 @@ def upsert(
     With `newest`, the row that is greatest in those columns wins instead, stored or new, so that
     a late or repeated delivery cannot undo a newer one.
     """
-    key = _key_of(table)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return greatest_per_key(_both(stored, new), key, newest or ["_new"])
-
-    _merge(table, rows, combine, _rewrite_mode(table), load_id)
+    both = _both(_touched_rows(table, rows), rows)
+    winners = greatest_per_key(both, [*_key_of(table), "_reject"], newest or ["_new"])
+    _rewrite(table, winners, load_id)
 
 
 def add_totals(table: StoredTable, rows: DataFrame, *, load_id: str | None = None) -> None:
@@ -75,34 +47,82 @@ def add_totals(table: StoredTable, rows: DataFrame, *, load_id: str | None = Non
     key = _key_of(table)
     figures = {name: kind for name, kind in table.spec.types.items() if name not in key}
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in figures.items()]
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*key).agg(*sums)
-
-    _merge(table, rows, combine, _rewrite_mode(table), load_id)
+    _rewrite(table, _touched_rows(table, rows).unionByName(rows).groupBy(*key).agg(*sums), load_id)
 
 
 def append_new_keys(
-    table: StoredTable, rows: DataFrame, first: Sequence[str], *, load_id: str | None = None
+    table: StoredTable,
+    rows: DataFrame,
+    first: Sequence[str],
+    *,
+    keys: DataFrame | None = None,
+    load_id: str | None = None,
 ) -> None:
-    """Append one row for each key not yet stored: that which is least in the `first` columns."""
-    key = _key_of(table)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        # The stored keys compete in the aggregate, which thins a hot key before the shuffle.
-        return least_per_key(_both(stored.select(*key), new), key, ["_new", *first]).where("_new")
+    """Append one row for each key not yet stored: that which is least in the `first` columns.
 
-    _merge(table, rows, combine, Mode.APPEND, load_id)
+    `keys` may give the key and partition columns of all of `rows`, if that is cheaper to compute.
+    """
+    key = _key_of(table)
+    known = _possible_matches(table, rows if keys is None else keys, key)
+    winners = least_per_key(_both(known, rows), [*key, "_reject"], ["_new", *first])
+    table.store(winners.where("_new"), Mode.APPEND, load_id=load_id)
 
 
 def append_new_rows(table: StoredTable, rows: DataFrame, *, load_id: str | None = None) -> None:
     """Append, once each, the rows that equal no stored row; nulls are equal."""
+    columns = table.spec.columns
+    details = [name for name in REJECT_DETAILS if name in rows.columns and name not in columns]
+    copies = _both(_possible_matches(table, rows, columns), rows).groupBy(*columns, "_reject")
+    unseen = copies.agg(F.bool_and("_new").alias("_new"), *(F.min(n).alias(n) for n in details))
+    table.store(unseen.where("_new"), Mode.APPEND, load_id=load_id)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        copies = _both(stored, new).groupBy(*table.spec.columns)
-        return copies.agg(F.bool_and("_new").alias("_new")).where("_new")
 
-    _merge(table, rows, combine, Mode.APPEND, load_id)
+def _key_of(table: StoredTable) -> list[str]:
+    if not table.spec.key:
+        raise ValueError(f"{table.spec.name} declares no key to merge on")
+    return list(table.spec.key)
+
+
+def _both(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """All rows, marked as `_new` or not. Grouping by `_reject` too keeps rejected rows apart."""
+    reject = F.lit(None).cast("string")
+    if "problem" in new.columns:
+        details = F.struct(*(name for name in REJECT_DETAILS if name in new.columns))
+        reject = F.when(F.col("problem").isNotNull(), F.to_json(details))
+    marked = new.withColumns({"_new": F.lit(True), "_reject": reject})
+    return union_all([stored.withColumn("_new", F.lit(False)), marked])
+
+
+def _touched_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
+    partition_by = table.spec.partition_by
+    return table.read(partition_sizes(rows, partition_by) if partition_by else None)
+
+
+def _rewrite(table: StoredTable, rows: DataFrame, load_id: str | None) -> None:
+    mode = Mode.REPLACE_PARTITIONS if table.spec.partition_by else Mode.REPLACE
+    table.store(rows, mode, load_id=load_id)
+
+
+def _possible_matches(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `key` columns of at least those stored rows that agree in them with one of `rows`.
+
+    Late rows touch many partitions thinly. The hashes of as many of them as the broadcast
+    threshold allows are sent to the scan, so that those partitions are not shuffled whole.
+    """
+    partition_by = table.spec.partition_by
+    if not partition_by or not table.has_files():
+        return table.read().select(*key)
+    sizes = partition_sizes(rows, partition_by)
+    touched = table.read(sizes).select(*key)
+    thinnest = sorted((value for value in sizes if value is not None), key=sizes.get)
+    room = broadcast_limit(rows.sparkSession) // _HASH_BYTES
+    thin = thinnest[: sum(size <= room for size in accumulate(map(sizes.get, thinnest)))]
+    if not thin or is_small(touched):
+        return touched
+    hashes = rows.where(F.col(partition_by).isin(thin)).select(F.xxhash64(*key).alias("_hash"))
+    sifted = table.read(thin).withColumn("_hash", F.xxhash64(*key))
+    sifted = sifted.join(F.broadcast(hashes), "_hash", "left_semi")
+    return sifted.select(*key).union(table.read(sizes.keys() - set(thin)).select(*key))
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -76,7 +76,8 @@ def load_code_labels(warehouse: Warehouse, files: DataFrame) -> StoredTable:
     table = warehouse.create(CODE_LABELS)
     faults = format_blocks(files, FORMATS).where("problem IS NOT NULL").drop("block")
     table.store(union_all([code_labels(files), faults]), Mode.REPLACE)
-    kinds = table.quarantine().groupBy("format", "problem").agg(F.count("*"), F.max("file_key"))
+    reported = table.quarantine(table.loads()[-1].load_id)
+    kinds = reported.groupBy("format", "problem").agg(F.count("*"), F.max("file_key"))
     for kind in kinds.collect():
         log.warning("the block of %s is %s in %d label file(s), last in %s", *kind)
     return table

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import timestamp_of
 from starloom.functions.text import caseless
-from starloom.operators.conform import conform, rejected
-from starloom.operators.frames import union_all
+from starloom.operators.conform import CHECK_COLUMNS, conform
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import HotKeys, salted_join
 from starloom.operators.merge import upsert
@@ -71,11 +70,8 @@ def upsert_songs(songs: StoredTable, delivered: DataFrame, *, load_id: str | Non
     rows have no time of arrival and so lose to any delivered one.
     """
     newest = ["arrived_at", "file_key"]
-    sound = star.song_columns(delivered.where("problem IS NULL"), *newest)
-    unsound = star.song_columns(
-        rejected(delivered), "file_key", "problem", "problem_column", "raw_record"
-    )
-    checked = union_all([conform(sound, songs.spec, keep=newest), unsound])
+    keep = [*newest, *CHECK_COLUMNS]
+    checked = conform(star.song_columns(delivered, *keep), songs.spec, keep=keep)
     upsert(songs, checked, newest, load_id=load_id)
 
 

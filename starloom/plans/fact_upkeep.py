@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import date_of
 from starloom.operators.conform import accepted, conform
-from starloom.operators.frames import cached
 from starloom.operators.joins import salted_join
-from starloom.operators.merge import append_new_keys, partition_values
+from starloom.operators.merge import append_new_keys, partition_sizes
 from starloom.operators.ranking import least_per_key
 from starloom.plans import star
 from starloom.plans.star_tables import SONGPLAYS, WHOLE
@@ -41,6 +40,10 @@ _OPEN_TRACK = [f"open_{name}" for name in star.TRACK]
 _MERGE_ORDER = ("arrived_at", "songid", "artistid", "userid", "level", "location", "user_agent")
 
 
+def _play_date() -> Column:
+    return date_of(F.col("ts")).alias("play_date")
+
+
 def remove_repeated_rows(fact: StoredTable) -> None:
     """Undo a double load by replacing the table with its own distinct rows."""
     fact.load(f"SELECT DISTINCT * FROM {fact.spec.name}", Mode.REPLACE, strict=True)
@@ -48,7 +51,7 @@ def remove_repeated_rows(fact: StoredTable) -> None:
 
 def daily_songplay_rows(events: DataFrame, catalog: DataFrame, *also: Column | str) -> DataFrame:
     """Fact rows in the columns of DAILY_SONGPLAYS, followed by `also`."""
-    return star.songplay_rows(events, catalog, date_of(F.col("ts")).alias("play_date"), *also)
+    return star.songplay_rows(events, catalog, _play_date(), *also)
 
 
 def backfill_days(
@@ -61,7 +64,7 @@ def backfill_days(
     """
     rows = daily_songplay_rows(events, catalog, is_new.alias("is_new"))
     checked = conform(rows, fact.spec, keep=["is_new"])
-    days = partition_values(accepted(checked).where("is_new"), "play_date")
+    days = sorted(partition_sizes(accepted(checked).where("is_new"), "play_date"))
     # Rejected rows of the earlier events are in the quarantine already.
     wanted = F.col("is_new") | (F.col("play_date").isin(days) & F.isnull("problem"))
     fact.store(checked.where(wanted), Mode.REPLACE_PARTITIONS)
@@ -73,15 +76,17 @@ def merge_plays(
 ) -> None:
     """Add one row for each playid of a delivery that the fact does not hold yet."""
     rows = daily_songplay_rows(events, catalog, "arrived_at")
-    with cached(conform(rows, fact.spec, keep=["arrived_at"])) as checked:
-        append_new_keys(fact, checked, _MERGE_ORDER, load_id=load_id)
+    checked = conform(rows, fact.spec, keep=["arrived_at"])
+    timed = star.plays(events).withColumn("start_time", star.start_time())
+    keys = timed.select(star.play_id().alias("playid"), _play_date())
+    append_new_keys(fact, checked, _MERGE_ORDER, keys=keys, load_id=load_id)
 
 
 def rematchable_songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows in the columns of REMATCHABLE_SONGPLAYS."""
     matched = star.matched_plays(events, star.listed_tracks(catalog, F.lit(True).alias("listed")))
     open_track = [F.when(F.isnull("listed"), F.col(name)) for name in star.TRACK]
-    rows = star.as_fact(matched, date_of(F.col("ts")), *open_track, F.lit(False))
+    rows = star.as_fact(matched, _play_date(), *open_track, F.lit(False))
     return rows.toDF(*REMATCHABLE_SONGPLAYS.columns)
 
 
@@ -95,7 +100,7 @@ def rematch_plays(fact: StoredTable, new_songs: DataFrame) -> None:
     best = least_per_key(tracks, star.TRACK, ["songid", "artistid"])
     offers = materialize(best.toDF(*_OPEN_TRACK, "new_songid", "new_artistid"))
     waiting = fact.read().select(*_OPEN_TRACK, "play_date").distinct()
-    days = partition_values(waiting.join(offers, _OPEN_TRACK), "play_date")
+    days = partition_sizes(waiting.join(offers, _OPEN_TRACK), "play_date")
     found = F.col("new_songid").isNotNull()
     offered = salted_join(fact.read(days), offers, _OPEN_TRACK, spread_by=["playid"])
     updated = offered.withColumns(

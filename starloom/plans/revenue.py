@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import total
 from starloom.functions.parsing import parse_as, parse_written_day
 from starloom.operators.conform import accepted, convert
-from starloom.operators.frames import union_all
+from starloom.operators.frames import fields_once, union_all
 from starloom.schema import Field, TableSpec
 from starloom.sources.delimited import Dialect, check_fields, read_fields, split_lines
 from starloom.sources.files import FileSet
@@ -50,11 +50,19 @@ def payment_fields(lines: DataFrame) -> DataFrame:
 
 
 def repair(payments: DataFrame) -> DataFrame:
-    """Bring payments, in text or in inferred types, to REPAIRED_TYPES. No row is dropped."""
+    """Bring payments, in text or in inferred types, to REPAIRED_TYPES.
+
+    No row is dropped. What cannot be read is null, as is a number where a time belongs and a time
+    where a number does.
+    """
     given = dict(payments.dtypes)
-    return payments.withColumns(
-        {name: convert(F.col(name), given[name], wanted) for name, wanted in REPAIRED_TYPES.items()}
-    )
+
+    def repaired(name: str, wanted: str) -> Column:
+        if given[name] not in ("string", wanted) and "timestamp_ntz" in (given[name], wanted):
+            return F.lit(None).cast(wanted)
+        return convert(F.col(name), given[name], wanted)
+
+    return payments.withColumns({name: repaired(name, t) for name, t in REPAIRED_TYPES.items()})
 
 
 def with_month(payments: DataFrame) -> DataFrame:
@@ -92,12 +100,9 @@ def revenue_by_month(payments: DataFrame) -> DataFrame:
 
 def revenue_by_calendar_month(payments: DataFrame, *also: Column) -> DataFrame:
     """(year, month, payments, `also`, revenue) of the payments that have a date."""
-    # Dropping the undated group after the aggregate would be pushed down as a second parse.
-    month_start = F.trunc(F.col("payment_date").cast("date"), "month")
-    dated = payments.withColumn("month_start", F.explode(F.array(month_start)))
-    months = dated.where("month_start IS NOT NULL").groupBy(
-        F.year("month_start").alias("year"), F.month("month_start").alias("month")
-    )
+    day = F.col("payment_date").cast("date").alias("day")
+    dated = payments.select("*", fields_once(F.struct(day))).where("day IS NOT NULL")
+    months = dated.groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
     revenue = F.sum(F.col("amount").try_cast(MONEY)).cast(MONEY)
     return months.agg(F.count("*").alias("payments"), *also, revenue.alias("revenue"))
 

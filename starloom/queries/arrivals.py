@@ -19,7 +19,10 @@ def _records_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and labels of every edition. Absent and unclosed blocks are reported."""
-    files = read_whole_files(spark, restored(spark, data_dir, "label_files"))
+    texts = read_whole_files(spark, restored(spark, data_dir, "label_files"))
+    # Spark's readers skip an empty file, which is an edition all the same.
+    editions = dataset(spark, data_dir, "label_files").select("file_key")
+    files = editions.join(texts, "file_key", "left").fillna("")
     return arrivals.load_code_labels(scratch_warehouse(spark), files).read()
 
 

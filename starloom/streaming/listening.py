@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.clock import HOUR_MS, MINUTE_MS, date_of, millis_of, timestamp_of
 from starloom.functions.columns import total
 from starloom.operators.frames import cached
-from starloom.operators.merge import add_totals, append_new_rows, partition_values, upsert
+from starloom.operators.merge import add_totals, append_new_rows, partition_sizes, upsert
 from starloom.operators.sequences import merge_intervals
 from starloom.plans import star
 from starloom.plans.matching import counted_matches
@@ -187,11 +187,11 @@ def _days_of_nearby_spells(spells: StoredTable, new: DataFrame, gap_ms: int) ->
     start, end = F.col("start"), F.col("end")
     first = F.coalesce(date_of(start - gap_ms), date_of(start))
     last = F.coalesce(date_of(end + gap_ms), date_of(end))
-    near = partition_values(new.select(F.explode(F.sequence(first, last)).alias("day")), "day")
+    near = partition_sizes(new.select(F.explode(F.sequence(first, last)).alias("day")), "day")
     if not near:
         return set()
     # Parquet statistics skip the files whose spells all ended before the first of these days.
     recent = spells.read().where(f"ended_at >= TIMESTAMP_NTZ '{min(near)}'")
     covered = F.explode(F.sequence("start_date", F.col("ended_at").cast("date"))).alias("day")
-    reaching = recent.select("start_date", covered).where(F.col("day").isin(near))
-    return {*near, *partition_values(reaching, "start_date")}
+    reaching = recent.select("start_date", covered).where(F.col("day").isin(*near))
+    return {*near, *partition_sizes(reaching, "start_date")}

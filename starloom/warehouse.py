@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Collection
 from enum import StrEnum
 from typing import NamedTuple
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import Folder, escape_glob
 from starloom.functions.columns import column, ddl, quoted
-from starloom.operators.conform import REJECT_DETAILS, conform, fail_on_problem
+from starloom.operators.conform import CHECK_COLUMNS, REJECT_DETAILS, conform, fail_on_problem
 from starloom.operators.frames import empty_frame
 from starloom.schema import TableSpec
 
@@ -33,6 +32,9 @@ log = logging.getLogger(__name__)
 
 _DECLARATION = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_RESERVED_COLUMNS = {"load", "verdict", *CHECK_COLUMNS}
+# The types whose values Python spells as Spark does in a folder name.
+_PARTITION_TYPES = ("date", "int", "bigint", "string")
 
 
 class Mode(StrEnum):
@@ -53,8 +55,8 @@ class Load(NamedTuple):
         return f"load={self.number:06d}-{self.mode}-{self.load_id}"
 
     @classmethod
-    def of_path(cls, path: str) -> Load:
-        number, mode, load_id = path.split("/")[0].removeprefix("load=").split("-", 2)
+    def of_folder(cls, name: str) -> Load:
+        number, mode, load_id = name.removeprefix("load=").split("-", 2)
         return cls(int(number), Mode(mode), load_id)
 
 
@@ -69,6 +71,10 @@ class Warehouse:
         """Create a table if it is missing. An existing one keeps its rows and must match `spec`."""
         if not re.fullmatch(r"[A-Za-z]\w*", spec.name):
             raise ValueError(f"not a table name: {spec.name!r}")
+        if reserved := _RESERVED_COLUMNS.intersection(map(str.lower, spec.columns)):
+            raise ValueError(f"a stored table cannot have a column {', '.join(sorted(reserved))}")
+        if spec.partition_by and spec.types[spec.partition_by] not in _PARTITION_TYPES:
+            raise ValueError(f"partition by a column of type {' or '.join(_PARTITION_TYPES)}")
         table = StoredTable(self, spec)
         if not table.folder.exists(_DECLARATION):
             table.folder.write_text(_DECLARATION, spec.to_json())
@@ -109,25 +115,27 @@ class StoredTable:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load stored."""
-        held = self._folders_by_load("accepted").items()
-        folders = [folder for load, own in held if load.load_id == load_id for folder in own]
-        return self._scan(folders, self.spec.types)
+        return self._scan(self._folders(self.loads(load_id), "accepted"), self.spec.types)
 
-    def quarantine(self) -> DataFrame:
-        """The rows that any finished load rejected, with their problem, origin and `load`."""
-        folders = [folder for own in self._folders_by_load("rejected").values() for folder in own]
-        return self._scan(folders, {**self.spec.types, **REJECT_DETAILS, "load": "string"})
+    def quarantine(self, load_id: str | None = None) -> DataFrame:
+        """The rows that all loads, or one, rejected, with their problem, origin and `load`."""
+        types = {**self.spec.types, **REJECT_DETAILS, "load": "string"}
+        return self._scan(self._folders(self.loads(load_id), "rejected"), types)
 
-    def loads(self) -> list[Load]:
-        """The finished loads, oldest first."""
-        return sorted(map(Load.of_path, self.folder.glob("load=*/_SUCCESS")))
+    def loads(self, load_id: str | None = None) -> list[Load]:
+        """The finished loads, oldest first, or the one with `load_id`."""
+        named = (load for load in self._begun_loads() if load_id in (None, load.load_id))
+        return list(filter(self._has_finished, named))
 
     def has_load(self, load_id: str | None) -> bool:
-        return load_id is not None and any(load.load_id == load_id for load in self.loads())
+        return load_id is not None and bool(self.loads(load_id))
+
+    def has_files(self) -> bool:
+        return bool(self._current_folders())
 
     def superseded_folders(self) -> list[str]:
         """The folders of rows that later loads replaced, for a retention job to expire."""
-        stored = {folder for own in self._folders_by_load("accepted").values() for folder in own}
+        stored = set(self._folders(self.loads(), "accepted"))
         return [self.folder.child(name) for name in sorted(stored - set(self._current_folders()))]
 
     def load(
@@ -171,7 +179,7 @@ class StoredTable:
         if self.has_load(load_id):
             log.info("%s: load %s has already finished", self.spec.name, load_id)
             return
-        begun = max((Load.of_path(path).number for path in self.folder.glob("load=*")), default=0)
+        begun = max((load.number for load in self._begun_loads()), default=0)
         load = Load(begun + 1, Mode(mode), load_id or uuid.uuid4().hex[:12])
         if partitions:
             for name in {folder.split("/", 1)[1] for folder in self._current_folders(partitions)}:
@@ -199,28 +207,30 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").partitionBy(*layout).parquet(self.folder.child(load.folder))
 
-    def _folders_by_load(self, verdict: str) -> dict[Load, list[str]]:
-        finished = self.loads()
+    def _begun_loads(self) -> list[Load]:
+        return sorted(map(Load.of_folder, self.folder.glob("load=*")))
+
+    def _has_finished(self, load: Load) -> bool:
+        return self.folder.exists(f"{load.folder}/_SUCCESS")
+
+    def _folders(self, loads: list[Load], verdict: str) -> list[str]:
         leaves = f"verdict={verdict}/*=*" if self.spec.partition_by else f"verdict={verdict}"
-        held = defaultdict(list)
-        for folder in self.folder.glob(f"load=*/{leaves}"):
-            held[Load.of_path(folder)].append(folder)
-        return {load: held[load] for load in finished}
+        return [folder for load in loads for folder in self.folder.glob(f"{load.folder}/{leaves}")]
 
     def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
-        current: dict[str, list[str]] = defaultdict(list)
-        for load, folders in self._folders_by_load("accepted").items():
+        """Walk back to the last replacement, leaving out partitions that were replaced since."""
+        current, replaced = {}, set()
+        for load in filter(self._has_finished, reversed(self._begun_loads())):
+            own = {f: unquote(f.rpartition("=")[2]) for f in self._folders([load], "accepted")}
+            current |= {folder: value for folder, value in own.items() if value not in replaced}
             if load.mode == Mode.REPLACE:
-                current.clear()
-            for folder in folders:
-                partition = current[unquote(folder.rpartition("=")[2])]
-                if load.mode == Mode.REPLACE_PARTITIONS:
-                    partition.clear()
-                partition.append(folder)
-        wanted = current.keys()
-        if partitions is not None:
-            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for value in sorted(wanted) for folder in current[value]]
+                break
+            if load.mode == Mode.REPLACE_PARTITIONS:
+                replaced.update(own.values())
+        if partitions is None:
+            return sorted(current)
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return sorted(folder for folder, value in current.items() if value in wanted)
 
     def _scan(self, folders: list[str], types: dict[str, str]) -> DataFrame:
         spark = self.warehouse.spark

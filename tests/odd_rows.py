@@ -257,6 +257,7 @@ LABEL_TEXT = (
     "value i94addrl\n'IL' = 'never closed'\n"
 )
 LABEL_FILES = {
+    "labels/2022-01.sas": "",
     "labels/2023-01.sas": "/* i94cntyl; */ value i94cntyl\n101 = 'OLD';\ni94addrl\n'IL'='Old';",
     "labels/2024-01.sas": LABEL_TEXT,
 }

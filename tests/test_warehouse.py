@@ -12,7 +12,7 @@ from starloom.operators import merge
 from starloom.operators.conform import conform, fail_on_problem
 from starloom.schema import text
 from starloom.scratch import materialize, shared_root
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, settings
 
 PETS = TableSpec(
     "pets", (Field("id", "int", required=True), text("name", max_length=4)), key=("id",)
@@ -146,6 +146,18 @@ def test_appending_new_keys_keeps_stored_rows_and_puts_nulls_last(warehouse, pet
     assert bag(table.read()) == bag([(1, "z"), (2, None), (3, "a")])
 
 
+@pytest.mark.parametrize("threshold", ["-1", "40", "10m"])
+def test_new_rows_are_found_in_thinly_and_densely_touched_partitions(warehouse, pets, threshold):
+    table = warehouse.create(PETS_BY_NAME)
+    stored = [(number, name) for name in ("thin", "full", None) for number in range(20)]
+    new = [(3, "thin"), (30, "thin"), (3, None), *((number, "full") for number in range(10, 40))]
+    table.load(pets(*stored))
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        merge.append_new_rows(table, conform(pets(*new, *new[:2], (None, "thin")), table.spec))
+    assert bag(table.read()) == bag({*stored, *new})
+    assert bag(table.quarantine().select("problem")) == {("required",): 1}
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3).withColumn("odd name.", F.lit(1)))
     root = Path(shared_root(spark)).as_uri()
