@@ -10,14 +10,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.filesystem import Folder
 from starloom.operators.profile import column_profile
 from starloom.operators.quality import EmptyTableError, require_rows
-from starloom.plans import revenue, star_run
-from starloom.plans.star_tables import SONGPLAYS, STAGING_SONGS
+from starloom.plans import revenue, staging, star_run
+from starloom.plans.arrivals import load_code_labels
+from starloom.plans.star_tables import ALL_TABLES, SONGPLAYS, STAGING_SONGS
 from starloom.queries import all_queries
+from starloom.schema import TableSpec
 from starloom.session import build_session
 from starloom.sources.delimited import Dialect, read_fields, read_inferred
-from starloom.sources.files import FileSet
+from starloom.sources.files import FileSet, read_whole_files
+from starloom.sources.json_records import JsonFeed, read_path_file
+from starloom.sources.sas import read_sas
 from starloom.streaming.listening import load_new_logs
 from starloom.warehouse import Mode, Warehouse
 
@@ -47,6 +52,34 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     load_new_logs(warehouse.create(SONGPLAYS), FileSet(args.logs, args.log_prefix), catalog)
 
 
+def _create(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the tables of JSON declaration files, or else the seven tables of the star."""
+    warehouse = Warehouse(spark, args.warehouse)
+    declared = [TableSpec.from_json(Folder(spark, file).read_text()) for file in args.declarations]
+    for spec in declared or ALL_TABLES:
+        warehouse.create(spec)
+
+
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a table's rows with those of JSON or delimited files."""
+    table = Warehouse(spark, args.warehouse).table(args.table)
+    files = FileSet(args.files, args.prefix)
+    if args.run_time:
+        files = files.for_run(args.run_time)
+    if args.format == "delimited":
+        dialect = Dialect(args.delimiter, args.header_lines)
+        staging.stage_delimited(table, files, dialect, strict=args.strict)
+    else:
+        paths = read_path_file(spark, args.path_file) if args.path_file else None
+        feed = JsonFeed(table.spec, paths, whole_files=args.format == "json-files")
+        staging.stage_json(table, files, feed, strict=args.strict)
+
+
+def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Empty a table and keep its declaration."""
+    Warehouse(spark, args.warehouse).table(args.table).truncate()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the result of a SQL query into a table of the warehouse."""
     table = Warehouse(spark, args.warehouse).table(args.table)
@@ -81,7 +114,18 @@ def _revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Sum payment files per calendar month."""
     files, names = FileSet(args.files), revenue.PAYMENTS.columns
     fields = read_fields(spark, files, names, revenue.PAYMENT_DIALECT)
-    return revenue.revenue_by_calendar_month(revenue.repair(fields))
+    return revenue.revenue_by_calendar_month(revenue.repair(fields)).orderBy("year", "month")
+
+
+def _sas(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read sas7bdat files; with --output, convert them to Parquet."""
+    return read_sas(spark, FileSet(args.files)).rows
+
+
+def _labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the code lists of format definition files into the table code_labels."""
+    files = read_whole_files(spark, FileSet(args.files))
+    return load_code_labels(Warehouse(spark, args.warehouse), files, args.strict).read()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,6 +156,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="fail on a bad record")
     option("--stop-after", choices=star_run.PHASES)
     command("catch-up", _catch_up, "warehouse", "logs")("--log-prefix", default="")
+    command("create", _create, "warehouse")("declarations", nargs="*")
+    option = command("stage", _stage, "warehouse", "table", "files")
+    option("--format", choices=["json-lines", "json-files", "delimited"], default="json-lines")
+    option("--prefix", default="", help="only files whose key starts with this template")
+    option("--run-time", type=dt.datetime.fromisoformat, help="fills the prefix")
+    option("--path-file", help="JSON paths that fill the columns; without it, names do")
+    option("--delimiter", default=",")
+    option("--header-lines", type=int, default=1)
+    option("--strict", action="store_true", help="fail on a bad record")
+    command("truncate", _truncate, "warehouse", "table")
     option = command("load", _load, "warehouse", "table", "statement")
     option("--mode", type=Mode, choices=list(Mode), default=Mode.APPEND)
     option("--load-id", help="a load that has finished under this id is not repeated")
@@ -121,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     command("rejects", _rejects, "warehouse")("table", nargs="?")
     command("profile", _profile, "files")("--delimiter", default=",")
     command("revenue", _revenue, "files")
+    command("sas", _sas, "files")
+    option = command("labels", _labels, "warehouse", "files")
+    option("--strict", action="store_true", help="fail on an absent or unclosed block")
     option = command("query", _query)
     option("name", choices=all_queries(), metavar="name")
     option("data_dir")

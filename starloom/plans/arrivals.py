@@ -71,11 +71,14 @@ def code_labels(files: DataFrame) -> DataFrame:
     return defined.unionByName(files.select("file_key", visa_entries()))
 
 
-def load_code_labels(warehouse: Warehouse, files: DataFrame) -> StoredTable:
-    """Replace `code_labels`. Each absent or unclosed block becomes a row of its quarantine."""
+def load_code_labels(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> StoredTable:
+    """Replace `code_labels` with the codes of all editions in (file_key, body).
+
+    Each absent or unclosed block becomes a row of its quarantine, or fails the load if `strict`.
+    """
     table = warehouse.create(CODE_LABELS)
     faults = format_blocks(files, FORMATS).where("problem IS NOT NULL").drop("block")
-    table.store(union_all([code_labels(files), faults]), Mode.REPLACE)
+    table.store(union_all([code_labels(files), faults]), Mode.REPLACE, strict=strict)
     reported = table.quarantine(table.loads()[-1].load_id)
     kinds = reported.groupBy("format", "problem").agg(F.count("*"), F.max("file_key"))
     for kind in kinds.collect():

@@ -15,7 +15,7 @@ from starloom.operators.merge import append_new_keys, partition_sizes
 from starloom.operators.ranking import least_per_key
 from starloom.plans import star
 from starloom.plans.star_tables import SONGPLAYS, WHOLE
-from starloom.schema import Field
+from starloom.schema import TEXT_LIMIT, Field
 from starloom.scratch import materialize
 from starloom.warehouse import Mode, StoredTable
 
@@ -74,8 +74,15 @@ def backfill_days(
 def merge_plays(
     fact: StoredTable, events: DataFrame, catalog: DataFrame, *, load_id: str | None = None
 ) -> None:
-    """Add one row for each playid of a delivery that the fact does not hold yet."""
-    rows = daily_songplay_rows(events, catalog, "arrived_at")
+    """Add one row for each playid of a delivery that the fact does not hold yet.
+
+    Only a track's least match can win, so the catalogue is cut down to that before the join. If
+    the track has matches with overlong ids, one of them stays to be rejected.
+    """
+    overlong = F.greatest(F.length("songid"), F.length("artistid"), F.lit(0)) > TEXT_LIMIT
+    tracks = star.listed_tracks(catalog).withColumn("overlong", overlong)
+    contenders = least_per_key(tracks, [*star.TRACK, "overlong"], ["songid", "artistid"])
+    rows = star.as_fact(star.matched_plays(events, contenders), _play_date(), "arrived_at")
     checked = conform(rows, fact.spec, keep=["arrived_at"])
     timed = star.plays(events).withColumn("start_time", star.start_time())
     keys = timed.select(star.play_id().alias("playid"), _play_date())

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 TEXT_LIMIT = 256
 
+_TYPE_ALIASES = {"byte": "tinyint", "short": "smallint", "integer": "int", "long": "bigint"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -18,6 +21,12 @@ class Field:
     required: bool = False
     max_length: int | None = None
 
+    def __post_init__(self) -> None:
+        # Conversions go by the type's name, so each type must have only one.
+        if "<" not in self.type:
+            spelling = re.sub(r"\s*([(,)])\s*", r"\1", self.type.lower())
+            object.__setattr__(self, "type", _TYPE_ALIASES.get(spelling, spelling))
+
 
 def text(name: str, *, required: bool = False, max_length: int = TEXT_LIMIT) -> Field:
     """A text column of limited length, counted in code points."""
@@ -60,4 +69,4 @@ class TableSpec:
     def from_json(cls, document: str) -> TableSpec:
         spec = json.loads(document)
         fields = tuple(Field(**field) for field in spec["fields"])
-        return cls(spec["name"], fields, tuple(spec["key"]), spec["partition_by"])
+        return cls(spec["name"], fields, tuple(spec.get("key", ())), spec.get("partition_by"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +42,10 @@ MONTHLY_REVENUE = TableSpec(
 def update_monthly_revenue(totals: StoredTable, files: FileSet) -> None:
     """Add the payments of new files to MONTHLY_REVENUE. A line that is sent again counts once.
 
-    A batch first adds its unseen lines to the ledger, reading only the months that they name.
+    A batch first adds its unseen lines to the table's ledger, reading only the months they name.
     Just those lines are then added to the totals.
     """
-    ledger = totals.warehouse.create(PAYMENT_LEDGER)
+    ledger = totals.warehouse.create(replace(PAYMENT_LEDGER, name=f"{totals.spec.name}_ledger"))
 
     def load_batch(lines: DataFrame, load_id: str) -> None:
         with cached(lines):

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from starloom import cli
-from tests.odd_rows import LOGS, SONG_FILES
+from tests.odd_rows import LABEL_TEXT, LOGS, SONG_FILES
 from tests.support import bag, write_files
 
 
@@ -37,11 +37,30 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1,), (2,), (9,)])
 
     run("check", warehouse, "songplays", "users")
-    run("load", warehouse, "users", "SELECT * FROM users WHERE false", "--mode", "replace")
+    run("truncate", warehouse, "users")
     with pytest.raises(SystemExit, match="table users is empty"):
         run("check", warehouse, "songplays", "users")
 
 
+def test_declaring_and_staging_a_table_of_ones_own(run, tmp_path):
+    fields = [{"name": "n", "type": "LONG", "required": True}, {"name": "w", "type": "string"}]
+    contents = {"t.json": json.dumps({"name": "t", "fields": fields})}
+    write_files(tmp_path, {**contents, "2025/a.txt": "x\ny\n1|one\n", "b/b.json": '{\n"n": 2}'})
+    stage = ["stage", tmp_path / "w", "t", tmp_path, "--run-time", "2025-01-01", "--prefix"]
+    run("create", tmp_path / "w", tmp_path / "t.json")
+    run(*stage, "{year}/", "--format", "delimited", "--delimiter", "|", "--header-lines", 2)
+    assert "|1|one|" in run("sql", tmp_path / "w", "SELECT * FROM t")
+    run(*stage, "b/", "--format", "json-files")
+    assert "|2|NULL|" in run("sql", tmp_path / "w", "SELECT * FROM t")
+
+
+def test_labels_are_loaded_leniently_or_strictly(run, tmp_path):
+    files = write_files(tmp_path / "in", {"edition.sas": LABEL_TEXT})
+    assert "|i94model|2|Ship|" in run("labels", tmp_path / "w", files.root)
+    with pytest.raises(Exception, match="unclosed"):
+        run("labels", tmp_path / "w", files.root, "--strict")
+
+
 def test_profile_and_revenue_of_a_file(run, tmp_path):
     write_files(tmp_path, {"p.csv": "a;b;c;d;amount;at\n1;1;1;;4.99;2024-03-01 01:00:00+02\n"})
     assert "|amount|double|0|1|" in run("profile", tmp_path / "p.csv", "--delimiter", ";")

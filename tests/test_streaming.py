@@ -113,7 +113,7 @@ def test_revenue_survives_a_crash_between_ledger_and_totals(warehouse, tmp_path,
     totals = warehouse.create(payments.MONTHLY_REVENUE)
     files = write_files(tmp_path / "in", {"a.csv": paid})
     update = partial(payments.update_monthly_revenue, totals, files)
-    run_and_crash(update, monkeypatch, "payment_ledger")
+    run_and_crash(update, monkeypatch, "monthly_revenue_ledger")
     write_files(tmp_path / "in", {"b.csv": paid, "c.csv": paid.replace("2.50", "2.5")})
     update()
     assert bag(totals.read()) == {(2024, 2, 2, 5): 1}
