@@ -62,18 +62,18 @@ def page_rank(
     Scores start out equal and always add up to 1. A node without outgoing edges passes its score
     to all nodes evenly.
     """
-    numbered = materialize(nodes.toDF("node").withColumn("id", F.monotonically_increasing_id()))
-    even_share = 1 / max(numbered.count(), 1)
     outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
     spread = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
-    described = materialize(numbered.join(outflow, "node", "left").withColumn("spread", spread))
-    flows = materialize(_flows(described, edges, even_share, damping))
+    described = nodes.toDF("node").join(outflow, "node", "left").withColumn("spread", spread)
+    numbered = materialize(described.withColumn("id", F.monotonically_increasing_id()))
+    even_share = 1 / max(numbered.count(), 1)
+    flows = materialize(_flows(numbered, edges, even_share, damping))
 
     start = [
         {"source": F.col("id"), "score": even_share},
         {"source": _HUB, "score": F.col("spread") * even_share},
     ]
-    scores = described.select(as_rows(start)).groupBy("source").agg(F.sum("score").alias("score"))
+    scores = numbered.select(as_rows(start)).groupBy("source").agg(F.sum("score").alias("score"))
     hot = HotKeys(flows, ["source"])
     # Stored scores have a known size, and where it lets them be broadcast the edges never move.
     steps_per_query = _STEPS_PER_SMALL_QUERY if is_small(flows) else 1

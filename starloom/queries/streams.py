@@ -67,7 +67,8 @@ def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current level, first and last play and number of plays."""
     events, columns = dataset(spark, data_dir, "listen_events"), ["page", "userid", "ts", "level"]
-    return _replayed(events, columns, listening.USER_STATE, listening.update_user_state)
+    job = partial(listening.update_user_state, partitions=spark.sparkContext.defaultParallelism)
+    return _replayed(events, columns, listening.USER_STATE, job)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import HOUR_MS, MINUTE_MS, date_of, millis_of, timestamp_of
 from starloom.functions.columns import total
-from starloom.operators.frames import cached
 from starloom.operators.merge import add_totals, append_new_rows, partition_sizes, upsert
 from starloom.operators.sequences import merge_intervals
 from starloom.plans import star
 from starloom.plans.matching import counted_matches
 from starloom.plans.star_tables import EVENT_FEED
 from starloom.schema import Field, TableSpec
+from starloom.scratch import materialize
 from starloom.sources.files import FileSet, read_lines
 from starloom.sources.json_records import check_records
 from starloom.streaming.runner import drain
@@ -32,6 +32,8 @@ from starloom.warehouse import Mode, StoredTable
 SPELL_GAP_MS = 30 * MINUTE_MS
 # The columns without which a play cannot enter the fact.
 _FACT_NEEDS = ("userid", "sessionid", "ts")
+# State with one row per hour stays small on any cluster, and every partition costs files.
+_HOURLY_STATE_PARTITIONS = 4
 
 STREAMED_EVENTS = replace(EVENT_FEED.spec, name="streamed_events")
 
@@ -130,7 +132,7 @@ def store_unique_events(table: StoredTable, events: DataFrame) -> None:
     drain(dated, table, lambda rows, load_id: append_new_rows(table, rows, load_id=load_id))
 
 
-def update_user_state(users: StoredTable, events: DataFrame) -> None:
+def update_user_state(users: StoredTable, events: DataFrame, partitions: int | None = None) -> None:
     """Keep USER_STATE current. The level is that of the latest play, not of the last delivered."""
     per_user = star.plays(events, "userid", "ts").groupBy("userid")
     state = per_user.agg(
@@ -139,7 +141,7 @@ def update_user_state(users: StoredTable, events: DataFrame) -> None:
         timestamp_of(F.max("ts")).alias("last_play"),
         F.count("*").alias("plays"),
     )
-    _mirror_state(state, users)
+    _mirror_state(state, users, partitions)
 
 
 def update_delivery_checks(checks: StoredTable, events: DataFrame) -> None:
@@ -153,11 +155,14 @@ def update_delivery_checks(checks: StoredTable, events: DataFrame) -> None:
         *(count.alias(name) for name, count in gaps.items()),
         ((played > 0) & (F.greatest(*gaps.values()) == 0)).alias("passed"),
     )
-    _mirror_state(state, checks)
+    _mirror_state(state, checks, _HOURLY_STATE_PARTITIONS)
 
 
-def _mirror_state(state: DataFrame, table: StoredTable) -> None:
-    drain(state, table, lambda rows, load_id: upsert(table, rows, load_id=load_id), stateful=True)
+def _mirror_state(state: DataFrame, table: StoredTable, partitions: int | None) -> None:
+    def load_batch(changed: DataFrame, load_id: str) -> None:
+        upsert(table, changed, load_id=load_id)
+
+    drain(state, table, load_batch, stateful=True, partitions=partitions)
 
 
 def update_listening_spells(
@@ -166,17 +171,17 @@ def update_listening_spells(
     """Keep LISTENING_SPELLS current. A late play may lengthen a spell or join two into one."""
 
     def load_batch(played: DataFrame, load_id: str) -> None:
-        with cached(merge_intervals(played, ["userid"], gap_ms)) as new:
-            days = _days_of_nearby_spells(spells, new, gap_ms) if spells.loads() else []
-            stored = spells.read(days).select(
-                "userid", millis_of(F.col("started_at")), millis_of(F.col("ended_at")), "plays"
-            )
-            start, end = F.col("start"), F.col("end")
-            merged = merge_intervals(new.union(stored), ["userid"], gap_ms).select(
-                "userid", timestamp_of(start), timestamp_of(end), "weight", date_of(start)
-            )
-            rows = merged.toDF(*spells.spec.columns)
-            spells.store(rows, Mode.REPLACE_PARTITIONS, load_id=load_id, partitions=days)
+        new = materialize(merge_intervals(played, ["userid"], gap_ms))
+        days = _days_of_nearby_spells(spells, new, gap_ms) if spells.has_files() else set()
+        stored = spells.read(days).select(
+            "userid", millis_of(F.col("started_at")), millis_of(F.col("ended_at")), "plays"
+        )
+        start, end = F.col("start"), F.col("end")
+        merged = merge_intervals(new.union(stored), ["userid"], gap_ms).select(
+            "userid", timestamp_of(start), timestamp_of(end), "weight", date_of(start)
+        )
+        rows = merged.toDF(*spells.spec.columns)
+        spells.store(rows, Mode.REPLACE_PARTITIONS, load_id=load_id, partitions=days)
 
     as_interval = ["userid", "ts AS start", "ts AS end", "1L AS weight"]
     drain(star.plays(events, "userid", "ts").selectExpr(*as_interval), spells, load_batch)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starloom.session import settings
 from starloom.warehouse import StoredTable
 
 BatchLoader = Callable[[DataFrame, str], None]
@@ -18,13 +19,15 @@ def drain(
     *,
     name: str = "stream",
     stateful: bool = False,
+    partitions: int | None = None,
 ) -> None:
     """Pass everything that has arrived since the last call to `load_batch`, then stop.
 
     `load_batch(rows, load_id)` must make its last write to `table`, under that load id. If the
     job dies between that write and Spark's checkpoint, the batch comes again and is recognised.
     The checkpoint lies in the table's folder, under `name`, so the two cannot drift apart. The
-    batches of a `stateful` stream hold the aggregates that changed.
+    batches of a `stateful` stream hold the aggregates that changed. Its first start fixes for good
+    the number of `partitions` of its state, by default the session's shuffle partitions.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -35,13 +38,16 @@ def drain(
             # The state store moves on only if the batch is computed.
             rows.write.format("noop").mode("append").save()
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update" if stateful else "append")
         .option("checkpointLocation", table.folder.child(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream takes a copy of the session's settings when it starts.
+    width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    with settings(stream.sparkSession, width):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

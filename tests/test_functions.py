@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import clock, parsing, text
+from starloom.session import settings
 from tests.odd_rows import COMPOSED, DECOMPOSED, ms
-from tests.support import settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

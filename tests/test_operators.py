@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators import graph, joins, profile, ranking, sequences
 from starloom.queries import listening
-from tests.support import bag, final_plan, run_sql, settings
+from starloom.session import settings
+from tests.support import bag, final_plan, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

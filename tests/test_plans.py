@@ -7,7 +7,8 @@ import re
 import pytest
 
 from starloom.queries import all_queries
-from tests.support import assert_matches_sql, final_plan, settings
+from starloom.session import settings
+from tests.support import assert_matches_sql, final_plan
 from tests.test_queries_against_sql import STATEMENTS
 
 QUERIES = all_queries()

@@ -15,13 +15,14 @@ from starloom import Field, TableSpec
 from starloom.plans import staging
 from starloom.queries import arrivals, arrivals_sql, scans
 from starloom.schema import text
+from starloom.session import settings
 from starloom.sources import archive, delimited, json_records, labels
 from starloom.sources.delimited import Dialect
 from starloom.sources.files import FileSet, read_lines, read_numbered_lines, read_whole_files
 from starloom.sources.json_records import JsonFeed
 from starloom.sources.sas import read_sas
 from tests.odd_rows import LABEL_TEXT
-from tests.support import assert_matches_sql, bag, final_plan, settings, write_files
+from tests.support import assert_matches_sql, bag, final_plan, write_files
 
 NOTES = TableSpec("notes", (text("title"), Field("size", "decimal(18,0)")))
 

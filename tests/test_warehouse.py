@@ -12,7 +12,8 @@ from starloom.operators import merge
 from starloom.operators.conform import conform, fail_on_problem
 from starloom.schema import text
 from starloom.scratch import materialize, shared_root
-from tests.support import bag, final_plan, settings
+from starloom.session import settings
+from tests.support import bag, final_plan
 
 PETS = TableSpec(
     "pets", (Field("id", "int", required=True), text("name", max_length=4)), key=("id",)
