@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quoted
+
 
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it vanish."""
@@ -21,6 +23,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def having(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with no null in the named columns. Unlike `dropna`, this reaches a Parquet scan."""
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
+
+
 def as_rows(records: Iterable[Mapping[str, Column | str | int | bool]]) -> Column:
     """A generator that turns each input row into one row per record. Plain values are literals."""
     structs = [

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import HOUR_MS
+from starloom.operators.frames import having
 from starloom.scratch import materialize
 
 
@@ -28,7 +29,7 @@ def value_runs(
     across = Window.partitionBy(*key).orderBy("_slice")
     # The first row of a slice counts as a start until the slice before it is known.
     starts = materialize(
-        rows.dropna(subset=[*key, time, value])
+        having(rows, *key, time, value)
         .groupBy(*key, time)
         .agg(F.max(value).alias(value))
         .withColumn("_slice", F.floor(F.col(time) / slice_ms))
@@ -73,7 +74,7 @@ def transitions(
     Rows with a null are ignored.
     """
     part = [*key, "_slice"]
-    events = rows.select(*key, time, value).dropna().distinct()
+    events = having(rows, *key, time, value).select(*key, time, value).distinct()
     in_slice = Window.partitionBy(*part).orderBy(time, value)
     steps = events.withColumn("_slice", F.floor(F.col(time) / slice_ms)).select(
         *part,

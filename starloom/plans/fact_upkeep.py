@@ -62,12 +62,11 @@ def backfill_days(
     Returns those days. The files of all other days are neither read nor written, and doing it
     again changes nothing.
     """
-    rows = daily_songplay_rows(events, catalog, is_new.alias("is_new"))
-    checked = conform(rows, fact.spec, keep=["is_new"])
-    days = sorted(partition_sizes(accepted(checked).where("is_new"), "play_date"))
-    # Rejected rows of the earlier events are in the quarantine already.
-    wanted = F.col("is_new") | (F.col("play_date").isin(days) & F.isnull("problem"))
-    fact.store(checked.where(wanted), Mode.REPLACE_PARTITIONS)
+    gained = star.accepted_without_ids(daily_songplay_rows(events.where(is_new), catalog))
+    days = sorted(partition_sizes(gained, "play_date"))
+    # New events of other days give only rejected rows, which the quarantine should get too.
+    affected = events.where(is_new | date_of(F.col("ts")).isin(days))
+    fact.load(daily_songplay_rows(affected, catalog), Mode.REPLACE_PARTITIONS)
     return days
 
 

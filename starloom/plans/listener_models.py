@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import DAY_MS, hour_of
+from starloom.operators.frames import having
 from starloom.plans.star import is_play, plays
 from starloom.scratch import materialize
 
@@ -69,7 +70,7 @@ def lapse_examples(events: DataFrame, cutoff_ms: int) -> DataFrame:
         F.try_divide(F.count_if(earlier_play & (F.col("level") == "paid")), played),
         F.try_divide(played, F.count_if(age > 0)),
     )
-    users = events.dropna(subset=["userid", "ts"]).groupBy("userid")
+    users = having(events, "userid", "ts").groupBy("userid")
     examples = users.agg(
         played.alias("played"),
         (F.count_if(is_play() & (age <= 0)) == 0).alias("lapsed"),

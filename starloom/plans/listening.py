@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import HOUR_MS, date_of, hour_of, millis_of, timestamp_of, weekday
 from starloom.functions.columns import total
-from starloom.operators.frames import as_rows, union_all
+from starloom.operators.frames import as_rows, having, union_all
 from starloom.operators.graph import page_rank
 from starloom.operators.joins import lookup, salted_join
 from starloom.operators.ranking import top_per_key
@@ -74,7 +74,7 @@ def artist_audience(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Start, end, events, plays and last page of each session of each user."""
-    sessions = events.dropna(subset=["userid", "sessionid", "ts"]).groupBy("userid", "sessionid")
+    sessions = having(events, "userid", "sessionid", "ts").groupBy("userid", "sessionid")
     return sessions.agg(
         timestamp_of(F.min("ts")).alias("started_at"),
         timestamp_of(F.max("ts")).alias("ended_at"),

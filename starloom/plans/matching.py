@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom.functions.clock import date_of
 from starloom.functions.columns import any_of, total
 from starloom.functions.text import caseless, composed
-from starloom.operators.joins import lookup, nearest_join
+from starloom.operators.frames import fields_once
+from starloom.operators.joins import HotKeys, lookup, nearest_join, salted_join
 from starloom.operators.sketches import heavy_hitters
 from starloom.plans.star import TRACK, match_counts, played_tracks, plays, whole
 
@@ -43,7 +44,7 @@ def unmatched_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = catalog.selectExpr("title AS song", "artist_name AS artist", "true AS title_known")
     artists = catalog.selectExpr("artist_name AS artist", "true AS artist_known")
     tracks = lookup(tracks, titles.distinct(), ["song", "artist"])
-    tracks = lookup(tracks, artists.distinct(), ["artist"])
+    tracks = salted_join(tracks, artists.distinct(), ["artist"], hot=HotKeys(events, ["artist"]))
     reason = (
         F.when(any_of(map(F.isnull, TRACK)), "incomplete")
         .when(F.col("title_known"), "length")
@@ -59,19 +60,17 @@ def loose_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: int
     Case, surrounding spaces and Unicode form are ignored. Lengths keep their fraction here.
     """
 
-    def spelling(title: str, artist: str) -> dict[str, Column]:
-        return {
-            "plain_title": caseless(composed(F.col(title))),
-            "plain_artist": caseless(composed(F.col(artist))),
-        }
+    def with_spelling(rows: DataFrame, title: str, artist: str) -> DataFrame:
+        plain = F.struct(*(caseless(composed(F.col(name))) for name in (title, artist)))
+        return rows.select("*", fields_once(plain).alias("plain_title", "plain_artist"))
 
     lengths = {"seconds": F.col("length"), "length": whole("length")}
     played = plays(events, *TRACK).withColumns(lengths)
     tracks = counted_matches(played, catalog, "seconds").where("matches = 0")
     songs = catalog.withColumnsRenamed({"duration": "seconds", "song_id": "songid"})
     nearest = nearest_join(
-        tracks.withColumns(spelling("song", "artist")),
-        songs.withColumns(spelling("title", "artist_name")),
+        with_spelling(tracks, "song", "artist"),
+        with_spelling(songs, "title", "artist_name"),
         on=["plain_title", "plain_artist"],
         position="seconds",
         tolerance=tolerance_seconds,

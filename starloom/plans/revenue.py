@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import total
 from starloom.functions.parsing import parse_as, parse_written_day
-from starloom.operators.conform import accepted, convert
-from starloom.operators.frames import fields_once, union_all
+from starloom.operators.conform import convert
+from starloom.operators.frames import as_rows, fields_once, having
 from starloom.schema import Field, TableSpec
 from starloom.sources.delimited import Dialect, check_fields, read_fields, split_lines
 from starloom.sources.files import FileSet
@@ -108,11 +108,25 @@ def revenue_by_calendar_month(payments: DataFrame, *also: Column) -> DataFrame:
 
 
 def reconcile(fields: DataFrame) -> DataFrame:
-    """Per calendar month, the revenue of repaired and of declared payments, and the difference."""
-    sides = {"repaired": repair(fields), "typed": accepted(check_declared(fields))}
-    revenues = union_all(
-        revenue_by_calendar_month(payments).dropna().withColumnRenamed("revenue", side)
-        for side, payments in sides.items()
+    """Per calendar month, the revenue of repaired and of declared payments, and the difference.
+
+    Each line is read both ways in the same pass, and summed under its pair of months.
+    """
+    mended = {
+        "cents": parse_as(F.col("amount"), MONEY),
+        "utc_day": parse_as(F.col("payment_date"), "timestamp_ntz").cast("date"),
+    }
+    months = {
+        "repaired": F.trunc("utc_day", "month"),
+        "typed": F.when(F.isnull("problem"), F.trunc("payment_date", "month")),
+    }
+    lines = check_declared(fields.withColumns(mended)).withColumns(months)
+    sums = lines.groupBy(*months).agg(F.sum("cents").alias("revenue"))
+    sides = sums.select("revenue", as_rows({"side": side, "day": F.col(side)} for side in months))
+    revenues = having(sides, "day", "revenue").select(
+        F.year("day").alias("year"),
+        F.month("day").alias("month"),
+        *(F.when(F.col("side") == side, F.col("revenue")).alias(side) for side in months),
     )
     return revenues.groupBy("year", "month").agg(
         total("repaired").cast(MONEY).alias("repaired_revenue"),

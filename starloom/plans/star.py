@@ -7,31 +7,42 @@ fractions. A *track* is a song title, an artist name and a length in whole secon
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import SECOND_MS, calendar_fields, timestamp_of, weekday
 from starloom.functions.text import surrogate_key
 from starloom.operators.conform import accepted, conform
-from starloom.operators.frames import union_all
+from starloom.operators.frames import having, union_all
 from starloom.operators.joins import HotKeys, salted_join
 from starloom.operators.quality import audit_constraints
 from starloom.plans.star_tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, WHOLE
+from starloom.scratch import materialize
 
 PLAY_PAGE = "NextSong"
 TRACK = ["song", "artist", "length"]
 
+# The fact's constraints in terms of what its id is hashed from, for reports that need no ids.
+_UNHASHED_FACT = replace(
+    SONGPLAYS,
+    fields=tuple(
+        replace(field, required=True) if field.name == "sessionid" else field
+        for field in SONGPLAYS.fields
+        if field.name != "playid"
+    ),
+    key=("sessionid", "start_time"),
+)
+
 
 def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
-def plays(events: DataFrame, *having: str) -> DataFrame:
-    """The events that are plays and have a value in each of the `having` columns."""
-    played = events.where(is_play())
-    for name in having:
-        played = played.where(F.col(name).isNotNull())
-    return played
+def plays(events: DataFrame, *needed: str) -> DataFrame:
+    """The events that are plays and have a value in each of the `needed` columns."""
+    return having(events.where(is_play()), *needed)
 
 
 def whole(name: str) -> Column:
@@ -49,21 +60,22 @@ def play_id() -> Column:
     return surrogate_key(F.col("sessionid"), F.col("start_time"))
 
 
-def played_tracks(events: DataFrame, *having: str) -> DataFrame:
+def played_tracks(events: DataFrame, *needed: str) -> DataFrame:
     """Plays with their `length` in whole seconds, ready to be joined on TRACK."""
-    return plays(events, *having).withColumn("length", whole("length"))
+    return plays(events, *needed).withColumn("length", whole("length"))
 
 
 def listed_tracks(catalog: DataFrame, *also: Column | str) -> DataFrame:
     """TRACK, songid, artistid and `also` for each catalogue row that a play could match."""
-    return catalog.select(
+    tracks = catalog.select(
         F.col("title").alias("song"),
         F.col("artist_name").alias("artist"),
         whole("duration").alias("length"),
         F.col("song_id").alias("songid"),
         F.col("artist_id").alias("artistid"),
         *also,
-    ).dropna(subset=TRACK)
+    )
+    return having(tracks, *TRACK)
 
 
 def match_counts(catalog: DataFrame) -> DataFrame:
@@ -88,6 +100,12 @@ def songplay_rows(events: DataFrame, catalog: DataFrame, *also: Column | str) ->
     return as_fact(matched_plays(events, listed_tracks(catalog)), *also)
 
 
+def accepted_without_ids(fact_rows: DataFrame) -> DataFrame:
+    """The fact rows that a load would accept, without `playid` and so without its cost."""
+    further = [name for name in fact_rows.columns if name not in SONGPLAYS.columns]
+    return accepted(conform(fact_rows.drop("playid"), _UNHASHED_FACT, keep=further))
+
+
 def user_rows(events: DataFrame) -> DataFrame:
     """The distinct descriptions of users who played. A change of level or name adds a row."""
     described = plays(events).select("userid", "firstname", "lastname", "gender", "level")
@@ -127,14 +145,12 @@ def audit_star(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A play with several matches is counted that many times instead of being multiplied.
     """
-    fact = (
-        matched_plays(events, match_counts(catalog))
-        .withColumns({"start_time": start_time(), "copies": F.coalesce("matches", F.lit(1))})
-        .withColumn("playid", play_id())
+    fact = matched_plays(events, match_counts(catalog)).withColumns(
+        {"start_time": start_time(), "copies": F.coalesce("matches", F.lit(1))}
     )
     return union_all(
         [
-            audit_constraints(fact, SONGPLAYS, "copies"),
+            audit_constraints(fact, _UNHASHED_FACT, "copies"),
             audit_constraints(user_rows(events), USERS),
             audit_constraints(song_rows(catalog), SONGS),
             audit_constraints(artist_rows(catalog), ARTISTS),
@@ -151,12 +167,14 @@ def flat_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     titles = catalog.groupBy("song_id").agg(F.min("title").alias("song_title"))
     names = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
-    genders = plays(events, "userid").groupBy("userid").agg(F.min("gender").alias("gender"))
+    # The least of a text is found by sorting, so the plays are thinned by hashing first.
+    stated = plays(events, "userid").select("userid", "gender").distinct()
+    genders = materialize(stated).groupBy("userid").agg(F.min("gender").alias("gender"))
     described = salted_join(catalog, titles, ["song_id"])
     described = salted_join(described, names, ["artist_id"], hot=HotKeys(catalog, ["artist_id"]))
     labels = ["song_title", "name"]
-    fact = as_fact(matched_plays(events, listed_tracks(described, *labels)), *labels)
-    fact = accepted(conform(fact, SONGPLAYS, keep=labels))
+    matched = matched_plays(events, materialize(listed_tracks(described, *labels)))
+    fact = accepted_without_ids(as_fact(matched, *labels))
     hot_users = HotKeys(events, ["userid"])
     wide = salted_join(fact, genders, ["userid"], spread_by=["start_time"], hot=hot_users)
     return wide.select(

@@ -106,9 +106,12 @@ def read_fields(
 def check_fields(
     fields: DataFrame, spec: TableSpec, dialect: Dialect = Dialect(), parse: Parser = parse_as
 ) -> DataFrame:
-    """Text fields as a checked frame of `spec`. A ragged line has the problem 'field_count'."""
+    """Text fields as a checked frame of `spec`. Further columns are carried along.
+
+    A ragged line has the problem 'field_count'.
+    """
     values = [column(name) for name in spec.columns]
-    origin = [name for name in ("file_key", "line_no") if name in fields.columns]
+    origin = [name for name in fields.columns if name not in (*spec.columns, RAGGED_LINE)]
     rewritten = F.to_csv(F.struct(*values), dialect.options)
     rows = fields.select(
         *values,

@@ -44,6 +44,12 @@ def test_joins_work_when_nothing_is_small_enough_to_broadcast(spark, data_dir, n
         assert not re.search("Broadcast|Cartesian|Python", final_plan(result))
 
 
-@pytest.mark.parametrize("name", ["value_frequencies", "missing_patterns", "active_users_rolling"])
+def test_only_tracks_and_songs_pass_through_python_and_no_plays(spark, data_dir):
+    assert final_plan(QUERIES["loose_song_match"](spark, data_dir)).count("ArrowEvalPython") == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["value_frequencies", "missing_patterns", "active_users_rolling", "revenue_reconcile"]
+)
 def test_reports_scan_their_input_once(spark, data_dir, name):
     assert final_plan(QUERIES[name](spark, data_dir)).count("FileScan") == 1
