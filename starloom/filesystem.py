@@ -38,10 +38,6 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._path(name))
 
-    def depth(self) -> int:
-        """The number of path segments from the file system's root to this folder."""
-        return self._path("").depth()
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a Hadoop glob pattern."""
         base = self.child("")

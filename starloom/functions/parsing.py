@@ -53,10 +53,11 @@ def parse_written_day(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss with an optional fraction and offset, shifted to UTC."""
     written = F.trim(text)
-    offset = F.ltrim(F.substring(written, 20, 13), F.lit(".0123456789"))
+    sign = F.greatest(F.locate("+", written, 20), F.locate("-", written, 20))
+    offset = F.substr(written, sign)
     local = written.try_cast("timestamp_ntz")
     shifted = F.convert_timezone(offset, F.lit("Z"), local)
-    in_utc = F.when(offset.isin("", "+00"), local).otherwise(shifted)
+    in_utc = F.when(written.endswith("+00") | (sign == 0), local).otherwise(shifted)
     return F.when(_has_form(text, _TIME), in_utc)
 
 

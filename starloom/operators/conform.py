@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import literal, quoted
 from starloom.functions.parsing import WHOLE_TYPES, is_fractional_type, parse_as
+from starloom.operators.frames import fields_once
 from starloom.schema import Field, TableSpec
 
 Parser = Callable[[Column, str], Column]
@@ -83,7 +84,7 @@ def conform(
         checks["problem"] = "coalesce(problem, _fault.problem)"
         checks["problem_column"] = f"IF(problem IS NULL, _fault.name, {given_column})"
     if "raw_record" in keep:
-        checks["raw_record"] = f"coalesce(raw_record, {checks['raw_record']})"
+        checks["raw_record"] = "raw_record"
     checks["raw_record"] = f"IF({checks['problem']} IS NULL, NULL, {checks['raw_record']})"
     return typed.selectExpr(
         *(quoted(name) for name in (*spec.columns, *keep) if name not in checks),
@@ -100,18 +101,25 @@ def _first_fault(faults: Sequence[tuple[str, str, str]]) -> str:
     return f"CASE {cases} END AS _fault"
 
 
+def _for_filtering(checked: DataFrame) -> DataFrame:
+    """The same frame, through which a filter on `problem` will not repeat every conversion."""
+    others = [quoted(name) for name in checked.columns if name != "problem"]
+    shielded = checked.select(*others, fields_once(F.struct("problem")))
+    return shielded.select(*map(quoted, checked.columns))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows of a checked frame that fit, without the three check columns."""
-    return checked.where("problem IS NULL").drop(*CHECK_COLUMNS)
+    return _for_filtering(checked).where("problem IS NULL").drop(*CHECK_COLUMNS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rows of a checked frame that do not fit."""
-    return checked.where("problem IS NOT NULL")
+    return _for_filtering(checked).where("problem IS NOT NULL")
 
 
 def fail_on_problem(checked: DataFrame) -> DataFrame:
     """Strict mode: the same frame, except that computing it fails at the first flagged row."""
     details = [name for name in REJECT_DETAILS if name in checked.columns and name != "raw_record"]
     message = F.concat(F.lit("rejected row: "), F.to_json(F.struct(*details)))
-    return checked.where(F.assert_true(F.isnull("problem"), message).isNull())
+    return _for_filtering(checked).where(F.assert_true(F.isnull("problem"), message).isNull())

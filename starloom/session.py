@@ -53,3 +53,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths with about one task per core. Spark's default is one task per path."""
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}

@@ -67,12 +67,15 @@ class FileSet:
         return [escape_glob(root.child(name)) for name in names]
 
     def key(self, spark: SparkSession) -> Column:
-        """The `file_key` of each row of a scan of these files."""
+        """The `file_key` of each row of a scan of these files. Plain keys need no pattern match."""
         root = Folder(spark, self.root)
-        depth = root.depth() - root.is_file()
-        around_key = rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/|\Q{PIECE_SUFFIX}\E[0-9]+$"
-        encoded = F.regexp_replace("_metadata.file_path", around_key, "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_key")
+        slashes = root.child("").count("/") - root.is_file()
+        path = F.col("_metadata.file_path")
+        encoded = F.substr(path, F.length(F.substring_index(path, "/", slashes)) + 2)
+        whole = F.regexp_replace(encoded, rf"\Q{PIECE_SUFFIX}\E[0-9]+$", "")
+        decoded = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
+        is_plain = ~(encoded.contains("%") | encoded.contains(PIECE_SUFFIX))
+        return F.when(is_plain, encoded).otherwise(decoded).alias("file_key")
 
     def scan(
         self,

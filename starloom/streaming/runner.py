@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starloom.session import settings
+from starloom.session import listing_settings, settings
 from starloom.warehouse import StoredTable
 
 BatchLoader = Callable[[DataFrame, str], None]
@@ -44,11 +44,13 @@ def drain(
         .option("checkpointLocation", table.folder.child(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
     )
-    # A stream takes a copy of the session's settings when it starts.
+    spark = stream.sparkSession
     width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-    with settings(stream.sparkSession, width):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # A stream copies the session's settings when it starts, but lists files with the originals.
+    with settings(spark, listing_settings(spark)):
+        with settings(spark, width):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

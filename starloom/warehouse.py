@@ -27,11 +27,14 @@ from starloom.functions.columns import column, ddl, quoted
 from starloom.operators.conform import CHECK_COLUMNS, REJECT_DETAILS, conform, fail_on_problem
 from starloom.operators.frames import empty_frame
 from starloom.schema import TableSpec
+from starloom.session import listing_settings, settings
 
 log = logging.getLogger(__name__)
 
 _DECLARATION = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this many paths, Spark lists them without starting a job.
+_FEW_PATHS = 32
 _RESERVED_COLUMNS = {"load", "verdict", *CHECK_COLUMNS}
 # The types whose values Python spells as Spark does in a folder name.
 _PARTITION_TYPES = ("date", "int", "bigint", "string")
@@ -167,7 +170,7 @@ class StoredTable:
         strict: bool = False,
         partitions: Collection[object] = (),
     ) -> None:
-        """Like `load`, for rows that are already in the table's types, taken by column name.
+        """Like `load`, by column name, for a checked frame or for rows that need no checks.
 
         `Mode.REPLACE_PARTITIONS` replaces the partitions that get rows, and also those listed
         in `partitions`, which end up empty if they get none.
@@ -184,14 +187,16 @@ class StoredTable:
         if partitions:
             for name in {folder.split("/", 1)[1] for folder in self._current_folders(partitions)}:
                 self.folder.make(f"{load.folder}/{name}")
-        self._write(fail_on_problem(checked) if strict else checked, load)
+        if strict and "problem" in checked.columns:
+            checked = fail_on_problem(checked)
+        self._write(checked, load)
         log.info("%s: finished %s", self.spec.name, load.folder)
 
     def _write(self, checked: DataFrame, load: Load) -> None:
         """Write accepted and rejected rows in one pass over the source."""
         given, partition = checked.columns, self.spec.partition_by
         fits = "problem IS NULL" if "problem" in given else "true"
-        columns = {name: quoted(name) for name in self.spec.columns}
+        columns = {f.name: f"CAST({quoted(f.name)} AS {f.type})" for f in self.spec.fields}
         for name in REJECT_DETAILS:
             if name in given and name not in columns:
                 columns[name] = f"IF({fits}, NULL, {name})"
@@ -238,4 +243,5 @@ class StoredTable:
             return empty_frame(spark, types)
         reader = spark.read.schema(ddl(types)).option("basePath", self.folder.uri)
         paths = [escape_glob(self.folder.child(folder)) for folder in folders]
-        return reader.parquet(*paths).selectExpr(*map(quoted, types))
+        with settings(spark, listing_settings(spark) if len(paths) > _FEW_PATHS else {}):
+            return reader.parquet(*paths).selectExpr(*map(quoted, types))

@@ -71,7 +71,8 @@ def test_a_long_file_is_restored_in_pieces_that_repeat_its_header(spark, tmp_pat
 
 
 def test_whole_files_survive_being_restored_and_read(spark, tmp_path):
-    bodies = spark.createDataFrame([("a/ü b.json", "x\r\n\ty"), ("c", "z")], ["file_key", "body"])
+    keys = ["a/ü b.json", "c", "day=1/x#2?,~[*]{%}.json"]
+    bodies = spark.createDataFrame([(key, "x\r\n\ty") for key in keys], ["file_key", "body"])
     files = archive.restore_files(bodies, "body", str(tmp_path / "a folder"))
     assert bag(read_whole_files(spark, files)) == bag(bodies)
 
