@@ -40,6 +40,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         run_id=args.run_id,
         path_file=args.path_file,
         strict=args.strict,
+        rebuild_time=not args.append_time,
         stop_after=args.stop_after,
     )
     return star_run.table_sizes(warehouse)
@@ -154,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id", help="start a run again under its id to finish it")
     option("--path-file", help="JSON paths that fill the columns of staging_events")
     option("--strict", action="store_true", help="fail on a bad record")
+    option("--append-time", action="store_true", help="extend `time` instead of rebuilding it")
     option("--stop-after", choices=star_run.PHASES)
     command("catch-up", _catch_up, "warehouse", "logs")("--log-prefix", default="")
     command("create", _create, "warehouse")("declarations", nargs="*")

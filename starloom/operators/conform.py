@@ -53,13 +53,19 @@ def _faults(field: Field, source: str, source_type: str) -> Iterator[tuple[str,
 
 
 def conform(
-    rows: DataFrame, spec: TableSpec, *, keep: Sequence[str] = (), parse: Parser = parse_as
+    rows: DataFrame,
+    spec: TableSpec,
+    *,
+    keep: Sequence[str] = (),
+    parse: Parser = parse_as,
+    strict: bool = False,
 ) -> DataFrame:
     """Bind the columns of `rows` to `spec` by position, convert them and check every row.
 
     The first column that misses its declaration gives the problem: 'bad_value', 'required' or
     'too_long'. An empty string is null in any column but a text column. Columns named in `keep`
     are carried along unbound; kept check columns of an earlier step override what is found here.
+    With `strict`, computing the result fails at the first row with a problem.
     """
     names = [name if name in keep else f"_source{i}" for i, name in enumerate(rows.columns)]
     bound = {alias: given for alias, given in zip(names, rows.schema) if alias not in keep}
@@ -86,10 +92,11 @@ def conform(
     if "raw_record" in keep:
         checks["raw_record"] = "raw_record"
     checks["raw_record"] = f"IF({checks['problem']} IS NULL, NULL, {checks['raw_record']})"
-    return typed.selectExpr(
+    checked = typed.selectExpr(
         *(quoted(name) for name in (*spec.columns, *keep) if name not in checks),
         *(f"{value} AS {name}" for name, value in checks.items()),
     )
+    return fail_on_problem(checked) if strict else checked
 
 
 def _first_fault(faults: Sequence[tuple[str, str, str]]) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quoted
 from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 
@@ -16,22 +17,26 @@ def _ranked_columns(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     return [*order, *(name for name in rows.columns if name not in (*key, *order))]
 
 
+def _best_per_key(rows: DataFrame, key: Sequence[str], best: Column) -> DataFrame:
+    columns = [quoted(name) if name in key else f"_best.{quoted(name)}" for name in rows.columns]
+    return rows.groupBy(*map(quoted, key)).agg(best.alias("_best")).selectExpr(*columns)
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the `order` columns; null is lowest."""
-    best = F.max(F.struct(*_ranked_columns(rows, key, order))).alias("_best")
-    return rows.groupBy(*key).agg(best).select(*key, "_best.*").select(*rows.columns)
+    members = ", ".join(map(quoted, _ranked_columns(rows, key, order)))
+    return _best_per_key(rows, key, F.expr(f"max(struct({members}))"))
 
 
 def least_of(order: Sequence[str]) -> Column:
     """An aggregate: the least combination of the `order` columns, nulls last, as a struct."""
-    members = [(F.isnull(name).alias(f"_no_{name}"), F.col(name)) for name in order]
-    return F.min(F.struct(*(member for pair in members for member in pair)))
+    members = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, order))
+    return F.expr(f"min(struct({members}))")
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is least in the `order` columns; nulls come last."""
-    best = least_of(_ranked_columns(rows, key, order)).alias("_best")
-    return rows.groupBy(*key).agg(best).select(*key, "_best.*").select(*rows.columns)
+    return _best_per_key(rows, key, least_of(_ranked_columns(rows, key, order)))
 
 
 def top_per_key(

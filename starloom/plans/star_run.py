@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import replace
 
@@ -19,6 +20,8 @@ from starloom.sources.files import FileSet
 from starloom.sources.json_records import read_path_file, read_records
 from starloom.warehouse import Mode, StoredTable, Warehouse
 
+log = logging.getLogger(__name__)
+
 # The tables of one phase do not depend on each other and are loaded side by side.
 PHASES = {
     "staging": ("staging_events", "staging_songs"),
@@ -53,6 +56,7 @@ def run_star(
     run_id: str | None = None,
     path_file: str | None = None,
     strict: bool = False,
+    rebuild_time: bool = True,
     stop_after: str | None = None,
 ) -> None:
     """Stage both feeds, append to the fact, replace the dimensions, and check for empty tables.
@@ -62,6 +66,9 @@ def run_star(
     `path_file` replaces the built-in JSON paths of the logs. With `strict`, a bad record fails
     the run instead of going to the quarantine. `stop_after` ends it after one of PHASES.
 
+    `time` is the one table whose cost grows with the whole history. If nothing but these runs
+    writes the fact, `rebuild_time=False` gives the same rows by appending only the run's own.
+
     Raises EmptyTableError if a star table ends up without rows.
     """
     if stop_after is not None and stop_after not in PHASES:
@@ -75,10 +82,12 @@ def run_star(
         log_feed = replace(EVENT_FEED, paths=read_path_file(spark, path_file))
     feeds = {"staging_events": (logs, log_feed), "staging_songs": (songs, SONG_FEED)}
     tables = create_tables(warehouse)
+    appended = {"songplays"} if rebuild_time else {"songplays", "time"}
 
     def stored(name: str) -> DataFrame:
-        # A later run may have replaced the staging tables since this one stopped.
-        return tables[name].read_load(run_id) if name in feeds else tables[name].read()
+        # A run reads its own loads: a later run may have replaced them since this one stopped.
+        whole_table = name == "songplays" and rebuild_time
+        return tables[name].read() if whole_table else tables[name].read_load(run_id)
 
     def load(name: str) -> None:
         if name in feeds:
@@ -86,11 +95,14 @@ def run_star(
         else:
             derive, inputs = _DERIVATIONS[name]
             checked = conform(derive(*map(stored, inputs)), tables[name].spec)
-        mode = Mode.APPEND if name in PHASES["fact"] else Mode.REPLACE
+        mode = Mode.APPEND if name in appended else Mode.REPLACE
         tables[name].store(checked, mode, load_id=run_id, strict=strict)
 
+    finished = {name for name, table in tables.items() if table.has_load(run_id)}
+    if finished:
+        log.info("run %s has already loaded %s", run_id, ", ".join(sorted(finished)))
     for phase, names in PHASES.items():
-        side_by_side(spark, load, [n for n in names if not tables[n].has_load(run_id)])
+        side_by_side(spark, load, [name for name in names if name not in finished])
         if phase == stop_after:
             return
     require_rows({spec.name: tables[spec.name].read() for spec in STAR_TABLES})

@@ -31,6 +31,7 @@ from starloom.sources.task_files import open_location
 log = logging.getLogger(__name__)
 
 _CHUNK_ROWS = 50_000
+_LOGGED_FAILURES = 20
 
 # What pandas raises for damaged content. I/O errors are not among them: they fail the task, and
 # Spark tries again.
@@ -91,9 +92,12 @@ def read_sas(
     )
     rows = decoded.where("_rows_open IS NULL").select("file_key", *map(column, columns))
     unreadable = materialize(unreadable)
-    failures, example = unreadable.agg(F.count("*"), F.min(F.struct("file_key", "error"))).first()
-    if failures:
-        log.warning("skipped %d unreadable sas7bdat file(s), such as %s: %s", failures, *example)
+    examples = unreadable.orderBy("file_key").take(_LOGGED_FAILURES)
+    for example in examples:
+        log.warning("skipped the unreadable file %s: %s", *example)
+    if len(examples) == _LOGGED_FAILURES:
+        log.warning("skipped %d unreadable files in all", unreadable.count())
+    if examples:
         rows = salted_join(rows, unreadable, ["file_key"], "left_anti")
     return SasScan(rows, unreadable)
 

@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,14 @@ def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_rows.write(tmp_path_factory.mktemp("odd"), like=data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(odd_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house [1]"))

@@ -40,3 +40,10 @@ def test_no_query_lacks_its_statement_by_accident():
 def test_query_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL | {"csv_scan_header", "monthly_revenue"}))
+def test_data_dependent_queries_keep_their_columns_without_data(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    per_column = name in ("distinct_count_approx", "quantile_profile_approx")
+    assert len(result.columns) > 1 and bool(result.collect()) == per_column

@@ -10,9 +10,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import Warehouse
 from starloom.operators.quality import EmptyTableError, require_rows
 from starloom.plans import fact_upkeep, star, star_run
 from starloom.plans.star_tables import EVENT_FEED, SONGPLAYS
+from starloom.session import settings
+from starloom.sources.files import FileSet
 from starloom.sources.json_records import write_path_file
 from tests.odd_rows import ECHO, EVENTS, SONGS, event, frame, song
 from tests.support import bag, write_files
@@ -62,10 +65,12 @@ def test_a_stopped_run_is_finished_without_repeating_a_load(warehouse, sources):
     assert [len(warehouse.table(name).loads()) for name in warehouse.table_names()] == [1] * 7
 
 
-def test_scheduled_runs_accumulate_the_fact_once_each(warehouse, sources):
+@pytest.mark.parametrize("rebuild_time", [True, False])
+def test_scheduled_runs_accumulate_the_fact_once_each(warehouse, sources, rebuild_time):
     logs, songs = replace(sources[0], prefix="{year}/{month}/"), sources[1]
     for month in (1, 2, 2):
-        star_run.run_star(warehouse, logs, songs, run_time=dt.date(2025, month, 1))
+        run_time = dt.date(2025, month, 1)
+        star_run.run_star(warehouse, logs, songs, run_time=run_time, rebuild_time=rebuild_time)
     assert _sizes(warehouse).items() >= {"songplays": 3, "users": 1, "time": 3}.items()
     with pytest.raises(EmptyTableError, match="users"):
         star_run.run_star(warehouse, logs, songs, run_time=dt.date(2025, 3, 1))
@@ -80,6 +85,15 @@ def test_a_run_that_resumes_after_a_later_one_uses_its_own_staged_rows(warehouse
     assert bag(warehouse.sql("SELECT userid FROM songplays")) == bag([(1,), (2,), (3,)])
 
 
+def test_a_run_works_on_a_file_system_with_another_scheme_and_a_host(spark, sources, tmp_path):
+    with settings(spark, {"fs.viewfs.mounttable.lake.link./data": tmp_path.as_uri()}):
+        warehouse = Warehouse(spark, "viewfs://lake/data/warehouse")
+        logs, songs = (FileSet(f"viewfs://lake/data/{name}") for name in ("logs", "songs"))
+        star_run.run_star(warehouse, replace(logs, prefix="2025/0"), songs)
+        assert _sizes(warehouse)["songplays"] == 3
+        assert warehouse.table("staging_events").quarantine().first().file_key == "2025/02/a.json"
+
+
 def test_a_strict_run_stops_at_a_bad_record(warehouse, sources):
     with pytest.raises(Exception, match="malformed"):
         star_run.run_star(warehouse, *sources, strict=True)

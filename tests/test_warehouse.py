@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom import Field, Mode, TableSpec, Warehouse
 from starloom.operators import merge
-from starloom.operators.conform import conform, fail_on_problem
+from starloom.operators.conform import conform
 from starloom.schema import text
 from starloom.scratch import materialize, shared_root
 from starloom.session import settings
@@ -55,7 +55,7 @@ def test_conform_refuses_another_column_count(pets):
 
 def test_strict_mode_fails_whichever_columns_are_used(pets):
     with pytest.raises(Exception, match="too_long"):
-        fail_on_problem(conform(pets((1, "Fluffy")), PETS)).count()
+        conform(pets((1, "Fluffy")), PETS, strict=True).count()
 
 
 @pytest.mark.parametrize("changes", [{"key": ("age",)}, {"fields": (text("id"), text("ID"))}])
