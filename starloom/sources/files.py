@@ -18,6 +18,13 @@ PIECE_SUFFIX = ".piece-"
 TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 64 << 10
 
+_STREAM_OPTIONS = {
+    # By default a stream skips, without a word, files dated a week before the newest it has seen.
+    "maxFileAge": "36500d",
+    # A long backlog is taken in several batches, so that a failure loses the work of only one.
+    "maxBytesPerTrigger": 512 << 30,
+}
+
 
 def tasks_for(spark: SparkSession, files: int, total_bytes: int) -> int:
     """How many tasks should share the work on a number of files that cannot be split."""
@@ -91,7 +98,8 @@ class FileSet:
         if not streaming:
             return spark.read.load(self.paths(spark), **options)
         watched = escape_glob(Folder(spark, self.root).child(self.prefix))
-        return spark.readStream.load(watched + "*" if self.prefix else watched, **options)
+        reader = spark.readStream.options(**_STREAM_OPTIONS)
+        return reader.load(watched + "*" if self.prefix else watched, **options)
 
 
 def read_lines(spark: SparkSession, files: FileSet, *, streaming: bool = False) -> DataFrame:

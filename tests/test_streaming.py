@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import os
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -108,6 +110,19 @@ def test_log_files_are_loaded_exactly_once(spark, warehouse, tmp_path, monkeypat
     assert bag(rejects) == bag([("01/a.json", "{"), ("00/late.json", "{")])
 
 
+def test_a_late_file_counts_however_old_it_is_and_only_within_the_prefix(warehouse, tmp_path):
+    def paid(amount):
+        return f"header\n1;1;1;1;{amount};2024-01-01 00:00:00\n"
+
+    totals = warehouse.create(payments.MONTHLY_REVENUE)
+    files = replace(write_files(tmp_path / "in", {"pay/new.csv": paid(1)}), prefix="pa")
+    payments.update_monthly_revenue(totals, files)
+    write_files(tmp_path / "in", {"pay/old.csv": paid(2), "other/new.csv": paid(4)})
+    os.utime(tmp_path / "in/pay/old.csv", (10**9, 10**9))
+    payments.update_monthly_revenue(totals, files)
+    assert bag(totals.read()) == {(2024, 1, 2, 3): 1}
+
+
 def test_revenue_survives_a_crash_between_ledger_and_totals(warehouse, tmp_path, monkeypatch):
     paid = "header\n1;1;1;1;2.50;2024-01-31 23:00:00-05\n"
     totals = warehouse.create(payments.MONTHLY_REVENUE)
