@@ -43,7 +43,7 @@ def upsert(
 
 
 def add_totals(table: StoredTable, rows: DataFrame, *, load_id: str | None = None) -> None:
-    """Add the figures of `rows` to those stored under the same key; null keys are equal."""
+    """Add the figures of unchecked `rows` to those stored under their key; null keys are equal."""
     key = _key_of(table)
     figures = {name: kind for name, kind in table.spec.types.items() if name not in key}
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in figures.items()]

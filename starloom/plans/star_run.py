@@ -16,6 +16,7 @@ from starloom.operators.frames import union_all
 from starloom.operators.quality import audit_links, require_rows, row_counts
 from starloom.plans import star
 from starloom.plans.star_tables import ALL_TABLES, EVENT_FEED, SONG_FEED, STAR_TABLES
+from starloom.session import LOAD_SETTINGS, defaults
 from starloom.sources.files import FileSet
 from starloom.sources.json_records import read_path_file, read_records
 from starloom.warehouse import Mode, StoredTable, Warehouse
@@ -102,7 +103,9 @@ def run_star(
     if finished:
         log.info("run %s has already loaded %s", run_id, ", ".join(sorted(finished)))
     for phase, names in PHASES.items():
-        side_by_side(spark, load, [name for name in names if name not in finished])
+        # Set once around the threads, so that the first to finish does not unset them for the rest.
+        with defaults(spark, LOAD_SETTINGS):
+            side_by_side(spark, load, [name for name in names if name not in finished])
         if phase == stop_after:
             return
     require_rows({spec.name: tables[spec.name].read() for spec in STAR_TABLES})

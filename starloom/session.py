@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Loads use these on any session that has no values of its own for them.
+LOAD_SETTINGS = {
+    # A load writes accepted and rejected rows side by side; open writers spare it a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Join by hashing instead of sorting where every partition is measured to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 SETTINGS = {
+    **LOAD_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys are split at run time, also where that costs another shuffle.
@@ -15,15 +24,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Join by hashing instead of sorting where every partition is measured to be small enough.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state with a row per user belongs on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A load writes accepted and rejected rows side by side; open writers spare it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression dominates planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -55,6 +60,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `settings`, but what the session's owner has set stays as it is."""
+    return settings(spark, {k: v for k, v in values.items() if spark.conf.get(k, None) is None})
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List many paths with about one task per core. Spark's default is one task per path."""
     tasks = max(spark.sparkContext.defaultParallelism, 8)

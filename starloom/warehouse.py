@@ -27,7 +27,7 @@ from starloom.functions.columns import column, ddl, quoted
 from starloom.operators.conform import CHECK_COLUMNS, REJECT_DETAILS, conform, fail_on_problem
 from starloom.operators.frames import empty_frame
 from starloom.schema import TableSpec
-from starloom.session import listing_settings, settings
+from starloom.session import LOAD_SETTINGS, defaults, listing_settings
 
 log = logging.getLogger(__name__)
 
@@ -210,7 +210,8 @@ class StoredTable:
             # Gathers each partition into few files, and spreads a hot one over many tasks.
             rows = rows.hint("rebalance", column(partition))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").partitionBy(*layout).parquet(self.folder.child(load.folder))
+        with defaults(rows.sparkSession, LOAD_SETTINGS):
+            writer.mode("append").partitionBy(*layout).parquet(self.folder.child(load.folder))
 
     def _begun_loads(self) -> list[Load]:
         return sorted(map(Load.of_folder, self.folder.glob("load=*")))
@@ -243,5 +244,5 @@ class StoredTable:
             return empty_frame(spark, types)
         reader = spark.read.schema(ddl(types)).option("basePath", self.folder.uri)
         paths = [escape_glob(self.folder.child(folder)) for folder in folders]
-        with settings(spark, listing_settings(spark) if len(paths) > _FEW_PATHS else {}):
+        with defaults(spark, listing_settings(spark) if len(paths) > _FEW_PATHS else {}):
             return reader.parquet(*paths).selectExpr(*map(quoted, types))

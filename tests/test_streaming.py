@@ -83,6 +83,15 @@ def test_a_late_play_joins_spells_across_midnight(warehouse, deliver):
     )
 
 
+def test_a_backlog_taken_in_several_batches_gives_the_same_state(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr("starloom.sources.files._STREAM_OPTIONS", {"maxFilesPerTrigger": 1})
+    checks = warehouse.create(listening.DELIVERY_CHECKS)
+    deliver(event(), event(page="Home"))
+    listening.update_delivery_checks(checks, deliver(event(None, userid=None)))
+    assert len(checks.loads()) == 2
+    assert bag(checks.read()) == {(dt.datetime(2024, 12, 30, 11), 3, 2, 1, 0, 1, False): 1}
+
+
 def test_copies_never_get_through_however_late(warehouse, deliver):
     first = deliver(event(), event(), event(None))
     table = warehouse.create(listening.unique_events_spec(first))

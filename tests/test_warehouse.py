@@ -12,7 +12,7 @@ from starloom.operators import merge
 from starloom.operators.conform import conform
 from starloom.schema import text
 from starloom.scratch import materialize, shared_root
-from starloom.session import settings
+from starloom.session import defaults, settings
 from tests.support import bag, final_plan
 
 PETS = TableSpec(
@@ -159,6 +159,13 @@ def test_new_rows_are_found_in_thinly_and_densely_touched_partitions(warehouse,
     assert bag(table.quarantine().select("problem")) == {("required",): 1}
 
 
+def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    with defaults(spark, {"spark.sql.shuffle.partitions": "3", "some.key": "on"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("some.key") == "on"
+    assert spark.conf.get("some.key", None) is None
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3).withColumn("odd name.", F.lit(1)))
     root = Path(shared_root(spark)).as_uri()
