@@ -33,9 +33,9 @@ log = logging.getLogger(__name__)
 _CHUNK_ROWS = 50_000
 _LOGGED_FAILURES = 20
 
-# What pandas raises for damaged content. I/O errors are not among them: they fail the task, and
-# Spark tries again.
-_DAMAGE = (ValueError, LookupError, ArithmeticError, AttributeError, AssertionError, TypeError)
+# Damaged content makes pandas raise nearly anything. These two say nothing about the content, so
+# they fail the task and Spark tries again.
+_TRANSIENT = (OSError, MemoryError)
 
 _HEAD = pa.schema(
     {
@@ -78,7 +78,8 @@ def read_sas(
     heads = materialize(heads)
     columns = _declared_columns(heads)
     for field in expected:
-        columns.setdefault(field.name, _sas_type(isinstance(field.dataType, StringType)))
+        if field.name.lower() not in map(str.lower, columns):
+            columns[field.name] = _sas_type(isinstance(field.dataType, StringType))
     schema = pa.schema({"file_key": pa.string(), **columns, **_STATUS})
     splits = _splits(heads)
     decoded = materialize(splits.mapInArrow(partial(_decode, schema), from_arrow_schema(schema)))
@@ -107,11 +108,12 @@ def _sas_type(is_text: bool) -> pa.DataType:
 
 
 def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
-    """The union of the files' columns. One that is text in any file is text."""
+    """The union of the files' columns, whatever their case. One that is text in any file is text."""
     declared = (
         heads.select(F.posexplode("columns"))
-        .groupBy("col.name")
-        .agg(F.min("pos").alias("pos"), F.max("col.is_text").alias("is_text"))
+        .groupBy(F.lower("col.name"))
+        .agg(F.max("col.name"), F.min("pos"), F.max("col.is_text"))
+        .toDF("folded", "name", "pos", "is_text")
     )
     ordered = sorted(declared.collect(), key=lambda found: (found.pos, found.name))
     return {found.name: _sas_type(found.is_text) for found in ordered}
@@ -122,7 +124,7 @@ def _splits(heads: DataFrame) -> DataFrame:
     count = F.expr("coalesce(ceil((length - lead_bytes) / split_bytes), 1)")
     tasks = tasks_for(heads.sparkSession, *heads.agg(total(count), total("length")).first())
     ranges = heads.drop("columns").withColumn("split", F.explode(F.sequence(F.lit(0), count - 1)))
-    return ranges.repartition(tasks, "uri", "split")
+    return ranges.repartition(tasks)
 
 
 def _open(file: dict) -> pa.NativeFile:
@@ -134,6 +136,8 @@ def _reader(stream: BinaryIO) -> SAS7BDATReader:
     reader = SAS7BDATReader(stream, convert_dates=False, chunksize=_CHUNK_ROWS)
     declares_none = reader.inferred_encoding.startswith("unknown")
     reader.encoding = reader.default_encoding if declares_none else reader.inferred_encoding
+    # Arrow validates UTF-8 much faster than pandas decodes it.
+    reader.convert_text = reader.encoding != "utf-8"
     reader.column_names = [
         name.encode(reader.default_encoding).decode(reader.encoding) for name in reader.column_names
     ]
@@ -151,7 +155,10 @@ def _head(file: dict, split_bytes: int) -> dict:
     with _open(file) as stream:
         try:
             reader = _reader(stream)
-        except _DAMAGE:
+        except _TRANSIENT:
+            raise
+        except Exception:
+            # Decoding the file meets the same error and reports it.
             return {}
         page_bytes = max(reader._page_length, 1)
         whole_pages = max(split_bytes // page_bytes, 1) * page_bytes
@@ -196,9 +203,10 @@ def _split_reader(stream: pa.NativeFile, split: dict) -> tuple[SAS7BDATReader, i
 
 
 def _batch(schema: pa.Schema, size: int, values: dict) -> pa.RecordBatch:
+    values = {name.lower(): cells for name, cells in values.items()}
     arrays = [
-        pa.array(values[field.name], from_pandas=True).cast(field.type)
-        if field.name in values
+        pa.array(values[field.name.lower()], from_pandas=True).cast(field.type)
+        if field.name.lower() in values
         else pa.nulls(size, field.type)
         for field in schema
     ]
@@ -211,10 +219,15 @@ def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         with _open(split) as stream:
             try:
                 reader, declared = _split_reader(stream, split)
+                if declared > split["length"]:
+                    raise ValueError("the file declares more rows than it has bytes")
                 rows_open = declared if split["split"] == 0 else 0
                 for chunk in reader:
                     rows_open -= len(chunk)
-                    yield _batch(schema, len(chunk), {**chunk, "file_key": [key] * len(chunk)})
-            except _DAMAGE as damage:
+                    values = {**chunk, "file_key": pa.repeat(key, len(chunk))}
+                    yield _batch(schema, len(chunk), values)
+            except _TRANSIENT:
+                raise
+            except Exception as damage:
                 error = str(damage) or type(damage).__name__
         yield _batch(schema, 1, {"file_key": [key], "_rows_open": [rows_open], "_error": [error]})

@@ -225,6 +225,16 @@ def test_sas_files_are_split_and_damaged_ones_give_no_rows(spark, data_dir, tmp_
     assert {row.file_key for row in scan.unreadable.collect()} == set(list(contents)[1:])
 
 
+def test_sas_files_with_other_columns_are_united(spark, data_dir, tmp_path):
+    usual = max(_sas_files(data_dir).values(), key=len)
+    renamed = usual.replace(b"cicid", b"CICID").replace(b"fltno", b"route")
+    rows = read_sas(spark, write_files(tmp_path, {"usual": usual, "renamed": renamed})).rows
+    assert len(rows.columns) == 19
+    assert bag(rows.where("file_key = 'usual'").select("cicid", "fltno", "route")) == bag(
+        rows.where("file_key = 'renamed'").select("cicid", "route", "fltno")
+    )
+
+
 def test_sas_records_join_the_stored_arrivals(spark, data_dir, tmp_path):
     newer = tmp_path / "newer.parquet"
     _read_one_by_one(_sas_files(data_dir)).drop(columns="file_key").to_parquet(newer, index=False)
