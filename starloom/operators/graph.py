@@ -105,4 +105,6 @@ def _flows(nodes: DataFrame, edges: DataFrame, even_share: float, damping: float
         {"target": _HUB, "share": share * F.col("spread")},
     ]
     flows = inflows.select(F.col("source_id").alias("source"), as_rows(arrivals))
-    return flows.groupBy("source", "target").agg(F.sum("share").alias("share"))
+    summed = flows.groupBy("source", "target").agg(F.sum("share").alias("share"))
+    # With a target's inflows stored together, each step adds them up before it shuffles.
+    return summed.hint("rebalance", "target")

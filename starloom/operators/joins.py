@@ -120,11 +120,11 @@ def nearest_join(
         ]
     )
 
-    def neighbour(order):
+    def neighbour(order: Column) -> Column:
         window = Window.partitionBy(*on, "_band").orderBy(order, F.isnull("_point"))
         return F.last("_point", True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    def offer(side):
+    def offer(side: str) -> Column:
         distance = F.abs(F.col(side)[position] - place).alias("distance")
         return F.when(F.col(side).isNotNull(), F.struct(distance, F.col(side).value.alias(value)))
 

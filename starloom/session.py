@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 LOAD_SETTINGS = {
     # A load writes accepted and rejected rows side by side; open writers spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Pack small input files more tightly than by default: each task writes files of its own.
+    "spark.sql.files.openCostInBytes": "128k",
     # Join by hashing instead of sorting where every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -108,7 +108,7 @@ def _sas_type(is_text: bool) -> pa.DataType:
 
 
 def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
-    """The union of the files' columns, whatever their case. One that is text in any file is text."""
+    """All the files' columns, whatever their case. One that is text in any file is text."""
     declared = (
         heads.select(F.posexplode("columns"))
         .groupBy(F.lower("col.name"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starloom.session import defaults, listing_settings, settings
+from starloom.session import LOAD_SETTINGS, defaults, listing_settings, settings
 from starloom.warehouse import StoredTable
 
 BatchLoader = Callable[[DataFrame, str], None]
@@ -47,7 +47,7 @@ def drain(
     spark = stream.sparkSession
     width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
     # A stream copies the session's settings when it starts, but lists files with the originals.
-    with defaults(spark, listing_settings(spark)):
+    with defaults(spark, LOAD_SETTINGS | listing_settings(spark)):
         with settings(spark, width):
             query = writer.start()
         try:
