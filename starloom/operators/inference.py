@@ -25,8 +25,8 @@ def _common_type(seen: set[str]) -> str:
 def infer_types(texts: DataFrame) -> dict[str, str]:
     """For each column the first of int, bigint, double and timestamp_ntz that holds all values.
 
-    Other columns, and those without values, stay string. Unlike Spark's CSV inference, the answer
-    does not depend on the order of rows. At most five rows per column leave the cluster.
+    Other columns, and those without values, stay string. The accepted forms are
+    stricter than in Spark's own inference. At most five rows per column leave the cluster.
     """
     positions = [str(i) for i in range(len(texts.columns))]
     cells = texts.toDF(*positions).unpivot([], positions, "position", "text").dropna()

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from enum import StrEnum
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -127,8 +127,7 @@ class StoredTable:
 
     def loads(self, load_id: str | None = None) -> list[Load]:
         """The finished loads, oldest first, or the one with `load_id`."""
-        named = (load for load in self._begun_loads() if load_id in (None, load.load_id))
-        return list(filter(self._has_finished, named))
+        return sorted(self._finished_loads(load_id))
 
     def has_load(self, load_id: str | None) -> bool:
         return load_id is not None and bool(self.loads(load_id))
@@ -216,8 +215,14 @@ class StoredTable:
     def _begun_loads(self) -> list[Load]:
         return sorted(map(Load.of_folder, self.folder.glob("load=*")))
 
-    def _has_finished(self, load: Load) -> bool:
-        return self.folder.exists(f"{load.folder}/_SUCCESS")
+    def _finished_loads(self, load_id: str | None = None) -> Iterator[Load]:
+        """Newest first. If an abandoned attempt finished after all, only its retry counts."""
+        seen = set()
+        for load in reversed(self._begun_loads()):
+            wanted = load_id in (None, load.load_id) and load.load_id not in seen
+            if wanted and self.folder.exists(f"{load.folder}/_SUCCESS"):
+                seen.add(load.load_id)
+                yield load
 
     def _folders(self, loads: list[Load], verdict: str) -> list[str]:
         leaves = f"verdict={verdict}/*=*" if self.spec.partition_by else f"verdict={verdict}"
@@ -226,7 +231,7 @@ class StoredTable:
     def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
         """Walk back to the last replacement, leaving out partitions that were replaced since."""
         current, replaced = {}, set()
-        for load in filter(self._has_finished, reversed(self._begun_loads())):
+        for load in self._finished_loads():
             own = {f: unquote(f.rpartition("=")[2]) for f in self._folders([load], "accepted")}
             current |= {folder: value for folder, value in own.items() if value not in replaced}
             if load.mode == Mode.REPLACE:

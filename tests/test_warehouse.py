@@ -117,6 +117,15 @@ def test_files_of_a_load_that_died_while_committing_are_ignored(warehouse, pets)
     assert bag(table.read()) == bag([(1, "Rex"), (2, "Bo")])
 
 
+def test_an_abandoned_attempt_that_finishes_after_its_retry_adds_nothing(warehouse, pets):
+    table = warehouse.create(PETS)
+    slow_attempt = "load=000001-append-x"
+    pets((1, "Rex")).write.parquet(table.folder.child(f"{slow_attempt}/verdict=accepted"))
+    table.load(pets((1, "Rex")), load_id="x")
+    table.folder.write_text(f"{slow_attempt}/_SUCCESS", "")
+    assert bag(table.read()) == bag(table.read_load("x")) == {(1, "Rex"): 1}
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(warehouse, pets):
     table = warehouse.create(PETS_BY_NAME)
     table.load(pets((1, "a=/b"), (2, "Bo"), (3, None), (4, "Gone")))
