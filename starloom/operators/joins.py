@@ -56,7 +56,7 @@ class HotKeys:
         rows = self._rows
         if rows.isStreaming or is_small(rows):
             return None
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
         key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self._on))
         sample = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
         by_pieces = defaultdict(list)
