@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of
+
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -33,6 +38,14 @@ def date_of(millis: Column) -> Column:
     return F.when(millis.between(*_CALENDAR_MS), F.date_from_unix_date(days))
 
 
+def within_days(millis: Column, days: Iterable[dt.date]) -> Column:
+    """Whether epoch milliseconds fall on one of the days, as ranges that a scan can skip by."""
+    numbers = {(day - dt.date(1970, 1, 1)).days for day in days}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    return any_of(millis.between(a * DAY_MS, (b + 1) * DAY_MS - 1) for a, b in zip(firsts, lasts))
+
+
 def hour_of(millis: Column) -> Column:
     """The hour of the day, 0 to 23, of epoch milliseconds."""
     return F.floor(F.pmod(millis, F.lit(DAY_MS)) / HOUR_MS).cast("int")

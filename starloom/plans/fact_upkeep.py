@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.clock import date_of
+from starloom.functions.clock import date_of, within_days
 from starloom.operators.conform import conform
+from starloom.operators.frames import union_all
 from starloom.operators.joins import salted_join
 from starloom.operators.merge import append_new_keys, partition_sizes
 from starloom.operators.ranking import least_per_key
@@ -65,7 +66,7 @@ def backfill_days(
     gained = star.accepted_without_ids(daily_songplay_rows(events.where(is_new), catalog))
     days = sorted(partition_sizes(gained, "play_date"))
     # New events of other days give only rejected rows, which the quarantine should get too.
-    affected = events.where(is_new | date_of(F.col("ts")).isin(days))
+    affected = events.where(is_new | within_days(F.col("ts"), days))
     fact.load(daily_songplay_rows(affected, catalog), Mode.REPLACE_PARTITIONS)
     return days
 
@@ -100,15 +101,16 @@ def rematch_plays(fact: StoredTable, new_songs: DataFrame) -> None:
     """Give the stored plays that matched nothing the ids of newly delivered songs.
 
     A play takes only its least match, so the fact keeps its row count. Only days with such a
-    play are rewritten.
+    play are rewritten, and only their unmatched plays are joined.
     """
     tracks = star.listed_tracks(new_songs).where("songid IS NOT NULL")
     best = least_per_key(tracks, star.TRACK, ["songid", "artistid"])
     offers = materialize(best.toDF(*_OPEN_TRACK, "new_songid", "new_artistid"))
-    waiting = fact.read().select(*_OPEN_TRACK, "play_date").distinct()
-    days = partition_sizes(waiting.join(offers, _OPEN_TRACK), "play_date")
+    is_open = F.col("open_song").isNotNull()
+    waiting = fact.read().where(is_open).select(*_OPEN_TRACK, "play_date").distinct()
+    touched = fact.read(partition_sizes(waiting.join(offers, _OPEN_TRACK), "play_date"))
     found = F.col("new_songid").isNotNull()
-    offered = salted_join(fact.read(days), offers, _OPEN_TRACK, spread_by=["playid"])
+    offered = salted_join(touched.where(is_open), offers, _OPEN_TRACK, spread_by=["playid"])
     updated = offered.withColumns(
         {
             "songid": F.coalesce("new_songid", "songid"),
@@ -117,4 +119,4 @@ def rematch_plays(fact: StoredTable, new_songs: DataFrame) -> None:
             **{name: F.when(~found, F.col(name)) for name in _OPEN_TRACK},
         }
     )
-    fact.store(updated, Mode.REPLACE_PARTITIONS)
+    fact.store(union_all([touched.where(~is_open), updated]), Mode.REPLACE_PARTITIONS)

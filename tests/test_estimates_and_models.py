@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import sketches
 from starloom.plans.listener_models import DAY_PARTS, score_lapse_risk
-from starloom.plans.recommend import backtest_recommendations
+from starloom.plans.recommend import backtest_recommendations, recommend_artists
 from starloom.queries import listening, profiling
 from starloom.queries.datasets import dataset
 from starloom.queries.listening import CUTOFF_MS
@@ -163,3 +163,11 @@ def test_recommendations_ignore_later_plays(spark, data_dir):
         for rows in (events, events.where(F.col("ts") < CUTOFF_MS))
     )
     assert with_future == without
+
+
+def test_a_user_who_knows_nearly_every_artist_gets_the_rest(spark):
+    everything = [(1, f"known {number}") for number in range(2500) for _ in range(2)]
+    played = spark.createDataFrame([*everything, (2, "new a"), (2, "new b")], ["userid", "artist"])
+    offers = recommend_artists(played).toPandas()
+    assert sorted(offers.artist[offers.userid == 1]) == ["new a", "new b"]
+    assert (offers.userid == 2).sum() == 10

@@ -70,6 +70,13 @@ def test_clock_readings_are_cut_and_never_overflow(evaluate):
     assert evaluate(clock.date_of, days, "bigint") == days
 
 
+def test_days_become_ranges_with_exact_ends(evaluate):
+    days = [dt.date(2024, 1, day) for day in (4, 1, 2)]
+    cases = dict.fromkeys(map(ms, ["2024-01-01", "2024-01-02 23:59:59.999", "2024-01-04"]), True)
+    cases |= dict.fromkeys(map(ms, ["2023-12-31 23:59:59.999", "2024-01-03", "2024-01-05"]), False)
+    assert evaluate(lambda v: clock.within_days(v, days), cases, "bigint") == cases
+
+
 def test_millis_survive_the_trip_through_a_timestamp(evaluate):
     cases = {value: value for value in (-1, 0, ms("2024-03-10 02:30:00.001"), ms("9999-12-31"))}
     assert evaluate(lambda v: clock.millis_of(clock.timestamp_of(v)), cases, "bigint") == cases
