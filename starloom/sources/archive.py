@@ -2,7 +2,8 @@
 
 An archive holds a file either as one row (`file_key` and a text or binary column) or as one row
 per line (`file_key`, `line_no`, `line`). Executors write the files. Each gets its name only when
-it is complete, so retried tasks are harmless and a stream never sees half a file.
+it is complete, so a stream never sees half a file. One that is already there is left as it is,
+so a retried task writes only the rest.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder
 from starloom.operators.frames import estimated_bytes
-from starloom.sources.files import PIECE_SUFFIX, FileSet, tasks_for
+from starloom.sources.files import PIECE_SUFFIX, FileSet, safe_name, tasks_for
 from starloom.sources.task_files import open_location
 
 LINES_PER_PIECE = 250_000
@@ -29,7 +30,7 @@ LINES_PER_PIECE = 250_000
 
 def restore_files(archive: DataFrame, content: str, folder: str) -> FileSet:
     """Write the `content` column of each row to the file that its `file_key` names."""
-    chunks = archive.select("file_key", F.col(content).cast("binary"))
+    chunks = archive.select("file_key", F.lit(0).alias("piece"), F.col(content).alias("chunk"))
     tasks = tasks_for(archive.sparkSession, archive.count(), estimated_bytes(archive))
     return _write(chunks.repartition(tasks, "file_key"), folder)
 
@@ -49,22 +50,22 @@ def restore_lines(
         headers = archive.where(F.col("line_no") <= header_lines)
         repeated = later_pieces.distinct().join(headers, "file_key")
         lines = lines.unionByName(repeated.select(*lines.columns))
-    suffix = F.when(F.col("piece") > 0, F.concat(F.lit(PIECE_SUFFIX), "piece")).otherwise("")
     chunks = (
         lines.repartition("file_key", "piece")
         .sortWithinPartitions("file_key", "piece", "line_no")
-        .select(F.concat("file_key", suffix), F.concat("line", F.lit("\n")).cast("binary"))
+        .select("file_key", "piece", F.concat("line", F.lit("\n")).alias("chunk"))
     )
     return _write(chunks, folder)
 
 
 def _write(chunks: DataFrame, folder: str) -> FileSet:
-    """Write (name, bytes) rows, in which the rows of a file follow one another."""
+    """Write (file_key, piece, chunk) rows, in which the rows of a piece follow one another."""
     root = Folder(chunks.sparkSession, folder)
     root.make()
-    written = chunks.toDF("name", "chunk").mapInArrow(partial(_write_files, root.uri), "done int")
+    named = chunks.selectExpr("concat(piece, ' ', file_key) AS name", "binary(chunk) AS chunk")
+    written = named.mapInArrow(partial(_write_files, root.uri), "done int")
     written.write.format("noop").mode("append").save()
-    return FileSet(root.uri)
+    return FileSet(root.uri, safe_names=True)
 
 
 def _chunks_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
@@ -78,10 +79,13 @@ def _chunks_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = open_location(root_uri)
     for name, chunks in groupby(_chunks_by_name(batches), key=itemgetter(0)):
-        # Such a key would leave the folder, or be skipped by Spark's readers without a word.
-        if any(segment[:1] in ("", ".", "_") for segment in name.split("/")):
-            raise ValueError(f"cannot restore the hidden or absolute file key {name!r}")
-        target = posixpath.join(root, name)
+        piece, key = name.split(" ", 1)
+        if not all(key.split("/")):
+            raise ValueError(f"cannot restore {key!r}, which is not the relative path of a file")
+        suffix = "" if piece == "0" else PIECE_SUFFIX + piece
+        target = posixpath.join(root, safe_name(key) + suffix)
+        if store.get_file_info(target).is_file:
+            continue
         draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
         store.create_dir(posixpath.dirname(target))
         with store.open_output_stream(draft, compression=None) as stream:

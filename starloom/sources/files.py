@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,10 @@ from starloom.operators.frames import estimated_bytes
 
 # A very long file may lie in pieces: `name`, `name.piece-1`, ... They share the key `name`.
 PIECE_SUFFIX = ".piece-"
+# The first character of a hidden name, the dot of a compression or piece suffix, '%' and ':'.
+_MEANINGFUL = re.compile(
+    r"(?<![^/])[._]|\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|piece-\d+)$)|[%:]", re.IGNORECASE
+)
 
 # How much input a task gets, and what opening a file costs in the same measure.
 TASK_BYTES = 64 << 20
@@ -32,6 +37,15 @@ def tasks_for(spark: SparkSession, files: int, total_bytes: int) -> int:
     return max(1, min(files, max(spark.sparkContext.defaultParallelism, needed)))
 
 
+def safe_name(key: str) -> str:
+    """A key with whatever Spark or Hadoop would read a meaning into percent-encoded."""
+    return _MEANINGFUL.sub(lambda match: f"%{ord(match[0]):02X}", key)
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def run_parameters(run_time: dt.date) -> dict[str, object]:
     """The values that a key template may use, for a run at a date or datetime."""
     return {
@@ -48,11 +62,17 @@ def run_parameters(run_time: dt.date) -> dict[str, object]:
 class FileSet:
     """The files at any depth below `root` whose key, their relative path, starts with `prefix`.
 
-    `root` is a path or any Hadoop URI, and may also name a single file.
+    `root` is a path or any Hadoop URI, and may also name a single file. With `safe_names`, a file
+    lies under the `safe_name` of its key.
     """
 
     root: str
     prefix: str = ""
+    safe_names: bool = False
+
+    @property
+    def _stored_prefix(self) -> str:
+        return safe_name(self.prefix) if self.safe_names else self.prefix
 
     def for_run(self, run_time: dt.date, **parameters: object) -> FileSet:
         """Fill a prefix such as `log_data/{year}/{month}/` for one run."""
@@ -67,10 +87,11 @@ class FileSet:
         root = Folder(spark, self.root)
         if not root.exists():
             raise FileNotFoundError(f"{root.uri} does not exist")
-        if self.prefix.endswith("/") or not self.prefix:
-            names = [self.prefix] if root.exists(self.prefix) else []
+        prefix = self._stored_prefix
+        if prefix.endswith("/") or not prefix:
+            names = [prefix] if root.exists(prefix) else []
         else:
-            names = root.glob(escape_glob(self.prefix) + "*")
+            names = root.glob(escape_glob(prefix) + "*")
         return [escape_glob(root.child(name)) for name in names]
 
     def key(self, spark: SparkSession) -> Column:
@@ -80,7 +101,7 @@ class FileSet:
         path = F.col("_metadata.file_path")
         encoded = F.substr(path, F.length(F.substring_index(path, "/", slashes)) + 2)
         whole = F.regexp_replace(encoded, rf"\Q{PIECE_SUFFIX}\E[0-9]+$", "")
-        decoded = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
+        decoded = _percent_decoded(_percent_decoded(whole) if self.safe_names else whole)
         is_plain = ~(encoded.contains("%") | encoded.contains(PIECE_SUFFIX))
         return F.when(is_plain, encoded).otherwise(decoded).alias("file_key")
 
@@ -97,7 +118,7 @@ class FileSet:
         options = {"format": file_format, "schema": schema, "recursiveFileLookup": True, **options}
         if not streaming:
             return spark.read.load(self.paths(spark), **options)
-        watched = escape_glob(Folder(spark, self.root).child(self.prefix))
+        watched = escape_glob(Folder(spark, self.root).child(self._stored_prefix))
         reader = spark.readStream.options(**_STREAM_OPTIONS)
         return reader.load(watched + "*" if self.prefix else watched, **options)
 

@@ -77,14 +77,26 @@ def test_whole_files_survive_being_restored_and_read(spark, tmp_path):
     assert bag(read_whole_files(spark, files)) == bag(bodies)
 
 
-@pytest.mark.parametrize("key", ["../outside", "/absolute", "a/_hidden"])
-def test_keys_that_could_not_be_read_back_are_refused(spark, tmp_path, key):
-    bodies = spark.createDataFrame([(key, "x")], ["file_key", "body"])
-    with pytest.raises(Exception, match="cannot restore"):
-        archive.restore_files(bodies, "body", str(tmp_path / "in"))
+def test_keys_that_spark_would_skip_or_misread_come_back_and_stay_inside(spark, tmp_path):
+    keys = ["../outside", "a/_hidden", ".a/b", "10:00.json.gz", "a%5F", "b.piece-1"]
+    lines = spark.createDataFrame([(key, 1, "x") for key in keys], ["file_key", "line_no", "line"])
+    files = archive.restore_lines(lines, str(tmp_path / "in"))
+    assert bag(read_numbered_lines(spark, files)) == bag(lines)
+    assert bag(read_lines(spark, replace(files, prefix="a/_"))) == {("a/_hidden", "x"): 1}
     assert not (tmp_path / "outside").exists()
 
 
+def test_restoring_overwrites_nothing_and_refuses_absolute_keys(spark, tmp_path):
+    def restore(key):
+        bodies = spark.createDataFrame([(key, "new")], ["file_key", "body"])
+        archive.restore_files(bodies, "body", write_files(tmp_path, {"mine": "old"}).root)
+
+    restore("mine")
+    assert (tmp_path / "mine").read_text() == "old"
+    with pytest.raises(Exception, match="cannot restore"):
+        restore(f"{tmp_path}/absolute")
+
+
 @pytest.mark.parametrize("header_lines", [0, 1, 3])
 def test_staging_takes_the_delimiter_and_the_number_of_header_lines(
     warehouse, tmp_path, header_lines
