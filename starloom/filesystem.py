@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +17,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array as a Scala sequence. Its elements stay in the JVM."""
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(array)
+
+
 class Folder:
     """A folder, given as a path or URI. Method arguments are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         path = self._path_class(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -42,7 +49,17 @@ class Folder:
         """The sorted relative paths that match a Hadoop glob pattern."""
         base = self.child("")
         statuses = self._fs.globStatus(self._path_class(escape_glob(base) + pattern))
-        return sorted(status.getPath().toString().removeprefix(base) for status in statuses or ())
+        if not statuses:
+            return []
+        # The names leave the JVM as one text; a call for each would cost more than the listing.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = as_sequence(self._spark, paths).mkString("\0")
+        return sorted(path.removeprefix(base) for path in joined.split("\0"))
+
+    def usage(self, name: str = "") -> tuple[int, int]:
+        """The number of files at any depth, hidden ones too, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(name))
+        return summary.getFileCount(), summary.getLength()
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
@@ -51,6 +68,11 @@ class Folder:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {self.child(source)} to {self.child(target)}")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        if not self._fs.delete(self._path(name), True):
+            raise OSError(f"cannot remove {self.child(name)}")
+
     def read_text(self, name: str = "") -> str:
         stream = self._fs.open(self._path(name))
         try:

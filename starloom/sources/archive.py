@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -55,7 +56,14 @@ def restore_lines(
         .sortWithinPartitions("file_key", "piece", "line_no")
         .select("file_key", "piece", F.concat("line", F.lit("\n")).alias("chunk"))
     )
-    return _write(chunks, folder)
+    return replace(_write(chunks, folder), repeated_lines=header_lines)
+
+
+def lines_as_read(archive: DataFrame) -> DataFrame:
+    """An archive's lines as a reader of the restored files sees them: without byte order marks."""
+    marked = (F.col("line_no") == 1) & F.col("line").startswith("\ufeff")
+    line = F.when(marked, F.substr("line", F.lit(2))).otherwise(F.col("line"))
+    return archive.withColumn("line", line)
 
 
 def _write(chunks: DataFrame, folder: str) -> FileSet:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.filesystem import Folder, escape_glob
-from starloom.operators.frames import estimated_bytes
+from starloom.filesystem import Folder, as_sequence, escape_glob
+from starloom.operators.frames import estimated_bytes, union_all
+
+log = logging.getLogger(__name__)
 
 # A very long file may lie in pieces: `name`, `name.piece-1`, ... They share the key `name`.
 PIECE_SUFFIX = ".piece-"
@@ -22,6 +25,8 @@ _MEANINGFUL = re.compile(
 # How much input a task gets, and what opening a file costs in the same measure.
 TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 64 << 10
+# Up to this many splits, the first line number of each is broadcast, at 24 bytes apiece.
+_BROADCAST_SPLITS = 2_000_000
 
 _STREAM_OPTIONS = {
     # By default a stream skips, without a word, files dated a week before the newest it has seen.
@@ -63,12 +68,14 @@ class FileSet:
     """The files at any depth below `root` whose key, their relative path, starts with `prefix`.
 
     `root` is a path or any Hadoop URI, and may also name a single file. With `safe_names`, a file
-    lies under the `safe_name` of its key.
+    lies under the `safe_name` of its key. Each later piece of a file starts with a copy of the
+    file's first `repeated_lines` lines.
     """
 
     root: str
     prefix: str = ""
     safe_names: bool = False
+    repeated_lines: int = 0
 
     @property
     def _stored_prefix(self) -> str:
@@ -82,23 +89,45 @@ class FileSet:
         except KeyError as unknown:
             raise ValueError(f"{self.prefix!r} uses the unknown parameter {unknown}") from None
 
-    def paths(self, spark: SparkSession) -> list[str]:
-        """What to hand to a reader. Nothing below a folder outside the prefix is even listed."""
-        root = Folder(spark, self.root)
+    def _entries(self, root: Folder) -> list[str]:
         if not root.exists():
             raise FileNotFoundError(f"{root.uri} does not exist")
         prefix = self._stored_prefix
         if prefix.endswith("/") or not prefix:
-            names = [prefix] if root.exists(prefix) else []
-        else:
-            names = root.glob(escape_glob(prefix) + "*")
-        return [escape_glob(root.child(name)) for name in names]
+            return [prefix] if root.exists(prefix) else []
+        return root.glob(escape_glob(prefix) + "*")
+
+    def paths(self, spark: SparkSession) -> list[str]:
+        """What to hand to a reader. Nothing below a folder outside the prefix is even listed."""
+        root = Folder(spark, self.root)
+        return [escape_glob(root.child(name)) for name in self._entries(root)]
 
-    def key(self, spark: SparkSession) -> Column:
+    def require_files(self, spark: SparkSession) -> None:
+        """Raise FileNotFoundError if the prefix selects no file, as a mistyped one would."""
+        root = Folder(spark, self.root)
+        if not any(root.usage(name)[0] for name in self._entries(root)):
+            raise FileNotFoundError(f"no file in {root.uri} starts with {self.prefix!r}")
+
+    def hidden_keys(self, spark: SparkSession) -> list[str]:
+        """The files and folders with content that Spark skips, as their names start with _ or ."""
+        if self.safe_names:
+            return []
+        root, hidden = Folder(spark, self.root), []
+        pattern = escape_glob(self.prefix) + "*"
+        depth = self.prefix.count("/")
+        while not root.is_file() and (keys := root.glob(pattern)):
+            for key in keys:
+                *folders, name = key.split("/")[depth:]
+                if name[0] in "_." and not any(folder[0] in "_." for folder in folders):
+                    hidden.append(key)
+            pattern += "/*"
+        return [key for key in hidden if root.usage(key)[1]]
+
+    def key(self, spark: SparkSession, uri: str = "_metadata.file_path") -> Column:
         """The `file_key` of each row of a scan of these files. Plain keys need no pattern match."""
         root = Folder(spark, self.root)
         slashes = root.child("").count("/") - root.is_file()
-        path = F.col("_metadata.file_path")
+        path = F.col(uri)
         encoded = F.substr(path, F.length(F.substring_index(path, "/", slashes)) + 2)
         whole = F.regexp_replace(encoded, rf"\Q{PIECE_SUFFIX}\E[0-9]+$", "")
         decoded = _percent_decoded(_percent_decoded(whole) if self.safe_names else whole)
@@ -115,6 +144,8 @@ class FileSet:
         **options: object,
     ) -> DataFrame:
         """Read the files with one of Spark's sources, now or as a stream of arriving files."""
+        for key in self.hidden_keys(spark):
+            log.warning("skipped %s in %s: rename it to have it read", key, self.root)
         options = {"format": file_format, "schema": schema, "recursiveFileLookup": True, **options}
         if not streaming:
             return spark.read.load(self.paths(spark), **options)
@@ -123,40 +154,86 @@ class FileSet:
         return reader.load(watched + "*" if self.prefix else watched, **options)
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def read_lines(spark: SparkSession, files: FileSet, *, streaming: bool = False) -> DataFrame:
-    """(file_key, line) for every line. Large files are split between tasks."""
-    lines = files.scan(spark, "text", streaming=streaming)
-    return lines.select(files.key(spark), F.col("value").alias("line"))
+    """(file_key, line) for every line. Large files are split between tasks.
+
+    Lines end with LF or CR LF; a CR elsewhere stays in its line. A byte order mark is dropped.
+    """
+    lines = files.scan(spark, "text", streaming=streaming, lineSep="\n")
+    return lines.select(files.key(spark), _without_return(F.col("value")).alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, files: FileSet) -> DataFrame:
-    """(file_key, line_no, line), numbered from 1 in each physical file.
+    """(file_key, line_no, line), numbered from 1 through all pieces of each file.
 
     A first pass counts the lines of every split, so no task has to see a whole file. Both
     passes scan the same splits in the same order, which makes the row ids agree.
     """
-    split = ["path", "offset"]
-    lines = files.scan(spark, "text").select(
-        files.key(spark),
-        F.col("_metadata.file_path").alias("path"),
+    scanned = files.scan(spark, "text", lineSep="\n")
+    lines = scanned.select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+        "value",
+    )
+    splits = lines.groupBy("uri", "offset")
+    splits = splits.agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
+    # Longer names are later pieces.
+    in_order = Window.partitionBy("file_key").orderBy(F.length("uri"), "uri", "offset")
+    in_piece = Window.partitionBy("file_key", "uri").orderBy("offset")
+    first_in_piece = F.sum("size").over(in_piece) - F.col("size")
+    header = F.when(F.col("uri") != F.first("uri").over(in_order), files.repeated_lines)
+    copies = F.least(F.greatest(header - first_in_piece, F.lit(0)), F.col("size"))
+    counted = splits.select("*", files.key(spark, "uri")).withColumn("own", F.col("size") - copies)
+    split = F.xxhash64("uri", "offset").alias("split")
+    shifts = counted.select(
+        split,
+        (F.sum("own").over(in_order) - F.col("last_id")).alias("shift"),
+        (F.col("last_id") - F.col("own")).alias("last_copy_id"),
     )
-    splits = lines.groupBy(*split).agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
-    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("offset"))
-    shifts = splits.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if len(scanned._jdf.inputFiles()) + estimated_bytes(scanned) / split_bytes <= _BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    own = lines.select("*", split).join(shifts, "split").where("row_id > last_copy_id")
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select("file_key", line_no, "line")
+    line = _without_return(F.col("value")).alias("line")
+    return own.select(files.key(spark, "uri"), line_no, line)
 
 
-def read_whole_files(spark: SparkSession, files: FileSet) -> DataFrame:
-    """(file_key, body) with one row for each UTF-8 file, for documents that span lines.
+def read_binary_files(spark: SparkSession, files: FileSet, *, keep_empty: bool = True) -> DataFrame:
+    """(file_key, uri, length, content) with one row for each file.
 
     Spark would give a task only 32 files however tiny they are, and every task writes files of
     its own. Tasks are sized by a lower cost per file instead.
     """
-    contents = files.scan(spark, "binaryFile")
-    tasks = tasks_for(spark, len(contents._jdf.inputFiles()), estimated_bytes(contents))
-    body = F.col("content").cast("string").alias("body")
-    return contents.select(files.key(spark), body).coalesce(tasks)
+    scanned = files.scan(spark, "binaryFile")
+    listed = scanned._jdf.inputFiles()
+    rows = scanned.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
+    found = rows.coalesce(tasks_for(spark, len(listed), estimated_bytes(scanned)))
+    if keep_empty:
+        # Spark lists an empty file, but its scan gives no row for it.
+        as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        uris = spark._jsparkSession.createDataset(as_sequence(spark, listed), as_text)
+        as_scanned = F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("uri")
+        empty = DataFrame(uris.toDF(), spark).select(as_scanned).join(rows, "uri", "left_anti")
+        found = found.union(empty.select("uri", F.lit(0), F.lit(b"")))
+    return found.select(files.key(spark, "uri"), "*")
+
+
+def read_whole_files(spark: SparkSession, files: FileSet, *, keep_empty: bool = True) -> DataFrame:
+    """(file_key, body) with one row for each UTF-8 file, for documents that span lines."""
+    contents = read_binary_files(spark, files, keep_empty=keep_empty)
+    return contents.select("file_key", F.col("content").cast("string").alias("body"))
+
+
+def with_hidden_files(checked: DataFrame, files: FileSet) -> DataFrame:
+    """Add a row with the problem 'hidden_file' for each of the set's `hidden_keys`."""
+    spark = checked.sparkSession
+    hidden = [(key, "hidden_file") for key in files.hidden_keys(spark)]
+    if not hidden:
+        return checked
+    return union_all([checked, spark.createDataFrame(hidden, "file_key string, problem string")])
