@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder
-from starloom.functions.columns import quoted
+from starloom.functions.columns import any_of, literal, quoted
 from starloom.functions.parsing import is_fractional_type, parse_as, parse_number
 from starloom.functions.text import is_blank
 from starloom.operators.conform import conform
 from starloom.operators.frames import fields_once
 from starloom.schema import TableSpec
-from starloom.sources.files import FileSet, read_lines, read_whole_files
+from starloom.scratch import materialize
+from starloom.session import settings
+from starloom.sources.files import (
+    FileSet,
+    read_lines,
+    read_numbered_lines,
+    read_whole_files,
+    with_hidden_files,
+)
 
 # A path's top-level key, as $.key, $['key'] or $["key"], and the steps below it.
 _PATH = re.compile(r"""\$(?:\.([^.\[\]]+)|\['([^']*)'\]|\["([^"]*)"\])([.\[].*)?""")
@@ -27,6 +36,15 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# A word that no record can hold, because it is drawn when the program starts.
+_SECRET = "s" + secrets.token_hex(8)
+
+# In valid JSON: all that lies before the next number outside a string, and that number.
+_NEXT_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)"""
+# A member whose number may not survive as a double: it has many digits or an exponent.
+_FRAGILE_NUMBER = r":\s*+-?(?:[0-9.]{17}|[0-9.]++[eE])"
+# How the parser's text of a number, of "Infinity", of an array or of an object starts.
+_NON_TEXT_STARTS = tuple(map(ord, '-0123456789"[{'))
 
 
 def _split_path(path: str) -> tuple[str, str]:
@@ -86,15 +104,19 @@ def write_path_file(folder: Folder, name: str, paths: Sequence[str]) -> str:
 def with_json_value(texts: DataFrame, text_column: str, value_type: str) -> DataFrame:
     """Drop blank texts and add `value`, which is null unless the text is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is parsed
-    inside an envelope, whose end the parser reaches only if nothing follows.
+    Spark's parser stops after the first value and ignores whatever follows. The text is parsed as
+    the only member of the first of two objects. The second has a secret key, so the parser finds
+    it in its place only if the text has closed all that it opened, and nothing else.
     """
-    envelope = F.concat(F.lit('{"enclosed":['), text_column, F.lit('],"sealed":true}'))
-    schema = f"enclosed array<{value_type}>, sealed boolean, broken string"
+    opening, closing = f'{{"{_SECRET}":[{{"":', f'}},{{"{_SECRET}":null}}]}}'
+    envelope = F.concat(F.lit(opening), text_column, F.lit(closing))
+    schema = f"{_SECRET} array<map<string, {value_type}>>, broken string"
     parsed = texts.where(~is_blank(F.col(text_column))).select(
-        "*", fields_once(F.from_json(envelope, schema, _STANDARD_JSON))
+        "*", fields_once(F.from_json(envelope, schema, _STANDARD_JSON)).alias("_pair", "_broken")
     )
-    value = "IF(sealed AND broken IS NULL AND size(enclosed) = 1, get(enclosed, 0), NULL)"
+    sealed = f"""_broken IS NULL AND size(_pair) = 2 AND size(get(_pair, 0)) = 1
+        AND map_contains_key(get(_pair, 1), '{_SECRET}')"""
+    value = f"IF({sealed}, get(map_values(get(_pair, 0)), 0), NULL)"
     return parsed.select(*texts.columns, F.expr(value).alias("value"))
 
 
@@ -104,56 +126,100 @@ def _parse_value(text: Column, type_name: str) -> Column:
     return parse_as(text, type_name)
 
 
-def check_records(texts: DataFrame, feed: JsonFeed) -> DataFrame:
-    """Lines or file bodies as a checked frame of the feed's table, parsing each text once.
+def _text_struct(names: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{quoted(name)}: string" for name in names) + ">"
 
-    A text that is not exactly one JSON object has the problem 'malformed'. Absent keys are null,
-    other keys are ignored, numbers may come as strings, and a value of another kind in a text
-    column becomes its JSON text.
-    """
-    # Variants keep every digit of a fraction and can be descended into; strings are cheaper.
-    key_types = {key: "string" for key, _ in feed.bindings}
-    for field, (key, steps) in zip(feed.spec.fields, feed.bindings):
-        if steps or is_fractional_type(field.type):
-            key_types[key] = "variant"
-    members = ", ".join(f"{quoted(key)}: {type_name}" for key, type_name in key_types.items())
-    slots = {key: f"_key{i}" for i, key in enumerate(key_types)}
-    values = [
-        F.try_variant_get(slots[key], f"${steps}", "string")
-        if key_types[key] == "variant"
-        else F.col(slots[key])
-        for key, steps in feed.bindings
-    ]
 
+def _bound_texts(texts: DataFrame, feed: JsonFeed) -> tuple[DataFrame, list[str]]:
+    """Each column's value as text, by position, followed by the columns whose names are returned.
+
+    Spark's parser passes fractions through doubles, which turns 1.50 into 1.5. The few records in
+    which that could show are parsed once more, with each number made a string between secret marks.
+    """
+    slots = {key: f"_key{i}" for i, key in enumerate(dict(feed.bindings))}
+    members = _text_struct(slots)
     origin = [name for name in texts.columns if name != feed.text_column]
-    keep = [*origin, "problem", "raw_record"]
-    records = with_json_value(texts, feed.text_column, f"struct<{members}>").select(
+    records = with_json_value(texts, feed.text_column, members).select(
         *origin,
         F.when(F.isnull("value"), "malformed").alias("problem"),
         F.col(feed.text_column).alias("raw_record"),
         fields_once(F.col("value")).alias(*slots.values()),
     )
-    return conform(records.select(*values, *keep), feed.spec, keep=keep, parse=_parse_value)
+
+    doubts, values = [F.col("raw_record").rlike(_FRAGILE_NUMBER)], []
+    for at, (field, (key, steps)) in enumerate(zip(feed.spec.fields, feed.bindings)):
+        slot = slots[key]
+        exact = f"_exact.{slot}"
+        if steps or field.type == "string":
+            doubts.append(F.expr(f"ascii({slot}) IN {_NON_TEXT_STARTS}"))
+        if steps:
+            path = literal("$" + steps.replace('"', "'"))
+            slot, exact = "NULL", f"get_json_object({exact}, {path})"
+        unmarked = f"""regexp_replace({exact}, '"?<{_SECRET}|{_SECRET}>"?', '')"""
+        values.append(f"IF(_exact IS NULL, {slot}, {unmarked}) AS _text{at}")
+    marked = F.regexp_replace("raw_record", _NEXT_NUMBER, f'$1"<{_SECRET}$2{_SECRET}>"')
+    by_slot = _text_struct(slots.values())
+    reparsed = F.when(F.isnull("problem") & any_of(doubts), F.from_json(marked, members))
+    keep = [*origin, "problem", "raw_record"]
+    both = records.select("*", F.explode(F.array(reparsed.cast(by_slot))).alias("_exact"))
+    return both.selectExpr(*values, *map(quoted, keep)), keep
+
+
+def check_records(texts: DataFrame, feed: JsonFeed) -> DataFrame:
+    """Lines or file bodies as a checked frame of the feed's table.
+
+    A text that is not exactly one JSON object has the problem 'malformed'. Absent keys are null,
+    other keys are ignored, numbers may come as strings, and a value of another kind in a text
+    column becomes its JSON text, with numbers as they were written.
+    """
+    bound, keep = _bound_texts(texts, feed)
+    return conform(bound, feed.spec, keep=keep, parse=_parse_value)
+
+
+def mend_records(texts: DataFrame, feed: JsonFeed) -> DataFrame:
+    """Records made to fit: overlong text is cut, and any other value that does not fit is null.
+
+    `mended_columns` lists the changed columns. It is null for a text that is no single object.
+    """
+    bound, keep = _bound_texts(texts, feed)
+    values, changes = [], []
+    for field, given in zip(feed.spec.fields, map(F.col, bound.columns)):
+        if field.type == "string":
+            value = given if field.max_length is None else F.left(given, F.lit(field.max_length))
+            changed = value != given
+        else:
+            value = _parse_value(given, field.type)
+            changed = value.isNull() & (given != "")
+        values.append(value.alias(field.name))
+        changes.append(F.when(changed, field.name))
+    mended = F.when(F.isnull("problem"), F.concat_ws(",", *changes)).alias("mended_columns")
+    return bound.select(*values, *keep, mended).drop("problem", "raw_record")
 
 
 def read_records(
     spark: SparkSession, files: FileSet, feed: JsonFeed, *, streaming: bool = False
 ) -> DataFrame:
-    """The records of JSON files as a checked frame of the feed's table, with their `file_key`."""
-    if not feed.whole_files:
-        return check_records(read_lines(spark, files, streaming=streaming), feed)
-    if streaming:
+    """The records of JSON files as a checked frame of the feed's table.
+
+    Rows have their `file_key` and, except in a stream, their `line_no`.
+    """
+    if streaming and feed.whole_files:
         raise ValueError("only feeds with one record per line can be streamed")
-    return check_records(read_whole_files(spark, files), feed)
+    if streaming:
+        return check_records(read_lines(spark, files, streaming=True), feed)
+    if feed.whole_files:
+        texts = read_whole_files(spark, files, keep_empty=False).withColumn("line_no", F.expr("1L"))
+    else:
+        texts = read_numbered_lines(spark, files)
+    return with_hidden_files(check_records(texts, feed), files)
 
 
 def key_census(texts: DataFrame, feed: JsonFeed) -> DataFrame:
     """Count the objects per top-level key and kind of value, and mark the keys the feed reads.
 
     Of a key that an object holds twice, the last counts. Spark has only a session setting for
-    that, which this turns on.
+    that, so the counts are computed at once, while it is on.
     """
-    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     values = with_json_value(texts.select(feed.text_column), feed.text_column, "variant")
     members = F.col("value").try_cast("map<string,variant>")
     typed = values.select(F.explode(members).alias("json_key", "member")).select(
@@ -165,4 +231,6 @@ def key_census(texts: DataFrame, feed: JsonFeed) -> DataFrame:
                WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' ELSE 'number' END"""
     )
     counts = typed.groupBy("json_key", kind.alias("value_kind")).agg(F.count("*").alias("records"))
+    with settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        counts = materialize(counts)
     return counts.withColumn("declared", F.col("json_key").isin([key for key, _ in feed.bindings]))
