@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.operators.conform import rejected
 from starloom.operators.frames import union_all
@@ -14,8 +15,9 @@ from starloom.operators.joins import salted_join
 from starloom.schema import Field, TableSpec
 from starloom.scratch import materialize
 from starloom.sources.delimited import Dialect, check_fields, read_fields
-from starloom.sources.files import FileSet
+from starloom.sources.files import FileSet, with_hidden_files
 from starloom.sources.json_records import JsonFeed, check_records, read_records
+from starloom.sources.sas import read_sas
 from starloom.warehouse import Mode, StoredTable, Warehouse
 
 REJECTED_RECORDS = TableSpec(
@@ -30,6 +32,8 @@ REJECTED_RECORDS = TableSpec(
     ),
 )
 
+UNREADABLE_FILES = TableSpec.of_types("unreadable_files", {"file_key": "string", "error": "string"})
+
 
 def with_file_key(spec: TableSpec) -> TableSpec:
     """A staging table that also records the file from which each row came."""
@@ -43,14 +47,18 @@ def stage_json(
     *,
     load_id: str | None = None,
     strict: bool = False,
+    allow_empty: bool = False,
 ) -> None:
     """Replace a table's rows with the records of JSON files.
 
     Bad records go to the table's quarantine, or fail the load if `strict`. The old rows stay
-    until every record has been checked and written.
+    until every record has been checked and written. A prefix without files is an error, unless
+    `allow_empty` lets it empty the table.
     """
-    checked = read_records(table.warehouse.spark, files, feed)
-    table.store(checked, Mode.REPLACE, load_id=load_id, strict=strict)
+    spark = table.warehouse.spark
+    if not allow_empty:
+        files.require_files(spark)
+    table.store(read_records(spark, files, feed), Mode.REPLACE, load_id=load_id, strict=strict)
 
 
 def stage_delimited(
@@ -60,13 +68,26 @@ def stage_delimited(
     *,
     load_id: str | None = None,
     strict: bool = False,
+    allow_empty: bool = False,
 ) -> None:
     """Like `stage_json`, for delimited files whose fields fill the columns by position."""
-    fields = read_fields(table.warehouse.spark, files, table.spec.columns, dialect)
-    checked = check_fields(fields, table.spec, dialect)
+    spark = table.warehouse.spark
+    if not allow_empty:
+        files.require_files(spark)
+    fields = read_fields(spark, files, table.spec.columns, dialect)
+    checked = with_hidden_files(check_fields(fields, table.spec, dialect), files)
     table.store(checked, Mode.REPLACE, load_id=load_id, strict=strict)
 
 
+def sas_records(
+    warehouse: Warehouse, files: FileSet, expected: StructType = StructType()
+) -> DataFrame:
+    """The records of the readable sas7bdat files. All others replace `unreadable_files`."""
+    scan = read_sas(warehouse.spark, files, expected=expected)
+    warehouse.create(UNREADABLE_FILES).store(scan.unreadable, Mode.REPLACE)
+    return scan.rows
+
+
 def stage_clean_files(
     table: StoredTable, texts: DataFrame, feed: JsonFeed, *, load_id: str | None = None
 ) -> DataFrame:

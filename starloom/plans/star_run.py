@@ -70,7 +70,8 @@ def run_star(
     `time` is the one table whose cost grows with the whole history. If nothing but these runs
     writes the fact, `rebuild_time=False` gives the same rows by appending only the run's own.
 
-    Raises EmptyTableError if a star table ends up without rows.
+    Raises FileNotFoundError, before any table changes, if a prefix selects no file, and
+    EmptyTableError if a star table ends up without rows.
     """
     if stop_after is not None and stop_after not in PHASES:
         raise ValueError(f"stop_after must be one of {', '.join(PHASES)}")
@@ -102,6 +103,8 @@ def run_star(
     finished = {name for name, table in tables.items() if table.has_load(run_id)}
     if finished:
         log.info("run %s has already loaded %s", run_id, ", ".join(sorted(finished)))
+    for name in feeds.keys() - finished:
+        feeds[name][0].require_files(spark)
     for phase, names in PHASES.items():
         # Set once around the threads, so that the first to finish does not unset them for the rest.
         with defaults(spark, LOAD_SETTINGS):

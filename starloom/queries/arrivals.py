@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import codes
 from starloom.plans import arrivals
+from starloom.plans.staging import sas_records
 from starloom.queries.datasets import dataset, restored, scratch_warehouse
 from starloom.schema import TableSpec
 from starloom.sources.files import read_whole_files
-from starloom.sources.sas import read_sas
 
 
 def _records_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -19,10 +19,7 @@ def _records_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and labels of every edition. Absent and unclosed blocks are reported."""
-    texts = read_whole_files(spark, restored(spark, data_dir, "label_files"))
-    # Spark's readers skip an empty file, which is an edition all the same.
-    editions = dataset(spark, data_dir, "label_files").select("file_key")
-    files = editions.join(texts, "file_key", "left").fillna("")
+    files = read_whole_files(spark, restored(spark, data_dir, "label_files"))
     return arrivals.load_code_labels(scratch_warehouse(spark), files).read()
 
 
@@ -54,8 +51,8 @@ def arrivals_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     records, labels = _records_and_labels(spark, data_dir)
     table = scratch_warehouse(spark).create(TableSpec.of_types("arrivals", dict(records.dtypes)))
     table.load(records)
-    newer = read_sas(spark, restored(spark, data_dir, "arrival_files"), expected=records.schema)
-    table.load(newer.rows.select(*table.spec.columns))
+    newer = sas_records(table.warehouse, restored(spark, data_dir, "arrival_files"), records.schema)
+    table.load(newer.select(*table.spec.columns))
     return arrivals.monthly_arrivals(table.read(), labels)
 
 

@@ -56,9 +56,13 @@ def events_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return dataset(spark, data_dir, "listen_events"), dataset(spark, data_dir, "song_catalog")
 
 
-def restored(spark: SparkSession, data_dir: str, name: str, header_lines: int = 0) -> FileSet:
-    """All files of an archive, written to a new shared folder."""
+def restored(
+    spark: SparkSession, data_dir: str, name: str, header_lines: int = 0, prefix: str = ""
+) -> FileSet:
+    """The files of an archive whose keys start with `prefix`, written to a new shared folder."""
     archive, folder = dataset(spark, data_dir, name), scratch_folder(spark, name)
+    if prefix:
+        archive = archive.where(archive.file_key.startswith(prefix))
     if "line" in archive.columns:
         return restore_lines(archive, folder, header_lines)
     return restore_files(archive, archive.columns[-1], folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from starloom.plans import staging
 from starloom.plans.arrivals import STAGING_AIRPORTS
 from starloom.plans.star_tables import EVENT_FEED, SONG_FEED, STAGING_EVENTS, STAGING_SONGS
 from starloom.queries.datasets import dataset, restored, scratch_warehouse
+from starloom.sources.archive import lines_as_read
+from starloom.sources.files import FileSet
 from starloom.sources.json_records import JsonFeed, check_records, read_path_file, write_path_file
 
 
@@ -21,21 +22,22 @@ def stage_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     path_file = write_path_file(warehouse.folder, "event_paths.json", EVENT_FEED.paths)
     feed = JsonFeed(STAGING_EVENTS, read_path_file(spark, path_file))
     table = warehouse.create(STAGING_EVENTS)
-    staging.stage_json(table, restored(spark, data_dir, "event_lines"), feed)
+    staging.stage_json(table, restored(spark, data_dir, "event_lines"), feed, allow_empty=True)
     return table.read()
 
 
 def stage_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """`staging_songs`, filled from one JSON file per song by field name."""
     table = scratch_warehouse(spark).create(STAGING_SONGS)
-    staging.stage_json(table, restored(spark, data_dir, "song_files"), SONG_FEED)
+    staging.stage_json(table, restored(spark, data_dir, "song_files"), SONG_FEED, allow_empty=True)
     return table.read()
 
 
 def stage_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """`staging_airports`, filled from comma-separated files by position."""
     table = scratch_warehouse(spark).create(STAGING_AIRPORTS)
-    staging.stage_delimited(table, restored(spark, data_dir, "airport_lines", header_lines=1))
+    files = restored(spark, data_dir, "airport_lines", header_lines=1)
+    staging.stage_delimited(table, files, allow_empty=True)
     return table.read()
 
 
@@ -46,9 +48,10 @@ def stage_templated_prefix(
     run_date: dt.date = dt.date(2025, 2, 1),
 ) -> DataFrame:
     """The staged records, with their files, of only those logs that belong to one day's run."""
-    logs = replace(restored(spark, data_dir, "event_lines"), prefix=template)
+    prefix = FileSet(data_dir, template).for_run(run_date).prefix
+    logs = restored(spark, data_dir, "event_lines", prefix=prefix)
     table = scratch_warehouse(spark).create(staging.with_file_key(STAGING_EVENTS))
-    staging.stage_json(table, logs.for_run(run_date), EVENT_FEED)
+    staging.stage_json(table, logs, EVENT_FEED, allow_empty=True)
     return table.read()
 
 
@@ -57,7 +60,7 @@ def stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = restored(spark, data_dir, "event_lines")
     table = scratch_warehouse(spark).create(STAGING_EVENTS)
     for load_id in ("run", "rerun"):
-        staging.stage_json(table, logs, EVENT_FEED, load_id=load_id)
+        staging.stage_json(table, logs, EVENT_FEED, load_id=load_id, allow_empty=True)
     return table.read()
 
 
@@ -65,7 +68,7 @@ def stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and the reason of every JSON record that staging refuses."""
     songs = dataset(spark, data_dir, "song_files").withColumn("line_no", F.lit(1))
     feeds = {
-        "events": check_records(dataset(spark, data_dir, "event_lines"), EVENT_FEED),
+        "events": check_records(lines_as_read(dataset(spark, data_dir, "event_lines")), EVENT_FEED),
         "songs": check_records(songs, SONG_FEED),
     }
     return staging.record_rejects(scratch_warehouse(spark), feeds).read().drop("raw_text")
@@ -74,4 +77,5 @@ def stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_strict_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome for each log file when one bad record keeps its whole file out."""
     table = scratch_warehouse(spark).create(staging.with_file_key(STAGING_EVENTS))
-    return staging.stage_clean_files(table, dataset(spark, data_dir, "event_lines"), EVENT_FEED)
+    lines = lines_as_read(dataset(spark, data_dir, "event_lines"))
+    return staging.stage_clean_files(table, lines, EVENT_FEED)

@@ -22,16 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from starloom.functions.columns import column, total
+from starloom.functions.columns import any_of, total
 from starloom.operators.joins import salted_join
 from starloom.scratch import materialize
-from starloom.sources.files import TASK_BYTES, FileSet, tasks_for
+from starloom.sources.files import (
+    TASK_BYTES,
+    FileSet,
+    read_binary_files,
+    tasks_for,
+    with_hidden_files,
+)
 from starloom.sources.task_files import open_location
 
 log = logging.getLogger(__name__)
 
 _CHUNK_ROWS = 50_000
-_LOGGED_FAILURES = 20
 
 # Damaged content makes pandas raise nearly anything. These two say nothing about the content, so
 # they fail the task and Spark tries again.
@@ -51,6 +56,11 @@ _HEAD = pa.schema(
 _STATUS = {"_rows_open": pa.int64(), "_error": pa.string()}
 
 
+class _Column(NamedTuple):
+    name: str
+    is_text: bool
+
+
 class SasScan(NamedTuple):
     """The records of the readable files, and (file_key, error) for each of the others."""
 
@@ -68,55 +78,78 @@ def read_sas(
     """Read files into one table of `file_key` and all the columns that they declare.
 
     Numbers, dates included, stay doubles. Text loses its padding. Missing values are null. A
-    file that is damaged anywhere gives no rows at all and does not stop the others. Columns of
-    `expected` that no file declares are added, so that a failed delivery still has a schema.
+    file that is empty or damaged anywhere gives neither rows nor columns, and does not stop the
+    others. Where files disagree on whether a column is text, `expected` decides, or else the
+    majority, and the others count as unreadable. Columns of `expected` that no file declares are
+    added, so that a failed delivery still has a schema.
     """
-    listing = files.scan(spark, "binaryFile").select(
-        files.key(spark), F.col("_metadata.file_path").alias("uri"), "length"
-    )
+    listing = read_binary_files(spark, files).drop("content")
     heads = listing.mapInArrow(partial(_read_heads, split_bytes), from_arrow_schema(_HEAD))
     heads = materialize(heads)
-    columns = _declared_columns(heads)
-    for field in expected:
-        if field.name.lower() not in map(str.lower, columns):
-            columns[field.name] = _sas_type(isinstance(field.dataType, StringType))
-    schema = pa.schema({"file_key": pa.string(), **columns, **_STATUS})
+    declared = _declared_columns(heads)
+    slots = {_slot(found.name, found.is_text): _sas_type(found.is_text) for found in declared}
+    schema = pa.schema({"file_key": pa.string(), **slots, **_STATUS})
     splits = _splits(heads)
     decoded = materialize(splits.mapInArrow(partial(_decode, schema), from_arrow_schema(schema)))
 
     miscounted = F.when(F.sum("_rows_open") != 0, "the file does not hold the rows it declares")
-    unreadable = (
+    damaged = (
         decoded.where("_rows_open IS NOT NULL")
         .groupBy("file_key")
-        .agg(F.coalesce(F.min("_error"), miscounted).alias("error"))
-        .where("error IS NOT NULL")
+        .agg(F.coalesce(F.min("_error"), miscounted).alias("problem"))
+        .where("problem IS NOT NULL")
     )
-    rows = decoded.where("_rows_open IS NULL").select("file_key", *map(column, columns))
-    unreadable = materialize(unreadable)
-    examples = unreadable.orderBy("file_key").take(_LOGGED_FAILURES)
-    for example in examples:
-        log.warning("skipped the unreadable file %s: %s", *example)
-    if len(examples) == _LOGGED_FAILURES:
-        log.warning("skipped %d unreadable files in all", unreadable.count())
-    if examples:
+    unreadable = materialize(with_hidden_files(damaged, files))
+    sound = heads.join(unreadable, "file_key", "left_anti")
+    wanted = [_Column(field.name, isinstance(field.dataType, StringType)) for field in expected]
+    if not set(declared) <= set(wanted):
+        declared = _declared_columns(sound)
+    kinds = {found.name.lower(): found.is_text for found in [*reversed(declared), *wanted]}
+    if outvoted := [found for found in declared if kinds[found.name.lower()] != found.is_text]:
+        unreadable = materialize(unreadable.union(_declaring(sound, outvoted)))
+        declared = _declared_columns(heads.join(unreadable, "file_key", "left_anti"))
+
+    rows = decoded.where("_rows_open IS NULL")
+    if skipped := unreadable.count():
+        log.warning("skipped %d unreadable file(s) in %s", skipped, files.root)
         rows = salted_join(rows, unreadable, ["file_key"], "left_anti")
-    return SasScan(rows, unreadable)
+    values = {found.name.lower(): F.col(_slot(*found)).alias(found.name) for found in declared}
+    for name, is_text in wanted:
+        nothing = F.lit(None).cast("string" if is_text else "double")
+        values.setdefault(name.lower(), nothing.alias(name))
+    return SasScan(rows.select("file_key", *values.values()), unreadable.toDF("file_key", "error"))
 
 
 def _sas_type(is_text: bool) -> pa.DataType:
     return pa.string() if is_text else pa.float64()
 
 
-def _declared_columns(heads: DataFrame) -> dict[str, pa.DataType]:
-    """All the files' columns, whatever their case. One that is text in any file is text."""
-    declared = (
+def _slot(name: str, is_text: bool) -> str:
+    """Where a column is decoded to. Text and numbers stay apart, and any name is safe."""
+    return ("text_" if is_text else "number_") + name.lower().encode().hex()
+
+
+def _declared_columns(heads: DataFrame) -> list[_Column]:
+    """The files' columns in order, whatever their case. A name's more frequent kind comes first."""
+    kinds = (
         heads.select(F.posexplode("columns"))
-        .groupBy(F.lower("col.name"))
-        .agg(F.max("col.name"), F.min("pos"), F.max("col.is_text"))
-        .toDF("folded", "name", "pos", "is_text")
+        .groupBy(F.lower("col.name"), "col.is_text")
+        .agg(F.max("col.name"), F.min("pos"), F.count("*"))
+        .toDF("folded", "is_text", "name", "pos", "files")
+        .collect()
     )
-    ordered = sorted(declared.collect(), key=lambda found: (found.pos, found.name))
-    return {found.name: _sas_type(found.is_text) for found in ordered}
+    places = {found.folded: found.pos for found in sorted(kinds, key=lambda found: found.files)}
+    kinds.sort(key=lambda found: (places[found.folded], found.folded, -found.files, found.is_text))
+    return [_Column(found.name, found.is_text) for found in kinds]
+
+
+def _declaring(heads: DataFrame, columns: list[_Column]) -> DataFrame:
+    """(file_key, problem) for the files that declare one of these columns."""
+    name, is_text = F.lower("name"), F.col("is_text")
+    listed = any_of((name == found.name.lower()) & (is_text == found.is_text) for found in columns)
+    problem = F.format_string("the column %s has another type than it should", F.min("name"))
+    conflicts = heads.select("file_key", F.inline("columns")).where(listed)
+    return conflicts.groupBy("file_key").agg(problem.alias("problem"))
 
 
 def _splits(heads: DataFrame) -> DataFrame:
@@ -203,10 +236,9 @@ def _split_reader(stream: pa.NativeFile, split: dict) -> tuple[SAS7BDATReader, i
 
 
 def _batch(schema: pa.Schema, size: int, values: dict) -> pa.RecordBatch:
-    values = {name.lower(): cells for name, cells in values.items()}
     arrays = [
-        pa.array(values[field.name.lower()], from_pandas=True).cast(field.type)
-        if field.name.lower() in values
+        pa.array(values[field.name], from_pandas=True).cast(field.type)
+        if field.name in values
         else pa.nulls(size, field.type)
         for field in schema
     ]
@@ -222,9 +254,11 @@ def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 if declared > split["length"]:
                     raise ValueError("the file declares more rows than it has bytes")
                 rows_open = declared if split["split"] == 0 else 0
+                slots = list(map(_slot, reader.column_names, reader.column_types() == b"s"))
                 for chunk in reader:
                     rows_open -= len(chunk)
-                    values = {**chunk, "file_key": pa.repeat(key, len(chunk))}
+                    values = dict(zip(slots, (cells for _, cells in chunk.items()), strict=True))
+                    values["file_key"] = pa.repeat(key, len(chunk))
                     yield _batch(schema, len(chunk), values)
             except _TRANSIENT:
                 raise
