@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def infer_types(texts: DataFrame) -> dict[str, str]:
     return {name: _common_type(seen[i]) for i, name in zip(positions, texts.columns)}
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Text columns converted to their inferred types. No value is lost."""
-    types = infer_types(texts)
-    return texts.select(*(parse_as(column(name), types[name]).alias(name) for name in types))
+def with_inferred_types(texts: DataFrame, keep_text: Sequence[str] = ()) -> DataFrame:
+    """Text columns converted to their inferred types, except those in `keep_text`."""
+    types = infer_types(texts.drop(*keep_text))
+    typed = (parse_as(column(name), types.get(name, "string")) for name in texts.columns)
+    return texts.select(*typed).toDF(*texts.columns)

@@ -6,6 +6,8 @@ payments keep only the lines that fit the schema, with the calendar day as it wa
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ PAYMENTS = TableSpec(
         Field("payment_date", "date"),
     ),
 )
+# A double cannot hold every amount, so sums use `cents`, which is rounded from the text.
+STORED_PAYMENTS = replace(PAYMENTS, fields=(*PAYMENTS.fields, Field("cents", MONEY)))
 REPAIRED_TYPES = {**PAYMENTS.types, "amount": MONEY, "payment_date": "timestamp_ntz"}
 
 _REVENUE_BY_MONTH = f"""
@@ -81,9 +85,10 @@ def check_declared(fields: DataFrame) -> DataFrame:
 
 def load_declared(warehouse: Warehouse, files: FileSet) -> StoredTable:
     """Replace `payments` with the lines of `files` that fit it, and quarantine the others."""
-    table = warehouse.create(PAYMENTS)
+    table = warehouse.create(STORED_PAYMENTS)
     fields = read_fields(warehouse.spark, files, PAYMENTS.columns, PAYMENT_DIALECT)
-    table.store(check_declared(fields), Mode.REPLACE)
+    with_cents = fields.withColumn("cents", parse_as(F.col("amount"), MONEY))
+    table.store(check_declared(with_cents), Mode.REPLACE)
     return table
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.inference import with_inferred_types
 from starloom.plans import revenue
 from starloom.queries.datasets import dataset, restored, scratch_warehouse
-from starloom.sources.delimited import read_inferred
+from starloom.sources.delimited import read_text_columns
 
 _TAKINGS_PER_CLERK = """
     SELECT staff_id, count(*) AS payments, CAST(sum(amount) AS decimal(18,2)) AS revenue
@@ -31,22 +32,31 @@ def repair_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_month(spark, data_dir).select("payment_id", "amount", "payment_date", "month")
 
 
-def csv_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment lines that fit the declared schema. The others are quarantined."""
+def _declared(spark: SparkSession, data_dir: str) -> DataFrame:
     files = restored(spark, data_dir, "payment_lines", header_lines=1)
     return revenue.load_declared(scratch_warehouse(spark), files).read()
 
 
+def csv_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment lines that fit the declared schema. The others are quarantined."""
+    return _declared(spark, data_dir).drop("cents")
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per month number from files that are read with inferred types and then repaired."""
+    """Revenue per month number from files that are read with inferred types and then repaired.
+
+    The amount stays text until it is repaired, because a double would lose cents.
+    """
     files = restored(spark, data_dir, "payment_lines", header_lines=1)
-    inferred = read_inferred(spark, files, revenue.PAYMENT_DIALECT, revenue.PAYMENTS.columns)
+    texts = read_text_columns(spark, files, revenue.PAYMENT_DIALECT, revenue.PAYMENTS.columns)
+    inferred = with_inferred_types(texts, keep_text=["amount"])
     return revenue.revenue_by_month(revenue.with_month(revenue.repair(inferred)))
 
 
 def monthly_revenue_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month number from the lines that fit the declared schema, without a repair."""
-    return revenue.revenue_by_month(csv_scan_schema(spark, data_dir))
+    payments = _declared(spark, data_dir).withColumn("amount", F.col("cents")).drop("cents")
+    return revenue.revenue_by_month(payments)
 
 
 def revenue_year_month(spark: SparkSession, data_dir: str) -> DataFrame:

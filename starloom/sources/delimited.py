@@ -55,12 +55,15 @@ def read_text_columns(
     """
     if dialect.header_lines > 1:
         raise ValueError("several header lines name no columns; use read_fields")
+    has_header = dialect.header_lines == 1
     try:
-        return files.scan(spark, "csv", header=dialect.header_lines == 1, **dialect.options)
+        names = files.scan(spark, "csv", header=has_header, **dialect.options).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not expected:
             raise
         return empty_frame(spark, dict.fromkeys(expected, "string"))
+    positions = [f"_{i}" for i in range(len(names))]
+    return read_fields(spark, files, positions, dialect).select(*positions).toDF(*names)
 
 
 def read_inferred(
@@ -100,7 +103,11 @@ def read_fields(
     # With column pruning, the parser would not notice that a line is ragged.
     options = {**dialect.options, "header": dialect.header_lines == 1, "columnPruning": False}
     fields = files.scan(spark, "csv", _text_schema(names), streaming=streaming, **options)
-    return fields.select(files.key(spark), "*")
+    # Spark skips a blank line only if it is ASCII. Any other is ragged, or is the only field.
+    first = column(names[0])
+    line = F.col(RAGGED_LINE) if len(names) > 1 else F.coalesce(RAGGED_LINE, first)
+    overlooked = (F.octet_length(line) > F.length(line)) & is_blank(F.concat_ws("", line, first))
+    return fields.select(files.key(spark), "*").where(~F.coalesce(overlooked, F.lit(False)))
 
 
 def check_fields(
