@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField
 
 from starloom.functions.columns import any_of, column, is_missing, nan_as_null, total
 from starloom.operators.frames import as_rows, union_all
+from starloom.operators.inference import with_inferred_types
 from starloom.operators.ranking import top_per_key
 from starloom.scratch import materialize
 
@@ -34,13 +35,17 @@ def count_rows(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
+def _type_name(field: StructField) -> str:
+    return field.dataType.simpleString().removesuffix("_ntz")
+
+
 def describe_schema(rows: DataFrame) -> DataFrame:
     """(column_position, column_name, data_type, nullable). Any timestamp is 'timestamp'."""
     columns = (
         {
             "column_position": position,
             "column_name": field.name,
-            "data_type": field.dataType.simpleString().removesuffix("_ntz"),
+            "data_type": _type_name(field),
             "nullable": field.nullable,
         }
         for position, field in enumerate(rows.schema, 1)
@@ -61,13 +66,17 @@ def null_check(rows: DataFrame) -> DataFrame:
     return counts.withColumn("no_nulls", F.expr("complete_rows = row_count"))
 
 
-def row_checks(rows: DataFrame) -> DataFrame:
-    """One row: (row_count, distinct_rows, complete_rows, no_duplicates, no_nulls), in one scan."""
+def row_checks(rows: DataFrame, *also: Column) -> DataFrame:
+    """One row: (row_count, distinct_rows, complete_rows, no_duplicates, no_nulls), in one scan.
+
+    `also` adds aggregates over the distinct rows, whose number of `_copies` they may use.
+    """
     copies = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
     counts = copies.agg(
         total("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         total("_copies", ~any_of(map(is_missing, rows.schema))).alias("complete_rows"),
+        *also,
     )
     return counts.selectExpr(
         "*", "distinct_rows = row_count AS no_duplicates", "complete_rows = row_count AS no_nulls"
@@ -133,17 +142,20 @@ def missing_patterns(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Each column's type, nulls and distinct values, next to the checks of the whole data set.
-
-    The rows are written to Parquet first, so that a text source is parsed only once.
-    """
-    rows = materialize(rows)
-    checks = row_checks(rows).select(F.struct("row_count", "no_duplicates", "no_nulls"))
-    nulls = null_profile(rows).select("column_name", F.col("missing_count").alias("null_count"))
-    return (
-        describe_schema(rows)
-        .join(nulls, "column_name")
-        .join(distinct_counts(rows), "column_name")
-        .withColumn("checks", checks.scalar())
-        .select("column_name", "data_type", "null_count", "distinct_count", "checks.*")
+    """Each column's type, nulls and distinct values, next to the checks of the whole data set."""
+    nulls = F.array(*(total("_copies", is_missing(field)) for field in rows.schema))
+    checks = row_checks(rows, nulls.alias("nulls")).select(F.struct("*"))
+    at = (F.array_position(F.lit(rows.columns), F.col("column_name")) - 1).cast("int")
+    counted = distinct_counts(rows).withColumn("checks", checks.scalar())
+    return counted.select(
+        "column_name",
+        F.lit([_type_name(field) for field in rows.schema])[at].alias("data_type"),
+        F.col("checks.nulls")[at].alias("null_count"),
+        "distinct_count",
+        *(f"checks.{name}" for name in ("row_count", "no_duplicates", "no_nulls")),
     )
+
+
+def text_profile(texts: DataFrame) -> DataFrame:
+    """The `column_profile` of text columns in their inferred types. The source is parsed once."""
+    return column_profile(with_inferred_types(materialize(texts)))

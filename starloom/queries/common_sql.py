@@ -3,6 +3,7 @@
 They are written from the rules and use nothing of the Spark code that they are compared with.
 """
 
+NOT_BLANK = r"[^\t-\r\x{85}\p{Z}]"
 WHOLE_FORM = " *[+-]?[0-9]+ *"
 NUMBER_FORM = r" *[+-]?[0-9]+(\.[0-9]+)? *"
 DAY_FORM = r" *\d{4}-\d\d-\d\d *"
@@ -83,7 +84,10 @@ def json_object(text: str) -> str:
 
 
 def _records(name: str, texts: str, keys: dict[str, str]) -> str:
-    """`name` holds every record with its first `fault`; `sound_<name>` those without one."""
+    """`name` holds every record with its first `fault`; `sound_<name>` those without one.
+
+    `unfit` lists all the columns whose values do not fit.
+    """
     values, faults = [], []
     for key, sql_type in keys.items():
         text, column = f"json_extract_string(doc, '$.{key}')", key.lower()
@@ -94,17 +98,19 @@ def _records(name: str, texts: str, keys: dict[str, str]) -> str:
             value = number(text, sql_type) if "DECIMAL" in sql_type else whole(text, sql_type)
             values.append(f'{value} AS "{column}"')
             faults.append(f"WHEN {text} <> '' AND {value} IS NULL THEN ['bad_value', '{column}']")
-    return rf"""
+    unfit = ", ".join(f"(CASE {fault} END)[2]" for fault in faults)
+    return f"""
         {name} AS MATERIALIZED (
-            SELECT * EXCLUDE (raw, doc), {", ".join(values)},
+            SELECT * EXCLUDE (raw, doc), {", ".join(values)}, concat_ws(',', {unfit}) AS unfit,
                    CASE WHEN doc IS NULL THEN ['malformed', NULL] {" ".join(faults)} END AS fault
             FROM (SELECT *, {json_object("raw")} AS doc FROM ({texts}))
-            WHERE regexp_matches(raw, '\S')),
-        sound_{name} AS (SELECT * EXCLUDE (fault) FROM {name} WHERE fault IS NULL)"""
+            WHERE regexp_matches(raw, '{NOT_BLANK}')),
+        sound_{name} AS (SELECT * EXCLUDE (fault, unfit) FROM {name} WHERE fault IS NULL)"""
 
 
+_UNMARKED = "if(line_no = 1 AND line[1] = chr(65279), line[2:], line)"
 EVENT_RECORDS = _records(
-    "event_records", "SELECT file_key, line_no, line AS raw FROM event_lines", EVENT_KEYS
+    "event_records", f"SELECT file_key, line_no, {_UNMARKED} AS raw FROM event_lines", EVENT_KEYS
 )
 SONG_RECORDS = _records(
     "song_records", "SELECT file_key, arrived_at, body AS raw FROM song_files", SONG_KEYS
@@ -172,11 +178,11 @@ PAYMENT_FIELDS = [*PAYMENT_IDS, "amount", "payment_date"]
 
 def _fields(name: str, lines: str, parts: str, columns: list[str]) -> str:
     values = ", ".join(f"nullif(parts[{i}], '') AS {field}" for i, field in enumerate(columns, 1))
-    return rf"""
+    return f"""
         {name} AS MATERIALIZED (
             SELECT {values}, len(parts) AS width, line
             FROM (SELECT line, {parts} AS parts FROM {lines}
-                  WHERE line_no > 1 AND regexp_matches(line, '\S')))"""
+                  WHERE line_no > 1 AND regexp_matches(line, '{NOT_BLANK}')))"""
 
 
 _UNQUOTED_PARTS = """

@@ -12,20 +12,19 @@ from starloom.operators.frames import union_all
 from starloom.operators.inference import with_inferred_types
 from starloom.plans.arrivals import STAGING_AIRPORTS
 from starloom.plans.revenue import PAYMENT_DIALECT, PAYMENTS
+from starloom.plans.staging import sas_records
 from starloom.plans.star_tables import EVENT_FEED, SONG_FEED
-from starloom.queries.datasets import SCHEMAS, dataset, restored
+from starloom.queries.datasets import SCHEMAS, dataset, restored, scratch_warehouse
 from starloom.sources.delimited import Dialect, read_text_columns
 from starloom.sources.files import read_whole_files
 from starloom.sources.json_records import key_census
 from starloom.sources.labels import without_tabs
-from starloom.sources.sas import read_sas
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment files as they look to a reader that expects commas and no header."""
     files = restored(spark, data_dir, "payment_lines")
-    naive = Dialect(header_lines=0, quote=None)
-    return read_text_columns(spark, files, naive, expected=["_c0"]).select("_c0")
+    return read_text_columns(spark, files, Dialect(header_lines=0), expected=["_c0"]).select("_c0")
 
 
 def csv_scan_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport files explored end to end: types, nulls, distinct values and duplicates."""
-    return profile.column_profile(csv_scan_infer(spark, data_dir))
+    return profile.text_profile(csv_scan_header(spark, data_dir))
 
 
 def distinct_count_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +66,9 @@ def distinct_count_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sas7bdat_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable sas7bdat files of arrivals. The others are logged."""
+    """The records of all readable sas7bdat files of arrivals. A table lists the others."""
     files = restored(spark, data_dir, "arrival_files")
-    return read_sas(spark, files, expected=StructType.fromDDL(SCHEMAS["arrivals"])).rows
+    return sas_records(scratch_warehouse(spark), files, StructType.fromDDL(SCHEMAS["arrivals"]))
 
 
 def text_scan_whole(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from starloom.queries.common_sql import (
     AIRPORT_FIELDS,
     AIRPORT_TEXTS,
     EVENT_KEYS,
+    NOT_BLANK,
     PAYMENT_FIELDS,
     PAYMENT_TEXTS,
     SONG_KEYS,
@@ -35,9 +36,9 @@ def _inferred(name: str, texts: str, fields: list[str]) -> str:
 _AIRPORTS = _inferred("airport", "airport_texts", AIRPORT_FIELDS)
 _PAYMENTS = _inferred("payment", "payment_texts", PAYMENT_FIELDS)
 
-CSV_SCAN_RAW = r"""
-    SELECT nullif(split_part(line, ',', 1), '') AS _c0
-    FROM payment_lines WHERE regexp_matches(line, '\S')"""
+CSV_SCAN_RAW = f"""
+    SELECT nullif(if(line[1] = '"', split_part(line, '"', 2), split_part(line, ',', 1)), '') AS _c0
+    FROM payment_lines WHERE regexp_matches(line, '{NOT_BLANK}')"""
 
 CSV_SCAN_HEADER = with_(AIRPORT_TEXTS) + "SELECT * EXCLUDE (width, line) FROM airport_texts"
 
@@ -72,7 +73,7 @@ DISTINCT_COUNT_COLUMN = f"""{with_(AIRPORT_TEXTS)}
 
 TEXT_SCAN_WHOLE = """
     SELECT file_key, replace(body, chr(9), '') AS body
-    FROM (FROM label_files UNION ALL BY NAME FROM song_files) f WHERE f.body <> ''"""
+    FROM (FROM label_files UNION ALL BY NAME FROM song_files)"""
 
 JSON_KEY_CENSUS = f"""
     WITH objects AS (

@@ -153,12 +153,31 @@ LOGS = {
         '"text"',
         _log(userId=3),
     ],
+    "log_data/2025/02/01/02-a.json": [
+        '\ufeff{"ts":1}',
+        '\ufeff{"ts":2}',
+        '{"ts":3}],"x":[1',
+        '{"ts":2}],"sealed":true} junk',
+        '1],"enclosed":[{"ts":5}',
+        '{"ts":5},"":{"ts":6}',
+        '{"ts":5}},{"x":null}]} junk',
+        '{"ts":7,\r"song":"cr"}',
+        '{"ts":13}\r{"ts":14}',
+        '{"song":12345678.9}\r',
+        '{"length":{"a":1,"a":2}}',
+        "\u3000",
+        _log(page="Home", status="ok"),
+    ],
     "log_data/2025/02/010/02-a.json": [_log(userId=4)],
     "log_data/2025/02/02/00-blank.json": ["", "  "],
     "Log_data/2025/02/01/00-a.json": [_log(userId=5)],
 }
 
 
+# Values in a text column, which must keep their spelling. DuckDB rewrites them, so no log has them.
+JSON_LITERALS = ["12345678.9", "1.50", "1e3", "1e400", "-0", '[1.50,{"a":"1\\"2","b":-2E+3}]']
+
+
 def _song_file(song_id: str | None, indent: int | None = None, **values) -> str:
     return json.dumps(song(song_id, **values), default=float, indent=indent)
 
@@ -204,6 +223,11 @@ PAYMENTS = {
         '"10;3;2;1;1;2024-09-01 10:00:00',
         "#11;3;2;1",
         ",12",
+        '"a,b",c',
+        "\u3000",
+        "\u00a0 ",
+        "13;3;2;1;1234567890123456.78;2024-10-01 10:00:00",
+        "14;3;2;1;0.00499999999999999999;2024-11-01 10:00:00",
         ";;;;;",
         _PAYMENT_HEADER,
     ],
@@ -220,6 +244,7 @@ AIRPORTS = {
         'A1,helipad,"""Old"" Field, East", 12 ,NA,US,US-A,,"",007,1.5,-0.0',
         'A1,helipad,"""Old"" Field, East",+12,NA,US,US-A,,,007,1.50,0',
         "",
+        "\u3000",
         "A2,HELIPAD,  back\\slash ,-3,EU,FR,FR-B,#town,,1d,,2",
         f"A3,strip,{TOO_LONG},1,EU,FR,FR-B,,,,3,4",
     ],
@@ -299,6 +324,7 @@ def write(folder: Path, like: Path) -> str:
     """Write all data sets in the schemas of the folder `like`, which also lends a sas7bdat file."""
     sas = max(pq.read_table(like / "arrival_files.parquet")["content"].to_pylist(), key=len)
     sas_files = {"a/whole.sas7bdat": sas, "a/cut.sas7bdat": sas[:-100], "b.sas7bdat": b"timed out"}
+    sas_files["empty.sas7bdat"] = b""
     tables = {
         "listen_events": EVENTS,
         "song_catalog": SONGS,

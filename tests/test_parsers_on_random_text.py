@@ -42,16 +42,18 @@ def _strict_record(line: str) -> dict | None:
 
 
 def test_json_is_malformed_exactly_where_python_says_so(spark):
-    original = r'{"x":[1,{"t":"\n"}],"t":"a\"\u00e9","n":12,"y":"z","d":-2.5,"z":null}'
+    original = r'{"x":[1,{"t":"\n"}],"t":"a\"\u00e9","n":12,"u":1.50,"d":-2.5,"z":null}'
     lines = damaged(original, '{}[]",:\\ \t-.0\'/', 20_000)
-    spec = TableSpec("t", (text("t"), Field("n", "int"), Field("d", "decimal(18,0)")))
+    spec = TableSpec("t", (text("t"), text("u"), Field("n", "int"), Field("d", "decimal(18,0)")))
     texts = spark.createDataFrame([(line, line) for line in lines], ["given", "line"])
     for row in check_records(texts, JsonFeed(spec)).collect():
         record = _strict_record(row.given)
         assert (row.problem == "malformed") == (record is None), row.given
         if row.problem is None:
-            if isinstance(record.get("t", ""), str):
-                assert row.t == record.get("t"), row.given
+            spelt = json.loads(row.given, parse_float=str, parse_int=str)
+            for key in ("t", "u"):
+                if not isinstance(spelt.get(key), list | dict):
+                    assert row[key] == spelt.get(key), row.given
             for key in ("n", "d"):
                 value = None if record.get(key, "") == "" else Decimal(record[key])
                 assert row[key] == (value and value.quantize(1, ROUND_HALF_UP)), row.given

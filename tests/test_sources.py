@@ -14,6 +14,8 @@ import pytest
 from starloom import Field, TableSpec
 from starloom.plans import staging
 from starloom.queries import arrivals, arrivals_sql, scans
+from starloom.queries.revenue import monthly_revenue
+from starloom.queries.staging import stage_templated_prefix
 from starloom.schema import text
 from starloom.session import settings
 from starloom.sources import archive, delimited, json_records, labels
@@ -21,7 +23,7 @@ from starloom.sources.delimited import Dialect
 from starloom.sources.files import FileSet, read_lines, read_numbered_lines, read_whole_files
 from starloom.sources.json_records import JsonFeed
 from starloom.sources.sas import read_sas
-from tests.odd_rows import LABEL_TEXT
+from tests.odd_rows import JSON_LITERALS, LABEL_TEXT
 from tests.support import assert_matches_sql, bag, final_plan, write_files
 
 NOTES = TableSpec("notes", (text("title"), Field("size", "decimal(18,0)")))
@@ -68,11 +70,14 @@ def test_a_long_file_is_restored_in_pieces_that_repeat_its_header(spark, tmp_pat
     assert len(list((tmp_path / "d").iterdir())) == 3
     fields = delimited.read_fields(spark, files, ["title"]).select("file_key", "title")
     assert bag(fields) == bag((key, line) for key, number, line in rows if number > 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert bag(read_numbered_lines(spark, files)) == bag(rows)
 
 
 def test_whole_files_survive_being_restored_and_read(spark, tmp_path):
     keys = ["a/ü b.json", "c", "day=1/x#2?,~[*]{%}.json"]
-    bodies = spark.createDataFrame([(key, "x\r\n\ty") for key in keys], ["file_key", "body"])
+    rows = [(key, "x\r\n\ty") for key in keys] + [(f"empty/{key}", "") for key in keys]
+    bodies = spark.createDataFrame(rows, ["file_key", "body"])
     files = archive.restore_files(bodies, "body", str(tmp_path / "a folder"))
     assert bag(read_whole_files(spark, files)) == bag(bodies)
 
@@ -149,7 +154,54 @@ def test_json_numbers_keep_every_digit_and_broken_text_is_malformed(spark):
     lines = spark.createDataFrame([(line, line) for line in cases], ["given", "line"])
     checked = json_records.check_records(lines, JsonFeed(NOTES))
     assert {row.given: (row.size, row.problem) for row in checked.collect()} == cases
-    assert final_plan(checked.where("problem IS NULL AND size > 0")).count("from_json") == 1
+    # One parse for all records and a guarded one for the doubtful; a filter repeats neither.
+    plan = final_plan(checked.where("problem IS NULL AND size > 0"))
+    assert (plan.count("from_json"), plan.count("THEN cast(from_json")) == (2, 1)
+
+
+def test_values_of_other_kinds_keep_their_spelling_in_a_text_column(spark):
+    cases = {literal: literal for literal in JSON_LITERALS} | {'"1.50 \\u00e9"': "1.50 é"}
+    lines = [(given, f'{{"title": {given}, "size": 2.5}}') for given in cases]
+    texts = spark.createDataFrame(lines, ["given", "line"])
+    checked = json_records.check_records(texts, JsonFeed(NOTES)).where("size = 3")
+    assert {row.given: row.title for row in checked.collect()} == cases
+
+
+def test_rejects_have_their_place_and_hidden_files_are_reported(warehouse, tmp_path):
+    contents = {"a.json": '{"title": "a"}\n\n{\n', "_b.json": "{}", "d/.e/f": "{}", "_SUCCESS": ""}
+    table = warehouse.create(NOTES)
+    staging.stage_json(table, write_files(tmp_path / "in", contents), JsonFeed(NOTES))
+    assert bag(table.read()) == {("a", None): 1}
+    assert bag(table.quarantine().select("file_key", "line_no", "problem")) == bag(
+        [("a.json", 3, "malformed"), *((key, None, "hidden_file") for key in ("_b.json", "d/.e"))]
+    )
+
+
+def test_a_prefix_without_files_empties_a_table_only_if_allowed(warehouse, tmp_path):
+    table, files = warehouse.create(NOTES), write_files(tmp_path / "in", {"logs/a": "{}"})
+    staging.stage_json(table, files, JsonFeed(NOTES))
+    with pytest.raises(FileNotFoundError, match="lgos/"):
+        staging.stage_json(table, replace(files, prefix="lgos/"), JsonFeed(NOTES))
+    assert table.read().count() == 1
+    staging.stage_json(table, replace(files, prefix="lgos/"), JsonFeed(NOTES), allow_empty=True)
+    assert table.read().count() == 0
+
+
+def test_an_unusable_key_outside_the_prefix_does_not_matter(spark, tmp_path):
+    rows = [("log_data/2025/02/01/a", 1, '{"ts": 1}'), ("log_data/" + "x" * 300, 1, "{}")]
+    lines = spark.createDataFrame(rows, ["file_key", "line_no", "line"])
+    lines.write.parquet(str(tmp_path / "event_lines.parquet"))
+    assert [row.ts for row in stage_templated_prefix(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_amounts_that_are_all_numbers_are_still_summed_exactly(spark, tmp_path):
+    paid = ["1234567890123456.78", "0.00499999999999999999"]
+    header = "payment_id;customer_id;staff_id;rental_id;amount;payment_date"
+    lines = [header, "\u3000", *(f"1;1;1;1;{amount};2024-03-01 10:00:00" for amount in paid)]
+    rows = [("p.csv", number, line) for number, line in enumerate(lines, 1)]
+    frame = spark.createDataFrame(rows, ["file_key", "line_no", "line"])
+    frame.write.parquet(str(tmp_path / "payment_lines.parquet"))
+    assert bag(monthly_revenue(spark, str(tmp_path))) == {(3, 2, Decimal(paid[0])): 1}
 
 
 def test_path_lists_are_validated(spark, tmp_path):
@@ -176,6 +228,7 @@ def test_the_last_of_a_repeated_key_counts_in_the_census(spark):
     census = json_records.key_census(spark.createDataFrame([(line,)], ["line"]), JsonFeed(NOTES))
     kinds = {"title": "string", "x": "object", "z": "null", "": "boolean"}
     assert bag(census) == bag((key, kind, 1, key == "title") for key, kind in kinds.items())
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_label_blocks(spark):
@@ -247,6 +300,32 @@ def test_sas_files_with_other_columns_are_united(spark, data_dir, tmp_path):
     )
 
 
+def test_every_unreadable_sas_file_is_stored_and_none_adds_a_column(warehouse, data_dir, tmp_path):
+    usual = max(_sas_files(data_dir).values(), key=len)
+    bad = {f"message {number}": b"timed out" for number in range(24)}
+    bad |= {"empty": b"", "cut": usual.replace(b"fltno", b"route")[:-100]}
+    bad["retyped and cut"] = _with_a_number_as_text(usual)[:-100]
+    rows = staging.sas_records(warehouse, write_files(tmp_path / "in", {"usual": usual, **bad}))
+    assert bag(rows) == _as_bag(_read_one_by_one({"usual": usual}))
+    assert bag(warehouse.sql("SELECT file_key FROM unreadable_files")) == bag(zip(bad))
+
+
+def _with_a_number_as_text(content: bytes) -> bytes:
+    """The file with its first column declared as one byte of text, which is always zero."""
+    entry = content.index(b"\xfc" + b"\xff" * 7) + 16
+    changed = bytearray(content)
+    changed[entry + 8], changed[entry + 14] = 1, 2
+    return bytes(changed)
+
+
+def test_a_sas_file_whose_types_are_outvoted_is_reported(spark, data_dir, tmp_path):
+    usual = dict.fromkeys("ab", max(_sas_files(data_dir).values(), key=len))
+    files = write_files(tmp_path, {**usual, "c": _with_a_number_as_text(usual["a"])})
+    scan = read_sas(spark, files)
+    assert bag(scan.rows) == _as_bag(_read_one_by_one(usual))
+    assert bag(scan.unreadable) == {("c", "the column cicid has another type than it should"): 1}
+
+
 def test_sas_records_join_the_stored_arrivals(spark, data_dir, tmp_path):
     newer = tmp_path / "newer.parquet"
     _read_one_by_one(_sas_files(data_dir)).drop(columns="file_key").to_parquet(newer, index=False)
