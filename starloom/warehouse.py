@@ -7,7 +7,7 @@ Every load is one ordinary Spark write into a folder of its own:
 
 A load counts once Spark has put its `_SUCCESS` marker there. So a failed load changes nothing, a
 load may read the table that it replaces, and a frame that was read earlier keeps its rows.
-Nothing is ever deleted. A table takes one writer at a time.
+Only `reclaim` deletes anything. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,27 +15,33 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection
 from enum import StrEnum
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
 from starloom.functions.columns import column, ddl, quoted
 from starloom.operators.conform import CHECK_COLUMNS, REJECT_DETAILS, conform, fail_on_problem
-from starloom.operators.frames import empty_frame
+from starloom.operators.frames import empty_frame, union_all
 from starloom.schema import TableSpec
 from starloom.session import LOAD_SETTINGS, defaults, listing_settings
 
 log = logging.getLogger(__name__)
 
 _DECLARATION = "_table.json"
+# A compaction is a replacing load with this start to its id. It also takes over the quarantine,
+# and lists the loads that it stands for in a file, so nothing before it is ever needed again.
+_COMPACTION = "compaction."
+_ABSORBED = "_absorbed.txt"
+_STORED_DETAILS = {**REJECT_DETAILS, "first_load": "string"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many paths, Spark lists them without starting a job.
 _FEW_PATHS = 32
-_RESERVED_COLUMNS = {"load", "verdict", *CHECK_COLUMNS}
+_RESERVED_COLUMNS = {"load", "first_load", "verdict", *CHECK_COLUMNS}
 # The types whose values Python spells as Spark does in a folder name.
 _PARTITION_TYPES = ("date", "int", "bigint", "string")
 
@@ -57,6 +63,10 @@ class Load(NamedTuple):
     def folder(self) -> str:
         return f"load={self.number:06d}-{self.mode}-{self.load_id}"
 
+    @property
+    def is_compaction(self) -> bool:
+        return self.load_id.startswith(_COMPACTION)
+
     @classmethod
     def of_folder(cls, name: str) -> Load:
         number, mode, load_id = name.removeprefix("load=").split("-", 2)
@@ -69,6 +79,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
+        # The load folders that this object has made. No others are ever removed.
+        self.own_folders: set[str] = set()
 
     def create(self, spec: TableSpec) -> StoredTable:
         """Create a table if it is missing. An existing one keeps its rows and must match `spec`."""
@@ -103,6 +115,10 @@ class Warehouse:
                 self.table(name).read().createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
+    def reclaim(self) -> list[str]:
+        """`StoredTable.reclaim` for every table."""
+        return [left for name in self.table_names() for left in self.table(name).reclaim()]
+
 
 class StoredTable:
     """A table of a warehouse; get one from `Warehouse.create` or `Warehouse.table`."""
@@ -117,17 +133,32 @@ class StoredTable:
         return self._scan(self._current_folders(partitions), self.spec.types)
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load stored."""
-        return self._scan(self._folders(self.loads(load_id), "accepted"), self.spec.types)
+        """The rows that one load stored. Raises LookupError if `reclaim` has merged them away."""
+        loads = self._kept_loads(load_id)
+        if loads and loads[-1].load_id != load_id:
+            absorbed = self._absorbed(loads)
+            if all(load.load_id != load_id for load in absorbed):
+                loads = []
+            elif absorbed[-1][1:] != (Mode.REPLACE, load_id):
+                raise LookupError(f"{self.spec.name}: load {load_id} has been reclaimed")
+        return self._scan(self._folders(loads[-1:], "accepted"), self.spec.types)
+
+    def read_all_files(self, verdict: str = "accepted") -> DataFrame:
+        """The accepted or the rejected rows of every file, whether current or not."""
+        return self._scan(self._folders(self._begun_loads(), verdict), self.spec.types)
 
     def quarantine(self, load_id: str | None = None) -> DataFrame:
         """The rows that all loads, or one, rejected, with their problem, origin and `load`."""
-        types = {**self.spec.types, **REJECT_DETAILS, "load": "string"}
-        return self._scan(self._folders(self.loads(load_id), "rejected"), types)
+        types = {**self.spec.types, **_STORED_DETAILS, "load": "string"}
+        rows = self._scan(self._folders(self._kept_loads(load_id), "rejected"), types)
+        rows = rows.withColumn("load", F.coalesce("first_load", "load")).drop("first_load")
+        return rows if load_id is None else rows.where(F.split("load", "-", 3)[2] == load_id)
 
     def loads(self, load_id: str | None = None) -> list[Load]:
-        """The finished loads, oldest first, or the one with `load_id`."""
-        return sorted(self._finished_loads(load_id))
+        """The finished loads, oldest first, or the one with `load_id`; reclaimed ones too."""
+        kept = self._kept_loads(load_id)
+        made = [*self._absorbed(kept), *(load for load in kept if not load.is_compaction)]
+        return [load for load in made if load_id in (None, load.load_id)]
 
     def has_load(self, load_id: str | None) -> bool:
         return load_id is not None and bool(self.loads(load_id))
@@ -136,9 +167,34 @@ class StoredTable:
         return bool(self._current_folders())
 
     def superseded_folders(self) -> list[str]:
-        """The folders of rows that later loads replaced, for a retention job to expire."""
-        stored = set(self._folders(self.loads(), "accepted"))
-        return [self.folder.child(name) for name in sorted(stored - set(self._current_folders()))]
+        """The folders that later loads or `reclaim` made needless, for their owner to expire."""
+        kept = self._kept_loads()
+        replaced = set(self._folders(kept, "accepted")) - set(self._current_folders())
+        horizon = kept[0].number if kept and kept[0].is_compaction else 0
+        absorbed = [load.folder for load in self._begun_loads() if load.number < horizon]
+        return [self.folder.child(name) for name in [*absorbed, *sorted(replaced)]]
+
+    def reclaim(self) -> list[str]:
+        """Merge the rows and the quarantine into one load of few files, and free what it can.
+
+        Rows, quarantine and the ids of finished loads stay as they are. Nothing is removed until
+        the merged load counts, so a stop loses nothing; frames read earlier must be read anew.
+        Only folders that this Warehouse object made are removed. Those of earlier runs are never
+        read again, and are returned for their owner to expire.
+        """
+        begun, kept = self._begun_loads(), self._kept_loads()
+        if len(begun) > 1 and not (kept == begun[-1:] and kept[0].is_compaction):
+            load = self._begin(Mode.REPLACE, _COMPACTION + uuid.uuid4().hex[:12])
+            absorbed = "".join(f"{finished.folder}\n" for finished in self.loads())
+            self.folder.make(load.folder)
+            self.folder.write_text(f"{load.folder}/{_ABSORBED}", absorbed)
+            rejects = self.quarantine().withColumnRenamed("load", "first_load")
+            rows = union_all([self.read(), rejects])
+            self._write(rows if self.spec.partition_by else rows.hint("rebalance"), load)
+            for earlier in begun:
+                if self.folder.child(earlier.folder) in self.warehouse.own_folders:
+                    self.folder.remove(earlier.folder)
+        return self.superseded_folders()
 
     def load(
         self,
@@ -178,11 +234,12 @@ class StoredTable:
             raise ValueError(f"{self.spec.name} is not partitioned")
         if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id holds only letters, digits, '_', '.' and '-': {load_id!r}")
+        if load_id is not None and load_id.startswith(_COMPACTION):
+            raise ValueError(f"load ids that start with {_COMPACTION!r} are reserved")
         if self.has_load(load_id):
             log.info("%s: load %s has already finished", self.spec.name, load_id)
             return
-        begun = max((load.number for load in self._begun_loads()), default=0)
-        load = Load(begun + 1, Mode(mode), load_id or uuid.uuid4().hex[:12])
+        load = self._begin(Mode(mode), load_id or uuid.uuid4().hex[:12])
         if partitions:
             for name in {folder.split("/", 1)[1] for folder in self._current_folders(partitions)}:
                 self.folder.make(f"{load.folder}/{name}")
@@ -191,12 +248,18 @@ class StoredTable:
         self._write(checked, load)
         log.info("%s: finished %s", self.spec.name, load.folder)
 
+    def _begin(self, mode: Mode, load_id: str) -> Load:
+        begun = max((load.number for load in self._begun_loads()), default=0)
+        load = Load(begun + 1, mode, load_id)
+        self.warehouse.own_folders.add(self.folder.child(load.folder))
+        return load
+
     def _write(self, checked: DataFrame, load: Load) -> None:
         """Write accepted and rejected rows in one pass over the source."""
         given, partition = checked.columns, self.spec.partition_by
         fits = "problem IS NULL" if "problem" in given else "true"
         columns = {f.name: f"CAST({quoted(f.name)} AS {f.type})" for f in self.spec.fields}
-        for name in REJECT_DETAILS:
+        for name in _STORED_DETAILS:
             if name in given and name not in columns:
                 columns[name] = f"IF({fits}, NULL, {name})"
         layout = {"verdict": f"IF({fits}, 'accepted', 'rejected')"}
@@ -215,27 +278,54 @@ class StoredTable:
     def _begun_loads(self) -> list[Load]:
         return sorted(map(Load.of_folder, self.folder.glob("load=*")))
 
-    def _finished_loads(self, load_id: str | None = None) -> Iterator[Load]:
-        """Newest first. If an abandoned attempt finished after all, only its retry counts."""
-        seen = set()
+    def _inside(self, loads: list[Load], pattern: str) -> dict[Load, list[str]]:
+        """What matches `pattern` in the folder of each load, from one call to the file system."""
+        found: dict[str, list[str]] = {load.folder: [] for load in loads}
+        if loads:
+            names = "{" + ",".join(found) + "}" if len(found) <= _FEW_PATHS else "load=*"
+            for path in self.folder.glob(f"{names}/{pattern}"):
+                found.get(path.partition("/")[0], []).append(path)
+        return dict(zip(loads, found.values()))
+
+    def _finished_since(
+        self, is_start: Callable[[Load], bool], load_id: str | None = None
+    ) -> list[Load]:
+        """The last finished load that `is_start`, if any, and the finished ones after it.
+
+        If an abandoned attempt finished after all, only its retry counts.
+        """
+        wanted = []
         for load in reversed(self._begun_loads()):
-            wanted = load_id in (None, load.load_id) and load.load_id not in seen
-            if wanted and self.folder.exists(f"{load.folder}/_SUCCESS"):
-                seen.add(load.load_id)
-                yield load
+            starts = is_start(load) and self.folder.exists(f"{load.folder}/_SUCCESS")
+            if starts or load_id in (None, load.load_id):
+                wanted.append(load)
+            if starts:
+                break
+        markers = self._inside(wanted[::-1], "_SUCCESS")
+        return sorted({load.load_id: load for load, found in markers.items() if found}.values())
+
+    def _kept_loads(self, load_id: str | None = None) -> list[Load]:
+        return self._finished_since(lambda load: load.is_compaction, load_id)
+
+    def _absorbed(self, kept: list[Load]) -> list[Load]:
+        if not kept or not kept[0].is_compaction:
+            return []
+        names = self.folder.read_text(f"{kept[0].folder}/{_ABSORBED}").split()
+        return list(map(Load.of_folder, names))
+
+    def _leaves(self, loads: list[Load], verdict: str) -> dict[Load, list[str]]:
+        return self._inside(loads, f"verdict={verdict}" + "/*=*" * bool(self.spec.partition_by))
 
     def _folders(self, loads: list[Load], verdict: str) -> list[str]:
-        leaves = f"verdict={verdict}/*=*" if self.spec.partition_by else f"verdict={verdict}"
-        return [folder for load in loads for folder in self.folder.glob(f"{load.folder}/{leaves}")]
+        return [folder for own in self._leaves(loads, verdict).values() for folder in own]
 
     def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
         """Walk back to the last replacement, leaving out partitions that were replaced since."""
         current, replaced = {}, set()
-        for load in self._finished_loads():
-            own = {f: unquote(f.rpartition("=")[2]) for f in self._folders([load], "accepted")}
+        loads = self._finished_since(lambda load: load.mode == Mode.REPLACE)
+        for load, folders in reversed(self._leaves(loads, "accepted").items()):
+            own = {folder: unquote(folder.rpartition("=")[2]) for folder in folders}
             current |= {folder: value for folder, value in own.items() if value not in replaced}
-            if load.mode == Mode.REPLACE:
-                break
             if load.mode == Mode.REPLACE_PARTITIONS:
                 replaced.update(own.values())
         if partitions is None:

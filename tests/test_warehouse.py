@@ -137,6 +137,51 @@ def test_replacing_partitions_leaves_the_files_of_the_others(warehouse, pets):
     assert "PartitionFilters: [isnotnull(name" in final_plan(table.read().where("name = 'Bo'"))
 
 
+@pytest.mark.parametrize("spec", [PETS, PETS_BY_NAME])
+def test_reclaiming_frees_files_and_keeps_rows_rejects_and_load_ids(warehouse, pets, spec):
+    table = warehouse.create(spec)
+    table.load(pets((1, "Old"), (None, "Tom")), load_id="first")
+    table.load(pets((2, "Bo")), Mode.REPLACE, load_id="second")
+    for number in (3, 4):
+        table.load(pets((number, "Bo"), (None, "Al")))
+        before = bag(table.read()), bag(table.quarantine()), table.loads()
+        assert warehouse.reclaim() == [] and len(table.folder.glob("load=*")) == 1
+        assert (bag(table.read()), bag(table.quarantine()), table.loads()) == before
+    table.load(pets((1, "Old")), load_id="first")
+    assert bag(table.read_all_files()) == bag([(2, "Bo"), (3, "Bo"), (4, "Bo")])
+    assert len(table.read().inputFiles()) == 1
+    assert bag(table.quarantine("first").select("raw_record")) == {('{"name":"Tom"}',): 1}
+    with pytest.raises(LookupError, match="reclaimed"):
+        table.read_load("second")
+
+
+def test_a_stop_while_reclaiming_loses_nothing(warehouse, pets, monkeypatch):
+    table = warehouse.create(PETS)
+    for number in (1, 2):
+        table.load(pets((number, "Bo")), Mode.REPLACE, load_id=f"run{number}")
+    for owner, step in ((table, "_write"), (table.folder, "remove")):
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(owner, step, None)
+            table.reclaim()
+        assert bag(table.read()) == bag(table.read_load("run2")) == {(2, "Bo"): 1}
+
+
+def test_loads_of_earlier_runs_are_left_to_their_owner_but_never_listed_again(
+    warehouse, pets, monkeypatch
+):
+    table = warehouse.create(PETS)
+    for number in range(1, 2001):
+        folder = Path(table.folder.uri.removeprefix("file:"), f"load={number:06d}-append-{number}")
+        folder.mkdir()
+        (folder / "_SUCCESS").touch()
+    table.load(pets((1, "Rex")))
+    assert len(table.reclaim()) == 2000 and len(table.folder.glob("load=*")) == 2001
+    glob, patterns = table.folder.glob, []
+    monkeypatch.setattr(table.folder, "glob", lambda text: patterns.append(text) or glob(text))
+    assert bag(table.read()) == {(1, "Rex"): 1} and table.has_load("7")
+    assert len(patterns) == 5 and not any(text.startswith("load=*/") for text in patterns)
+
+
 def test_upsert_prefers_the_new_row_or_the_newest(warehouse, pets):
     table = warehouse.create(PETS)
     merge.upsert(table, pets((1, "m"), (2, "m"), (3, None)))
