@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import date_of, within_days
-from starloom.operators.conform import conform
+from starloom.operators.conform import accepted, conform, rejected
 from starloom.operators.frames import union_all
 from starloom.operators.joins import salted_join
 from starloom.operators.merge import append_new_keys, partition_sizes
@@ -61,13 +61,17 @@ def backfill_days(
     """Rebuild, from all `events`, each day that gains a fact row from the new ones.
 
     Returns those days. The files of all other days are neither read nor written, and doing it
-    again changes nothing.
+    again changes nothing: the quarantine gets only those rejected new rows that it lacks.
     """
-    gained = star.accepted_without_ids(daily_songplay_rows(events.where(is_new), catalog))
-    days = sorted(partition_sizes(gained, "play_date"))
-    # New events of other days give only rejected rows, which the quarantine should get too.
-    affected = events.where(is_new | within_days(F.col("ts"), days))
-    fact.load(daily_songplay_rows(affected, catalog), Mode.REPLACE_PARTITIONS)
+    new = materialize(conform(daily_songplay_rows(events.where(is_new), catalog), fact.spec))
+    days = sorted(partition_sizes(accepted(new), "play_date"))
+    # On its own, the range of `ts` lets the scan skip the events of other days.
+    rebuilt = daily_songplay_rows(events.where(within_days(F.col("ts"), days)), catalog)
+    # A quarantined row is stored under no day.
+    refused = rejected(new).drop("play_date")
+    unreported = refused.exceptAll(fact.quarantine().select(*refused.columns))
+    rows = union_all([accepted(conform(rebuilt, fact.spec)), unreported])
+    fact.store(rows, Mode.REPLACE_PARTITIONS)
     return days
 
 

@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from starloom.operators.conform import accepted
 from starloom.operators.merge import describe_changes
 from starloom.operators.profile import count_rows, per_table
-from starloom.plans import dimension_upkeep, fact_upkeep, star
-from starloom.plans.star_tables import SONG_FEED, SONGPLAYS, SONGS, USERS
+from starloom.plans import dimension_upkeep, fact_upkeep, space, star
+from starloom.plans.star_tables import SONG_FEED, SONGPLAYS, SONGS, TIME, USERS
 from starloom.queries.datasets import dataset, events_and_catalog, restored, scratch_warehouse
 from starloom.schema import TableSpec
 from starloom.sources.json_records import check_records, read_records
-from starloom.streaming.replay import monthly_deliveries
+from starloom.streaming.replay import deliveries
 from starloom.warehouse import Mode
 
 NEW_YEAR = "2025-01-01"
+_USER_COLUMNS = ("userid", "firstname", "lastname", "gender", "level")
+_FACT_COLUMNS = ("userid", "level", "sessionid", "location", "useragent", "ts", *star.TRACK)
 
 
 def _arrived_since(day: str) -> Column:
     return F.col("arrived_at") >= F.lit(day).cast("timestamp_ntz")
 
 
+def _delivered_plays(events: DataFrame, *columns: str) -> list[DataFrame]:
+    return deliveries(star.plays(events).select("arrived_at", "page", *columns))
+
+
 def load_fact_append(
     spark: SparkSession, data_dir: str, first_until: str = NEW_YEAR, second_from: str = "2024-12-25"
 ) -> DataFrame:
@@ -37,7 +43,7 @@ def load_fact_append(
 def load_dim_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """`users` after each month's descriptions were appended, whether or not it held them."""
     users = scratch_warehouse(spark).create(USERS)
-    for delivery in monthly_deliveries(dataset(spark, data_dir, "listen_events")):
+    for delivery in _delivered_plays(dataset(spark, data_dir, "listen_events"), *_USER_COLUMNS):
         users.load(star.user_rows(delivery), Mode.APPEND)
     return users.read()
 
@@ -84,8 +90,8 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with one row per playid, merged month by month. The last month comes twice."""
     events, catalog = events_and_catalog(spark, data_dir)
     fact = scratch_warehouse(spark).create(fact_upkeep.DAILY_SONGPLAYS)
-    deliveries = monthly_deliveries(events)
-    for delivery in deliveries + deliveries[-1:]:
+    months = _delivered_plays(events, *_FACT_COLUMNS)
+    for delivery in months + months[-1:]:
         fact_upkeep.merge_plays(fact, delivery, catalog)
     return fact.read().select(*SONGPLAYS.columns)
 
@@ -100,10 +106,35 @@ def fact_rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rematched.select("playid", "start_time", "userid", "songid", "artistid")
 
 
+def warehouse_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files of a warehouse that was loaded week by week, around reclaiming its space.
+
+    The first week's append is tried again afterwards, and is still known to have finished.
+    """
+    events, catalog = events_and_catalog(spark, data_dir)
+    warehouse = scratch_warehouse(spark)
+    staging = warehouse.create(TableSpec.of_types("staging", dict(events.dtypes)))
+    fact, time = warehouse.create(SONGPLAYS), warehouse.create(TIME)
+    weeks = deliveries(events, "week")
+    for number, delivery in enumerate(weeks):
+        staging.store(delivery, Mode.REPLACE)
+        fact.load(star.songplay_rows(staging.read(), catalog), load_id=f"week-{number}")
+        time.store(star.time_rows(fact.read()), Mode.REPLACE)
+    staging.truncate()
+    parts = {table.spec.name: space.Part(table) for table in (staging, fact, time)}
+    parts["quarantine"] = space.Part(fact, quarantined=True)
+    files_before = {name: part.count_files() for name, part in parts.items()}
+    warehouse.reclaim()
+    if weeks:
+        fact.load(star.songplay_rows(weeks[0], catalog), load_id="week-0")
+    return space.space_report(parts, files_before)
+
+
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user, upserted month by month."""
     users = scratch_warehouse(spark).create(dimension_upkeep.CURRENT_USERS)
-    for delivery in monthly_deliveries(dataset(spark, data_dir, "listen_events")):
+    events = dataset(spark, data_dir, "listen_events")
+    for delivery in _delivered_plays(events, *_USER_COLUMNS, "ts"):
         dimension_upkeep.upsert_users(users, delivery)
     return users.read()
 

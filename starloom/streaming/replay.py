@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.filesystem import Folder
+from starloom.filesystem import Folder, escape_glob
 from starloom.scratch import scratch_folder
 from starloom.session import LOAD_SETTINGS, defaults
 from starloom.sources.archive import restore_lines
@@ -18,14 +18,19 @@ def _arrival_month() -> Column:
     return F.trunc(F.col("arrived_at").cast("date"), "month").alias("month")
 
 
-def monthly_deliveries(events: DataFrame) -> list[DataFrame]:
-    """The events of each calendar month of `arrived_at`, oldest first, as pushed-down ranges."""
-    months = sorted(month for (month,) in events.select(_arrival_month()).distinct().collect())
-    starts = [f"TIMESTAMP_NTZ '{month}'" for month in months]
-    return [
-        events.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 1 MONTH")
-        for start in starts
-    ]
+def deliveries(events: DataFrame, period: str = "month") -> list[DataFrame]:
+    """The events of each calendar month or ISO week of `arrived_at`, oldest first.
+
+    Spark skips no Parquet data for a filter on a timestamp without zone. So the events are written
+    once, by period, and each delivery reads its own files. Pass only the rows and columns needed.
+    """
+    spark = events.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "deliveries"))
+    dated = events.withColumn("delivery", F.trunc(F.col("arrived_at").cast("date"), period))
+    with defaults(spark, LOAD_SETTINGS):
+        dated.write.mode("append").partitionBy("delivery").parquet(folder.uri)
+    paths = [escape_glob(folder.child(name)) for name in folder.glob("delivery=*")]
+    return [spark.read.schema(events.schema).parquet(path) for path in paths]
 
 
 def replay_events(

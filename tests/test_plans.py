@@ -7,7 +7,9 @@ import re
 import pytest
 
 from starloom.queries import all_queries
+from starloom.queries.datasets import dataset
 from starloom.session import settings
+from starloom.streaming.replay import deliveries
 from tests.support import assert_matches_sql, final_plan
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -24,6 +26,7 @@ JOINING = [
     "arrivals_port_climate",
     "fact_rematch_late_songs",
     "stage_strict_loads",
+    "artist_identity_groups",
 ]
 
 
@@ -53,3 +56,21 @@ def test_only_tracks_and_songs_pass_through_python_and_no_plays(spark, data_dir)
 )
 def test_reports_scan_their_input_once(spark, data_dir, name):
     assert final_plan(QUERIES[name](spark, data_dir)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["artist_transition_rank", "artist_recommendations"])
+def test_graph_jobs_give_the_same_rows_without_broadcasts(spark, odd_dir, name):
+    usual = sorted(QUERIES[name](spark, odd_dir).collect())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = sorted(QUERIES[name](spark, odd_dir).collect())
+    assert usual and [tuple(row) for row in shuffled] == [pytest.approx(tuple(r)) for r in usual]
+
+
+@pytest.mark.parametrize("period", ["month", "week"])
+def test_all_deliveries_together_scan_each_event_once(spark, data_dir, period):
+    events, scanned = dataset(spark, data_dir, "listen_events").select("arrived_at"), 0
+    for delivery in deliveries(events, period):
+        delivery.collect()
+        scan = delivery._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned += scan.metrics().apply("numOutputRows").value()
+    assert scanned == events.count()

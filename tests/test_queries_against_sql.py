@@ -7,7 +7,8 @@ import importlib
 import pytest
 
 from starloom.queries import all_queries
-from tests.support import assert_matches_sql
+from starloom.queries.common_sql import STAR, with_
+from tests.support import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -15,7 +16,8 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 
-# These are estimates, models or readers of binary files, and have tests of their own.
+# These are estimates, models, readers of binary files or counts of files,
+# and have tests of their own.
 WITHOUT_SQL = {
     "arrivals_to_date",
     "artist_recommendations",
@@ -28,6 +30,7 @@ WITHOUT_SQL = {
     "preview_limit",
     "quantile_profile_approx",
     "sas7bdat_scan",
+    "warehouse_reclaim",
 }
 
 
@@ -45,5 +48,14 @@ def test_query_matches_sql(spark, request, name, folder):
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL | {"csv_scan_header", "monthly_revenue"}))
 def test_data_dependent_queries_keep_their_columns_without_data(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
-    per_column = name in ("distinct_count_approx", "quantile_profile_approx")
-    assert len(result.columns) > 1 and bool(result.collect()) == per_column
+    fixed_rows = name in ("distinct_count_approx", "quantile_profile_approx", "warehouse_reclaim")
+    assert len(result.columns) > 1 and bool(result.collect()) == fixed_rows
+
+
+def test_a_reclaimed_warehouse_has_only_its_current_rows_on_disk(spark, odd_dir):
+    counts = with_(STAR) + "SELECT (SELECT count(*) FROM fact), (SELECT count(*) FROM joined)"
+    plays, joined = (column[0].as_py() for column in run_sql(counts, odd_dir).columns)
+    expected = {"staging": 0, "songplays": plays, "time": plays, "quarantine": joined - plays}
+    rows = QUERIES["warehouse_reclaim"](spark, odd_dir).collect()
+    assert {row.table_name: row.row_count for row in rows} == expected
+    assert all(r.rows_on_disk == r.row_count and r.files_after <= 1 <= r.files_before for r in rows)
