@@ -68,7 +68,7 @@ def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current level, first and last play and number of plays."""
     events, columns = dataset(spark, data_dir, "listen_events"), ["page", "userid", "ts", "level"]
     job = partial(listening.update_user_state, partitions=spark.sparkContext.defaultParallelism)
-    return _replayed(events, columns, listening.USER_STATE, job)
+    return _replayed(events, columns, listening.USER_STATE, job).drop("bucket")
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.clock import HOUR_MS, MINUTE_MS, date_of, millis_of, timestamp_of
+from starloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, date_of, millis_of, timestamp_of
 from starloom.functions.columns import total
 from starloom.operators.merge import add_totals, append_new_rows, partition_sizes, upsert
 from starloom.operators.sequences import merge_intervals
@@ -56,10 +56,14 @@ USER_STATE = TableSpec(
         Field("first_play", "timestamp_ntz"),
         Field("last_play", "timestamp_ntz"),
         Field("plays", "bigint"),
+        Field("bucket", "int"),
     ),
     key=("userid",),
+    partition_by="bucket",
 )
 
+# A spell is stored under its first day if it ends by the next. The few longer ones are stored
+# under null. So the spells that reach a day are found without a look at any other day's.
 LISTENING_SPELLS = TableSpec(
     "listening_spells",
     (
@@ -67,10 +71,10 @@ LISTENING_SPELLS = TableSpec(
         Field("started_at", "timestamp_ntz"),
         Field("ended_at", "timestamp_ntz"),
         Field("plays", "bigint"),
-        Field("start_date", "date"),
+        Field("stored_day", "date"),
     ),
     key=("userid", "started_at"),
-    partition_by="start_date",
+    partition_by="stored_day",
 )
 
 DELIVERY_CHECKS = TableSpec(
@@ -132,8 +136,13 @@ def store_unique_events(table: StoredTable, events: DataFrame) -> None:
     drain(dated, table, lambda rows, load_id: append_new_rows(table, rows, load_id=load_id))
 
 
-def update_user_state(users: StoredTable, events: DataFrame, partitions: int | None = None) -> None:
-    """Keep USER_STATE current. The level is that of the latest play, not of the last delivered."""
+def update_user_state(
+    users: StoredTable, events: DataFrame, partitions: int | None = None, buckets: int = 32
+) -> None:
+    """Keep USER_STATE current. The level is that of the latest play, not of the last delivered.
+
+    A batch reads and rewrites only the `buckets` of its users. Their number must never change.
+    """
     per_user = star.plays(events, "userid", "ts").groupBy("userid")
     state = per_user.agg(
         F.max(F.struct("ts", "level")).level.alias("level"),
@@ -141,7 +150,8 @@ def update_user_state(users: StoredTable, events: DataFrame, partitions: int | N
         timestamp_of(F.max("ts")).alias("last_play"),
         F.count("*").alias("plays"),
     )
-    _mirror_state(state, users, partitions)
+    bucket = F.pmod(F.hash("userid"), F.lit(buckets))
+    _mirror_state(state.withColumn("bucket", bucket), users, partitions)
 
 
 def update_delivery_checks(checks: StoredTable, events: DataFrame) -> None:
@@ -160,7 +170,9 @@ def update_delivery_checks(checks: StoredTable, events: DataFrame) -> None:
 
 def _mirror_state(state: DataFrame, table: StoredTable, partitions: int | None) -> None:
     def load_batch(changed: DataFrame, load_id: str) -> None:
-        upsert(table, changed, load_id=load_id)
+        # An upsert by partition reads its rows twice, and the state must move on only once.
+        rows = materialize(changed) if table.spec.partition_by else changed
+        upsert(table, rows, load_id=load_id)
 
     drain(state, table, load_batch, stateful=True, partitions=partitions)
 
@@ -172,13 +184,14 @@ def update_listening_spells(
 
     def load_batch(played: DataFrame, load_id: str) -> None:
         new = materialize(merge_intervals(played, ["userid"], gap_ms))
-        days = _days_of_nearby_spells(spells, new, gap_ms) if spells.has_files() else set()
+        days = _days_of_nearby_spells(new, gap_ms) if spells.has_files() else set()
         stored = spells.read(days).select(
             "userid", millis_of(F.col("started_at")), millis_of(F.col("ended_at")), "plays"
         )
         start, end = F.col("start"), F.col("end")
+        day = F.when(F.datediff(date_of(end), date_of(start)) <= 1, date_of(start))
         merged = merge_intervals(new.union(stored), ["userid"], gap_ms).select(
-            "userid", timestamp_of(start), timestamp_of(end), "weight", date_of(start)
+            "userid", timestamp_of(start), timestamp_of(end), "weight", day
         )
         rows = merged.toDF(*spells.spec.columns)
         spells.store(rows, Mode.REPLACE_PARTITIONS, load_id=load_id, partitions=days)
@@ -187,16 +200,10 @@ def update_listening_spells(
     drain(star.plays(events, "userid", "ts").selectExpr(*as_interval), spells, load_batch)
 
 
-def _days_of_nearby_spells(spells: StoredTable, new: DataFrame, gap_ms: int) -> set[dt.date]:
-    """The days within the gap of a new interval, and the start days of spells that reach them."""
+def _days_of_nearby_spells(new: DataFrame, gap_ms: int) -> set[dt.date | None]:
+    """Every `stored_day` that can hold a spell within the gap of a new interval."""
     start, end = F.col("start"), F.col("end")
-    first = F.coalesce(date_of(start - gap_ms), date_of(start))
+    first = F.coalesce(date_of(start - gap_ms - DAY_MS), date_of(start))
     last = F.coalesce(date_of(end + gap_ms), date_of(end))
-    near = partition_sizes(new.select(F.explode(F.sequence(first, last)).alias("day")), "day")
-    if not near:
-        return set()
-    # Parquet statistics skip the files whose spells all ended before the first of these days.
-    recent = spells.read().where(f"ended_at >= TIMESTAMP_NTZ '{min(near)}'")
-    covered = F.explode(F.sequence("start_date", F.col("ended_at").cast("date"))).alias("day")
-    reaching = recent.select("start_date", covered).where(F.col("day").isin(*near))
-    return {*near, *partition_sizes(reaching, "start_date")}
+    near = new.select(F.explode(F.sequence(first, last)).alias("day"))
+    return {None, *partition_sizes(near, "day")}

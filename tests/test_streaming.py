@@ -83,6 +83,37 @@ def test_a_late_play_joins_spells_across_midnight(warehouse, deliver):
     )
 
 
+def test_a_spell_of_several_days_is_lengthened_from_its_end(warehouse, deliver):
+    spells = warehouse.create(listening.LISTENING_SPELLS)
+    plays = [event(ts=step * listening.SPELL_GAP_MS) for step in range(200)]
+    for delivery in (plays[:60], plays[60:-1], plays[-1:]):
+        listening.update_listening_spells(spells, deliver(*delivery))
+    assert bag(spells.read().select("started_at", "plays")) == {(dt.datetime(1970, 1, 1), 200): 1}
+
+
+@pytest.mark.parametrize(
+    ("spec", "update"),
+    [
+        (listening.LISTENING_SPELLS, listening.update_listening_spells),
+        (listening.USER_STATE, listening.update_user_state),
+    ],
+)
+def test_one_play_of_1970_neither_reads_nor_rewrites_the_table(
+    warehouse, deliver, monkeypatch, spec, update
+):
+    table = warehouse.create(spec)
+    update(table, deliver(*(event(f"2024-12-{day}", userid=day) for day in range(10, 30))))
+    files, read, opened = set(table.read().inputFiles()), table.read, set()
+
+    def spy(*partitions):
+        opened.update(read(*partitions).inputFiles())
+        return read(*partitions)
+
+    monkeypatch.setattr(table, "read", spy)
+    update(table, deliver(event("1970-01-01", userid=10)))
+    assert len(files) > 10 and len(opened) <= 3 and len(files - set(read().inputFiles())) <= 3
+
+
 def test_a_backlog_taken_in_several_batches_gives_the_same_state(warehouse, deliver, monkeypatch):
     monkeypatch.setattr("starloom.sources.files._STREAM_OPTIONS", {"maxFilesPerTrigger": 1})
     checks = warehouse.create(listening.DELIVERY_CHECKS)
