@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import side_by_side
 from starloom.operators.conform import conform
-from starloom.operators.quality import row_counts
-from starloom.plans import star, star_run
+from starloom.operators.quality import EmptyTableError, row_counts
+from starloom.plans import recovery, star, star_run
 from starloom.plans.star_tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from starloom.queries.datasets import dataset, events_and_catalog, restored, scratch_warehouse
 from starloom.schema import TableSpec
@@ -101,6 +102,16 @@ def star_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_run.quarantine_summary(_built_warehouse(spark, data_dir))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a run, what became of each refused log record when it was mended and replayed twice."""
+    warehouse = scratch_warehouse(spark)
+    # The gate may fail just because every play was refused, which is what a replay is for.
+    with suppress(EmptyTableError):
+        star_run.run_star(warehouse, *_logs_and_songs(spark, data_dir))
+    recovery.replay_quarantine(warehouse)
+    return recovery.replay_quarantine(warehouse).read().select(*recovery.REPORT)
+
+
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table when the seven are created again after the catalogue was staged."""
     warehouse = scratch_warehouse(spark)

@@ -1,8 +1,11 @@
 """What the queries of `star` return, in DuckDB SQL."""
 
 from starloom.queries.common_sql import (
+    EVENT_RECORDS,
     FACT_COLUMNS,
+    MATCH,
     SONG_FITS,
+    SONG_RECORDS,
     STAGED_STAR,
     STAR,
     USER_FITS,
@@ -133,3 +136,17 @@ STAR_FLAT_TABLE = f"""{with_(STAR)}
            (SELECT min(title) FROM song_catalog WHERE song_id = f.songid) AS title,
            (SELECT min(artist_name) FROM song_catalog WHERE artist_id = f.artistid) AS artist_name
     FROM fact f"""
+
+QUARANTINE_REPLAY = f"""{with_(EVENT_RECORDS, SONG_RECORDS)},
+    mended AS (
+        SELECT * REPLACE (left(song, 256) AS song, left(artist, 256) AS artist),
+               CASE WHEN fault[1] = 'malformed' THEN 'malformed'
+                    WHEN page IS DISTINCT FROM 'NextSong' THEN 'no_play'
+                    WHEN userid IS NULL OR sessionid IS NULL OR ts IS NULL THEN 'incomplete'
+                    ELSE 'loaded' END AS outcome
+        FROM event_records WHERE fault IS NOT NULL)
+    SELECT file_key, line_no, outcome, if(outcome = 'malformed', NULL, unfit) AS mended_columns,
+           if(outcome = 'loaded',
+              greatest((SELECT count(*) FROM sound_song_records c WHERE {MATCH}), 1),
+              0) AS fact_rows
+    FROM mended p"""

@@ -6,13 +6,14 @@ import datetime as dt
 import json
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom import Warehouse
 from starloom.operators.quality import EmptyTableError, require_rows
-from starloom.plans import fact_upkeep, star, star_run
+from starloom.plans import fact_upkeep, recovery, star, star_run
 from starloom.plans.star_tables import EVENT_FEED, SONGPLAYS
 from starloom.session import settings
 from starloom.sources.files import FileSet
@@ -72,10 +73,32 @@ def test_scheduled_runs_accumulate_the_fact_once_each(warehouse, sources, rebuil
         run_time = dt.date(2025, month, 1)
         star_run.run_star(warehouse, logs, songs, run_time=run_time, rebuild_time=rebuild_time)
     assert _sizes(warehouse).items() >= {"songplays": 3, "users": 1, "time": 3}.items()
+    with pytest.raises(FileNotFoundError, match="2025/03/"):
+        star_run.run_star(warehouse, logs, songs, run_time=dt.date(2025, 3, 1))
+    assert warehouse.table("users").read().count() == 1
+    write_files(Path(logs.root), {"2025/03/a.json": _play(4, page="Home")})
     with pytest.raises(EmptyTableError, match="users"):
         star_run.run_star(warehouse, logs, songs, run_time=dt.date(2025, 3, 1))
 
 
+def test_refused_plays_are_recovered_once_also_across_a_stop(warehouse, sources, monkeypatch):
+    write_files(Path(sources[0].root), {"late.json": _play(8, status="ok") + _play("n/a")})
+    star_run.run_star(warehouse, *sources, stop_after="fact")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(star, "songplay_rows", None)
+        recovery.replay_quarantine(warehouse)
+    for _ in range(2):
+        replayed = recovery.replay_quarantine(warehouse)
+    assert bag(replayed.read().select(*recovery.REPORT)) == bag(
+        [
+            ("2025/02/a.json", 2, "malformed", None, 0),
+            ("late.json", 1, "loaded", "status", 1),
+            ("late.json", 2, "incomplete", "sessionid,userid", 0),
+        ]
+    )
+    assert bag(warehouse.sql("SELECT userid FROM songplays")) == bag(zip([1, 2, 3, 8]))
+
+
 def test_a_run_that_resumes_after_a_later_one_uses_its_own_staged_rows(warehouse, sources):
     logs, songs = replace(sources[0], prefix="{year}/{month}/"), sources[1]
     january, february = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
@@ -138,6 +161,7 @@ def test_a_backfill_leaves_other_days_alone_and_can_be_repeated(warehouse, event
     at_once = warehouse.create(replace(fact.spec, name="at_once"))
     at_once.load(fact_upkeep.daily_songplay_rows(events, catalog))
     assert bag(fact.read()) == bag(at_once.read())
+    assert bag(fact.quarantine().drop("load")) == bag(at_once.quarantine().drop("load"))
 
 
 def test_rematching_changes_only_the_ids_of_newly_matched_plays(spark, warehouse, events, catalog):
