@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from starloom.functions.clock import DAY_MS, hour_of
 from starloom.operators.frames import having
 from starloom.plans.star import is_play, plays
+from starloom.schema import TableSpec
 from starloom.scratch import materialize
+from starloom.warehouse import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,10 @@ log = logging.getLogger(__name__)
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 _SEED = 17
 
+LAPSE_QUALITY = TableSpec.of_types(
+    "lapse_quality", {"cutoff_ms": "bigint", "held_out_users": "bigint", "held_out_auc": "double"}
+)
+
 
 def with_cluster(rows: DataFrame, features: Column, clusters: int, name: str) -> DataFrame:
     """Add the k-means cluster, from 0, of an array of features. `rows` is scanned several times."""
@@ -52,6 +58,14 @@ class LapseScores(NamedTuple):
     held_out_auc: float | None
 
 
+def record_quality(warehouse: Warehouse, scored: LapseScores, cutoff_ms: int) -> StoredTable:
+    """Append a model's quality to LAPSE_QUALITY, where a decline from run to run shows."""
+    table = warehouse.create(LAPSE_QUALITY)
+    users, area = F.count_if("held_out"), F.lit(scored.held_out_auc).cast("double")
+    table.load(scored.scores.agg(F.lit(cutoff_ms), users, area))
+    return table
+
+
 def lapse_examples(events: DataFrame, cutoff_ms: int) -> DataFrame:
     """(userid, lapsed, held_out, activity) of each user who played before the cutoff.
 

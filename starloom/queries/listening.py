@@ -85,8 +85,10 @@ def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listener_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listener's risk of not playing again. The quality on held-out users is logged."""
-    return listener_models.score_lapse_risk(_events(spark, data_dir), CUTOFF_MS).scores
+    """Each listener's risk of not playing again. The quality on held-out users is stored."""
+    scored = listener_models.score_lapse_risk(_events(spark, data_dir), CUTOFF_MS)
+    listener_models.record_quality(scratch_warehouse(spark), scored, CUTOFF_MS)
+    return scored.scores
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

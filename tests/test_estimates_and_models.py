@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import sketches
-from starloom.plans.listener_models import DAY_PARTS, score_lapse_risk
+from starloom.plans.listener_models import DAY_PARTS, record_quality, score_lapse_risk
 from starloom.plans.recommend import backtest_recommendations, recommend_artists
 from starloom.queries import listening, profiling
 from starloom.queries.datasets import dataset
@@ -109,7 +109,7 @@ def test_segments_explain_most_of_the_variance(spark, folder):
     assert within <= 0.5 * (points - points.mean()).pow(2).to_numpy().sum()
 
 
-def test_lapse_model_ranks_held_out_users(spark, data_root):
+def test_lapse_model_ranks_held_out_users(spark, data_root, warehouse):
     folder = str(data_root / "sf0.1")
     result = score_lapse_risk(dataset(spark, folder, "listen_events"), CUTOFF_MS)
     scores, played = result.scores.toPandas(), plays(folder, "userid", "ts")
@@ -122,6 +122,8 @@ def test_lapse_model_ranks_held_out_users(spark, data_root):
     margins = np.subtract.outer(risks[held.lapsed], risks[~held.lapsed])
     auc = (np.sign(margins).mean() + 1) / 2
     assert auc >= 0.7 and result.held_out_auc == pytest.approx(auc)
+    stored = record_quality(warehouse, result, CUTOFF_MS).read()
+    assert bag(stored) == {(CUTOFF_MS, len(held), result.held_out_auc): 1}
 
 
 def test_lapse_risk_ignores_the_future_of_held_out_users(spark, folder):
