@@ -11,18 +11,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import Folder
-from starloom.operators.profile import column_profile
+from starloom.operators.profile import text_profile
 from starloom.operators.quality import EmptyTableError, require_rows
-from starloom.plans import revenue, staging, star_run
+from starloom.plans import recovery, revenue, staging, star_run
 from starloom.plans.arrivals import load_code_labels
+from starloom.plans.arrivals_lake import LakeSources, build_lake
 from starloom.plans.star_tables import ALL_TABLES, SONGPLAYS, STAGING_SONGS
 from starloom.queries import all_queries
 from starloom.schema import TableSpec
 from starloom.session import build_session
-from starloom.sources.delimited import Dialect, read_fields, read_inferred
+from starloom.sources.delimited import Dialect, read_fields, read_text_columns
 from starloom.sources.files import FileSet, read_whole_files
 from starloom.sources.json_records import JsonFeed, read_path_file
-from starloom.sources.sas import read_sas
 from starloom.streaming.listening import load_new_logs
 from starloom.warehouse import Mode, Warehouse
 
@@ -106,9 +106,21 @@ def _rejects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return star_run.quarantine_summary(warehouse)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Mend the quarantined log records and add their plays to the fact, once."""
+    replayed = recovery.replay_quarantine(Warehouse(spark, args.warehouse))
+    return replayed.read().select(*recovery.REPORT)
+
+
+def _reclaim(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each table into one load, and print the folders that may now be deleted."""
+    for folder in Warehouse(spark, args.warehouse).reclaim():
+        print(folder)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Infer the types of CSV files and count their nulls, values and duplicates."""
-    return column_profile(read_inferred(spark, FileSet(args.files), Dialect(args.delimiter)))
+    return text_profile(read_text_columns(spark, FileSet(args.files), Dialect(args.delimiter)))
 
 
 def _revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -119,8 +131,15 @@ def _revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sas(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read sas7bdat files; with --output, convert them to Parquet."""
-    return read_sas(spark, FileSet(args.files)).rows
+    """Read sas7bdat files, and list those that fail in the warehouse's unreadable_files."""
+    return staging.sas_records(Warehouse(spark, args.warehouse), FileSet(args.files))
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the nine tables of border arrivals from a Parquet table and five sets of files."""
+    files = (FileSet(getattr(args, name)) for name in LakeSources._fields[1:])
+    sources = LakeSources(spark.read.parquet(args.arrivals), *files)
+    return build_lake(Warehouse(spark, args.warehouse), sources, args.country)
 
 
 def _labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -175,9 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "warehouse", "statement")
     command("check", _check, "warehouse")("tables", nargs="*")
     command("rejects", _rejects, "warehouse")("table", nargs="?")
+    command("replay", _replay, "warehouse")
+    command("reclaim", _reclaim, "warehouse")
     command("profile", _profile, "files")("--delimiter", default=",")
     command("revenue", _revenue, "files")
-    command("sas", _sas, "files")
+    command("sas", _sas, "warehouse", "files")
+    option = command("lake", _lake, "warehouse", *LakeSources._fields)
+    option("--country", required=True, help="the country whose temperatures describe the ports")
     option = command("labels", _labels, "warehouse", "files")
     option("--strict", action="store_true", help="fail on an absent or unclosed block")
     option = command("query", _query)
