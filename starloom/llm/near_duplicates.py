@@ -188,7 +188,7 @@ def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _contested(followers: DataFrame) -> DataFrame:
-    """(node, size, component, buckets) for nodes that sit beside unverified ones of other groups."""
+    """(node, size, component, buckets) for nodes beside unverified ones of other groups."""
     mixed = _in_several_groups(stored(followers), "bucket")
     return mixed.groupBy("node", "size", "component").agg(F.collect_list("bucket").alias("buckets"))
 

@@ -29,7 +29,8 @@ links AS (
 reachable(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
-    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other)
+    SELECT reachable.doc_id, links.other
+    FROM reachable JOIN links ON links.doc_id = reachable.other)
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
 

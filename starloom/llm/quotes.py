@@ -123,8 +123,8 @@ def _parents(own: DataFrame, quoted: DataFrame, min_letters: int) -> DataFrame:
         F.count("*").alias("writers"),
     )
     letters = F.length("piece").alias("letters")
-    cited = stored(quoted.withColumn("piece", piece).select(passage, "root", "id", "level", letters))
-    traced = salted_join(cited, origins, ["passage", "root"], "inner", spread_by=["id"])
+    cited = quoted.withColumn("piece", piece).select(passage, "root", "id", "level", letters)
+    traced = salted_join(stored(cited), origins, ["passage", "root"], "inner", spread_by=["id"])
     votes = traced.where("parent < id").groupBy("id", "level", "parent", "parent_turn")
     votes = votes.agg(F.expr("sum(letters * 1000L div writers)").alias("weight"))
     best = F.expr("max(struct(-level AS outwards, weight, parent, parent_turn))").alias("best")

@@ -94,7 +94,8 @@ def _runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items with these offsets into (first, end) runs of at most `limit`, or of one item."""
     first = 0
     while first < len(offsets) - 1:
-        end = max(int(np.searchsorted(offsets, int(offsets[first]) + limit, "right")) - 1, first + 1)
+        fitting = int(np.searchsorted(offsets, int(offsets[first]) + limit, "right")) - 1
+        end = max(fitting, first + 1)
         yield first, end
         first = end
 

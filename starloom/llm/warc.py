@@ -100,7 +100,7 @@ def _write_file(
 
 
 def read_warc(spark: SparkSession, location: str, *, payloads: bool = True) -> DataFrame:
-    """A row per record of the files that a folder's manifest lists, or else of all .warc(.gz) files.
+    """A row per record of the files in a folder's manifest, or else of all its .warc(.gz) files.
 
     Each file is streamed by one task. Sizes and SHA-1 digests are those of the bytes read, also if
     the `payloads` are not returned. A damaged file fails the job with its name.
@@ -164,7 +164,7 @@ def _owners(records: DataFrame, is_main: Column) -> DataFrame:
     """(record_id, capture_id) for the other records that are tied to a main record."""
     own, named = F.col("record_id"), F.col("named")
     ties = records.select(own, F.explode("concurrent_to").alias("named"))
-    ties = ties.select(as_rows([{"record_id": own, "via": named}, {"record_id": named, "via": own}]))
+    ties = ties.select(as_rows({"record_id": a, "via": b} for a, b in [(own, named), (named, own)]))
     mains = records.where(is_main).select(own.alias("via"), own.alias("capture_id")).distinct()
     # The ties that lead from a main record are dropped; those that lead to one name its capture.
     ties = lookup(ties, mains.select(F.col("via").alias("record_id")), ["record_id"], "left_anti")

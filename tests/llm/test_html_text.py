@@ -34,7 +34,7 @@ LAYOUTS = {
         <section><h2>Next</h2><p>Yes.<p>{TWO}<p>End.</section></div><div class=c>{REMARKS}</div>""",
     "table": f"""<body><table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td>{ASIDE}
         <tr><td>All about us</table></body>""",
-    "in_a_form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><button>Go</button></form>",
+    "form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><button>Go</button></form>",
     "flat": f"<body><ul>{MENU}</ul><h1>Title</h1>{BODY}<div><b><i>x</i></b></div></body>",
 }
 

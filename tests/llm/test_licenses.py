@@ -34,7 +34,10 @@ def test_every_template_is_told_from_its_relatives_within_other_text():
         ("// RELEASED UNDER THE\n// “MIT” LICENCE", ["MIT"]),
         ("Licensed under the GNU General Public License v3.0", ["GPL-3.0"]),
         ("Licensed under the GNU General Public License, version 1", []),
-        ("Licensed under CC BY-NC-SA 4.0. Released under the ISC license", ["CC-BY-NC-SA-4.0", "ISC"]),
+        (
+            "Licensed under CC BY-NC-SA 4.0. Released under the ISC license",
+            ["CC-BY-NC-SA-4.0", "ISC"],
+        ),
         (FULL_TEXTS["BSD-3-Clause"].replace("THE COPYRIGHT HOLDERS", "SOMEONE"), ["BSD-3-Clause"]),
         (FULL_TEXTS["MIT"][:300], []),
         ("The license of the pub is under review; all rights matter.", []),

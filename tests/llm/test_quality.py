@@ -60,7 +60,8 @@ def test_binomial_tails_are_exact(spark):
         ways = sum(math.comb(n, i) * 19 ** (k - i) for i in range(k + 1))
         return float(Fraction(ways * 19 ** (n - k), 20**n))
 
-    assert [row[0] for row in tails.collect()] == pytest.approx([exact(*c) for c in cases], rel=1e-8)
+    expected = [exact(*case) for case in cases]
+    assert [row[0] for row in tails.collect()] == pytest.approx(expected, rel=1e-8)
 
 
 def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):

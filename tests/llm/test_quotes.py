@@ -10,7 +10,7 @@ from tests.support import bag
 
 # All chat turns here are made up for the test.
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
-QUESTION = "Which ferry leaves first on Sundays? I have to be across by noon.\nThanks to all of you."
+QUESTION = "Which ferry leaves first on Sundays? I must be across by noon.\nThanks to all of you."
 ANSWER = "The red one leaves at seven.\nThanks to all of you."
 
 

@@ -26,7 +26,8 @@ def described(html: str) -> tuple[int, str]:
 
 def record(kind: str, name: str, *headers: str, block: bytes = b"") -> bytes:
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *headers]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_odd_pages_come_back_with_revisits_of_the_least_id(spark, tmp_path):
