@@ -238,5 +238,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy())
 def drop_low_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows that `judge_quality` keeps, with exactly their own columns."""
     rejected = stored(judge_quality(docs, labels, policy).where("NOT kept").select("row_key"))
-    kept = docs.select(row_key(docs), packed(docs)).join(rejected, "row_key", "left_anti")
+    # The rejected keys grow with the corpus, so they are never sent through a broadcast.
+    keyed = docs.select(row_key(docs), packed(docs))
+    kept = keyed.join(rejected.hint("merge"), "row_key", "left_anti")
     return kept.select(*unpacked(docs))
