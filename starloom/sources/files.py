@@ -188,7 +188,8 @@ def read_numbered_lines(spark: SparkSession, files: FileSet) -> DataFrame:
     first_in_piece = F.sum("size").over(in_piece) - F.col("size")
     header = F.when(F.col("uri") != F.first("uri").over(in_order), files.repeated_lines)
     copies = F.least(F.greatest(header - first_in_piece, F.lit(0)), F.col("size"))
-    counted = splits.select("*", files.key(spark, "uri")).withColumn("own", F.col("size") - copies)
+    own_lines = F.col("size") - copies if files.repeated_lines else F.col("size")
+    counted = splits.select("*", files.key(spark, "uri")).withColumn("own", own_lines)
     split = F.xxhash64("uri", "offset").alias("split")
     shifts = counted.select(
         split,

@@ -43,8 +43,8 @@ _SECRET = "s" + secrets.token_hex(8)
 _NEXT_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)"""
 # A member whose number may not survive as a double: it has many digits or an exponent.
 _FRAGILE_NUMBER = r":\s*+-?(?:[0-9.]{17}|[0-9.]++[eE])"
-# How the parser's text of a number, of "Infinity", of an array or of an object starts.
-_NON_TEXT_STARTS = tuple(map(ord, '-0123456789"[{'))
+# How the parser's text of any other number, of an array or of an object starts.
+_NON_TEXT_STARTS = tuple(map(ord, "-0123456789[{"))
 
 
 def _split_path(path: str) -> tuple[str, str]:
