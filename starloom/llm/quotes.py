@@ -4,18 +4,20 @@ A reply repeats what it answers behind ">" marks, one more for each level. The q
 hashed and joined to the message that first wrote them. That gives each message its parent, and
 the conversation is then read depth first, without the quotes.
 
-No step gathers a conversation in one task, so one may be as large as a whole mailing list.
+Only the ids of short conversations are ever gathered, so one may be a whole mailing list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip
 from starloom.llm.rows import let, nullable_key, row_key, sortable, stored
 from starloom.operators.frames import as_rows
-from starloom.operators.joins import salted_join
+from starloom.operators.joins import lookup, salted_join
 from starloom.operators.ranking import number_per_key
 
 # A quoted line, or a line such as "On Monday, Sam wrote:" right above one.
@@ -30,7 +32,7 @@ def own_text(text: Column) -> Column:
 
 
 def quotations(text: Column) -> Column:
-    """An array of (level, text): what a message quotes at each depth of nesting."""
+    """An array of (level, text): what a message quotes at each depth of nesting, from 1 up."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
@@ -42,59 +44,58 @@ def quotations(text: Column) -> Column:
         return F.struct(level.alias("level"), F.array_join(own, "\n").alias("text"))
 
     def by_level(lines: Column) -> Column:
-        levels = F.array_remove(F.array_distinct(lines.level), 0)
+        levels = F.sort_array(F.array_remove(F.array_distinct(lines.level), 0))
         return F.transform(levels, lambda level: at_level(lines, level))
 
     return let(F.transform(F.split(text, "\n"), parse), by_level)
 
 
 def _passages(text: Column, min_letters: int) -> Column:
-    """A text's lines and sentences of `min_letters` or more, and its whole, as bare letters.
+    """(passage, letters) for a whole text, then for its lines and sentences of `min_letters`.
 
-    Lines survive a reply that quotes in part, and sentences one that wraps lines anew.
+    A passage is a hash of the bare letters. Lines survive a reply that quotes in part, and
+    sentences one that wraps lines anew.
     """
 
+    def hashed(piece: Column) -> Column:
+        return F.struct(F.xxhash64(piece).alias("passage"), F.length(piece).alias("letters"))
+
     def cut(bare: Column) -> Column:
         lines = F.split(F.regexp_replace(bare, "[.!?]", ""), "\n")
         unwrapped = F.replace(F.replace(bare, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
         pieces = F.concat(lines, F.split(unwrapped, "[.!?]"))
         whole = F.array(F.regexp_replace(bare, "[.!?\n]", ""))
         long_enough = F.filter(pieces, lambda piece: F.length(piece) >= min_letters)
-        return F.array_remove(F.array_union(long_enough, whole), "")
+        return F.transform(F.array_remove(F.array_union(whole, long_enough), ""), hashed)
 
     return let(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.!?\n]+", ""), cut)
 
 
-def thread_messages(messages: DataFrame, *, min_letters: int = 12) -> DataFrame:
+def thread_messages(
+    messages: DataFrame, *, min_letters: int = 12, gather_limit: int = 1024
+) -> DataFrame:
     """The distinct `messages` (conv_id, turn, role, text), linked and put in reply order.
 
     The result has conv_id, turn and role; `text` without quotes; `parent_turn` and the
     `quote_level` that led to it; and, counted from 0 within the conversation, `thread`, `depth`
     and `position`. Every message is followed by its replies, in the order of their turns.
 
-    The parent is the earlier message of the conversation that wrote most of the outermost quote
-    that can be traced; a passage that several wrote counts for the first, and for less. Ties go to
-    the later message. Without such a quote a message starts a thread, so a chat without quotes
-    keeps its order. Null ids form one conversation, null turns come last, equal turns are ordered
-    by a hash, a null role stays null, and a null text is empty.
+    The parent is the first earlier message of the conversation that the outermost quote repeats
+    in full. Else it is the one that wrote most of the outermost quote that can be traced; a
+    passage that several wrote counts for the first, and for less. Ties go to the later message.
+    Without such a quote a message starts a thread, so a chat without quotes keeps its order. Null
+    ids form one conversation, null turns come last, equal turns are ordered by a hash, a null role
+    stays null, and a null text is empty.
+
+    A conversation of up to `gather_limit` messages is ordered within one row, and a longer one
+    across the cluster. Both give the same order. The input is read once.
     """
-    rows = messages.select("conv_id", "turn", "role", "text")
-    rows = rows.select(
-        # Both are bytes that no other message or conversation has. Ids sort like turns.
-        F.concat(sortable(F.col("turn")), row_key(rows)).alias("id"),
-        nullable_key(F.col("conv_id")).cast("binary").alias("root"),
-        "conv_id",
-        "turn",
-        "role",
-        "text",
-    )
-    own = stored(rows.withColumn("text", own_text(F.col("text"))).dropDuplicates(["id"]))
-    quoting = rows.where(F.col("text").contains(">"))
-    quoted = quoting.select("id", "root", F.inline(quotations(F.col("text"))))
-    links = stored(_parents(own, quoted, min_letters))
-    tree = own.join(links, "id", "left").select("id", F.coalesce("parent", "root"), "root")
-    order = _depth_first(stored(tree.toDF("id", "parent", "root")))
-    placed = own.join(links, "id", "left").join(order, "id")
+    parsed = stored(_parsed(messages.select("conv_id", "turn", "role", "text"), min_letters))
+    nodes = parsed.select("id", "root").dropDuplicates(["id"]).join(_links(parsed), "id", "left")
+    tree = stored(nodes.withColumn("parent", F.coalesce("parent", "root")))
+    order = _depth_first(tree.select("id", "parent", "root"), gather_limit)
+    own = parsed.select("id", "conv_id", "turn", "role", "text").dropDuplicates(["id"])
+    placed = own.join(tree, "id").join(order, "id")
     return placed.select(
         "conv_id", "turn", "role", "text", "parent_turn", "quote_level", *reversed(_COUNTERS)
     )
@@ -112,19 +113,55 @@ def chat_records(threaded: DataFrame, *, messages_per_row: int = 256) -> DataFra
     return threaded.groupBy("conv_id", part).agg(listed)
 
 
-def _parents(own: DataFrame, quoted: DataFrame, min_letters: int) -> DataFrame:
-    """(id, parent, parent_turn, quote_level) for the messages with a quote that can be traced."""
-    piece = F.explode(_passages(F.col("text"), min_letters))
-    passage = F.xxhash64("root", "piece").alias("passage")
-    written = own.withColumn("piece", piece).select(passage, "root", "id", "turn")
+def _parsed(rows: DataFrame, min_letters: int) -> DataFrame:
+    """Each message with its own `text`, the passages `written` there, and those of its `quotes`."""
+
+    def hashed(quote: Column) -> Column:
+        passages = _passages(quote.text, min_letters).alias("passages")
+        return F.struct(quote.level.alias("level"), passages)
+
+    text = F.col("text")
+    return rows.select(
+        # Both are bytes that no other message or conversation has. Ids sort like turns.
+        F.concat(sortable(F.col("turn")), row_key(rows)).alias("id"),
+        nullable_key(F.col("conv_id")).cast("binary").alias("root"),
+        "conv_id",
+        "turn",
+        "role",
+        own_text(text).alias("text"),
+        F.when(text.contains(">"), F.transform(quotations(text), hashed)).alias("quotes"),
+    ).withColumn("written", _passages(text, min_letters))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """(id, parent, parent_turn, quote_level) for the messages with a quote that can be traced.
+
+    Mail programs quote in full, which one hash a message settles. Lines and sentences are joined
+    only for the other replies, and only in their conversations.
+    """
+
+    def first(array: str) -> Column:
+        return F.inline(F.slice(array, 1, 1))
+
+    writing = parsed.select("id", "root", "turn", "written")
+    quoting = parsed.where(F.size("quotes") > 0).select("id", "root", "quotes")
+    in_full = stored(_parents(writing, quoting, first))
+    quoting = stored(quoting.dropDuplicates(["id"]).join(in_full, "id", "left_anti"))
+    writing = lookup(writing, quoting.select("root").distinct(), ["root"], "left_semi")
+    return in_full.union(_parents(writing.dropDuplicates(["id"]), quoting, F.inline))
+
+
+def _parents(writing: DataFrame, quoting: DataFrame, rows_of: Callable[[str], Column]) -> DataFrame:
+    """The links that result from those quotes and passages which `rows_of` takes from an array."""
+    written = writing.select("root", "id", "turn", rows_of("written"))
     origins = written.groupBy("passage", "root").agg(
         F.min("id").alias("parent"),
         F.min("turn").alias("parent_turn"),
         F.count("*").alias("writers"),
     )
-    letters = F.length("piece").alias("letters")
-    cited = quoted.withColumn("piece", piece).select(passage, "root", "id", "level", letters)
-    traced = salted_join(stored(cited), origins, ["passage", "root"], "inner", spread_by=["id"])
+    quotes = quoting.select("root", "id", rows_of("quotes"))
+    cited = quotes.select("root", "id", "level", rows_of("passages"))
+    traced = salted_join(cited, origins, ["passage", "root"], "inner", spread_by=["id"])
     votes = traced.where("parent < id").groupBy("id", "level", "parent", "parent_turn")
     votes = votes.agg(F.expr("sum(letters * 1000L div writers)").alias("weight"))
     best = F.expr("max(struct(-level AS outwards, weight, parent, parent_turn))").alias("best")
@@ -132,8 +169,37 @@ def _parents(own: DataFrame, quoted: DataFrame, min_letters: int) -> DataFrame:
     return chosen.selectExpr("id", "best.parent", "best.parent_turn", "-best.outwards quote_level")
 
 
-def _depth_first(tree: DataFrame) -> DataFrame:
-    """(id, position, depth, thread) for a forest (id, parent, root), by ranking its Euler tour.
+def _depth_first(tree: DataFrame, gather_limit: int) -> DataFrame:
+    """(id, position, depth, thread) for a forest (id, parent, root)."""
+    long = stored(tree.groupBy("root").count().where(F.col("count") > gather_limit).select("root"))
+    if long.isEmpty():
+        return _by_paths(tree)
+    toured = _by_tour(stored(tree.join(long, "root", "left_semi")))
+    return _by_paths(tree.join(long, "root", "left_anti")).unionByName(toured)
+
+
+def _by_paths(tree: DataFrame) -> DataFrame:
+    """Order short conversations, each within one row, by sorting the paths to their messages.
+
+    A path is the number of the thread, followed by the number of every reply on the way down.
+    """
+
+    def extend(paths: Column, parent: Column) -> Column:
+        above = F.get(paths, F.array_position("ids", parent).cast("int") - 1)
+        new_thread = F.array(F.size(F.filter(paths, lambda path: F.size(path) == 1)))
+        return F.array_append(paths, F.coalesce(F.array_append(above, F.size(paths)), new_thread))
+
+    members = F.sort_array(F.collect_list(F.struct("id", "parent"))).alias("members")
+    chats = tree.groupBy("root").agg(members).selectExpr("members.id ids", "members.parent parents")
+    paths = F.aggregate("parents", F.array().cast("array<array<int>>"), extend)
+    walk = F.sort_array(F.zip_with(paths, "ids", lambda path, node: F.struct(path, node)))
+    steps = chats.select(F.posexplode(walk.cast("array<struct<path: array<int>, id: binary>>")))
+    counters = _longs(F.col("pos"), F.size("col.path") - 1, F.col("col.path")[0])
+    return steps.select("col.id", *counters).toDF("id", *_COUNTERS)
+
+
+def _by_tour(tree: DataFrame) -> DataFrame:
+    """Order conversations of any length by ranking the stops of their Euler tours.
 
     The tour is at (node, n) once it has been through the node's first n children. Every stop
     starts with what it adds to the counters, and a pointer to the stop before it. Each pass adds

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import textwrap
 
+import pytest
+
 from starloom.llm.quotes import chat_records, thread_messages
 from starloom.session import settings
 from tests.llm.support import LARGE_PLANS, frame, prose, with_clashes
@@ -58,7 +60,8 @@ def test_nested_partial_and_rewrapped_quotes_and_odd_rows(spark):
     )
 
 
-def test_a_large_random_forest_is_rebuilt_depth_first_and_cut_into_parts(spark):
+@pytest.mark.parametrize("gather_limit", [199, 200])
+def test_a_large_random_forest_is_rebuilt_depth_first_and_cut_into_parts(spark, gather_limit):
     dice, replies, messages = random.Random(0), {None: []}, []
     for turn in range(200):
         parent = dice.choice([None, 0, 0, turn - 1, dice.randrange(turn)]) if turn else None
@@ -72,9 +75,16 @@ def test_a_large_random_forest_is_rebuilt_depth_first_and_cut_into_parts(spark):
             yield turn, parent, depth, prose(turn, 6)
             yield from walk(turn, depth + 1)
 
+    # A short conversation beside it: a message that repeats another, a full and a partial quote.
+    echo = f"{QUESTION}\nAnyone?"
+    texts = [QUESTION, echo, quoted(echo), quoted(QUESTION.splitlines()[0])]
+    messages += [(2, turn, "user", text) for turn, text in enumerate(texts)]
+
     with settings(spark, LARGE_PLANS):
-        threaded = thread_messages(frame(spark, messages, MESSAGES))
-        parts = sorted(chat_records(threaded, messages_per_row=64).collect())
+        threaded = thread_messages(frame(spark, messages, MESSAGES), gather_limit=gather_limit)
+        *parts, short = sorted(chat_records(threaded, messages_per_row=64).collect())
+    links = [(m.turn, m.parent_turn) for m in short.messages]
+    assert links == [(0, None), (3, 0), (1, None), (2, 1)]
     assert [len(part.messages) for part in parts] == [64, 64, 64, 8]
     listed = [(m.turn, m.parent_turn, m.depth, m.content) for part in parts for m in part.messages]
     assert listed == list(walk(None, 0))
