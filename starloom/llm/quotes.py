@@ -9,7 +9,7 @@ Only the ids of short conversations are ever gathered, so one may be a whole mai
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from starloom.operators.frames import as_rows
 from starloom.operators.joins import lookup, salted_join
 from starloom.operators.ranking import number_per_key
 
-# A quoted line, or a line such as "On Monday, Sam wrote:" right above one.
-_QUOTING = r"(?md)^(?:[ \t]*>.*\n?|.*(?:wrote|writes):[ \t\r]*\n(?:[ \t\r]*\n)?(?=[ \t]*>))"
-_QUOTE_MARKS = r"^[ \t>]*"
+# The end of a line such as "On Monday, Sam wrote:", which introduces a quote right below it.
+_WROTE = r".*:(?<=wrote:|writes:)[ \t\r]*\n"
+_QUOTING = rf"(?md)^(?:[ \t]*>.*\n?|{_WROTE}(?:[ \t\r]*\n)?(?=[ \t]*>))"
+_QUOTED_INTRODUCTION = rf"(?md)^((?>[ \t>]*>)){_WROTE}(?:\1[ \t\r]*\n)?(?=\1[ \t]*>)"
+_QUOTE_MARKS = " \t>"
 _COUNTERS = ("position", "depth", "thread")
 
 
@@ -32,12 +34,18 @@ def own_text(text: Column) -> Column:
 
 
 def quotations(text: Column) -> Column:
-    """An array of (level, text): what a message quotes at each depth of nesting, from 1 up."""
+    """An array of (level, text): what a message quotes at each depth of nesting, from 1 up.
+
+    Like `own_text`, a level leaves out the lines that introduce a deeper one.
+    """
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.when(level > 0, F.regexp_replace(line, _QUOTE_MARKS, ""))
-        return F.struct(level.alias("level"), body.alias("text"))
+        def leveled(body: Column) -> Column:
+            marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+            level = F.length(marks) - F.length(_replaced(marks, {">": ""}))
+            return F.struct(level.alias("level"), body.alias("text"))
+
+        return let(F.ltrim(line, F.lit(_QUOTE_MARKS)), leveled)
 
     def at_level(lines: Column, level: Column) -> Column:
         own = F.transform(lines, lambda line: F.when(line.level == level, line.text).otherwise(""))
@@ -47,7 +55,15 @@ def quotations(text: Column) -> Column:
         levels = F.sort_array(F.array_remove(F.array_distinct(lines.level), 0))
         return F.transform(levels, lambda level: at_level(lines, level))
 
-    return let(F.transform(F.split(text, "\n"), parse), by_level)
+    lines = F.split(F.regexp_replace(text, _QUOTED_INTRODUCTION, ""), "\n")
+    return let(F.transform(lines, parse), by_level)
+
+
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Plain replacements in turn. They work on the bytes, which a pattern would first decode."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _passages(text: Column, min_letters: int) -> Column:
@@ -61,14 +77,15 @@ def _passages(text: Column, min_letters: int) -> Column:
         return F.struct(F.xxhash64(piece).alias("passage"), F.length(piece).alias("letters"))
 
     def cut(bare: Column) -> Column:
-        lines = F.split(F.regexp_replace(bare, "[.!?]", ""), "\n")
-        unwrapped = F.replace(F.replace(bare, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
-        pieces = F.concat(lines, F.split(unwrapped, "[.!?]"))
-        whole = F.array(F.regexp_replace(bare, "[.!?\n]", ""))
-        long_enough = F.filter(pieces, lambda piece: F.length(piece) >= min_letters)
-        return F.transform(F.array_remove(F.array_union(whole, long_enough), ""), hashed)
-
-    return let(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.!?\n]+", ""), cut)
+        lines = F.split(_replaced(bare, {".": ""}), "\n")
+        sentences = F.split(_replaced(bare, {"\n\n": ".", "\n": ""}), r"\.")
+        whole = F.array(_replaced(bare, {".": "", "\n": ""}))
+        pieces = F.filter(F.concat(lines, sentences), lambda piece: F.length(piece) >= min_letters)
+        return F.transform(F.array_remove(F.array_union(whole, pieces), ""), hashed)
+
+    letters = F.regexp_replace(F.lower(_replaced(text, {" ": ""})), r"[^\p{L}\p{N}.!?\n]+", "")
+    # A sigma's lower case depends on where its word ends, which wrapping lines anew would change.
+    return let(_replaced(letters, {"!": ".", "?": ".", "ς": "σ"}), cut)
 
 
 def thread_messages(

@@ -24,6 +24,7 @@ def test_nested_partial_and_rewrapped_quotes_and_odd_rows(spark):
     rewrapped = textwrap.fill(QUESTION.split("?")[0].upper() + "?", 12)
     nested = quoted(quoted(QUESTION) + "\n" + ANSWER)
     long = prose(1, 50_000)
+    short_reply = "Sam wrote:\n\n> Coming?\nYes."
     messages = [
         (1, 0, "user", QUESTION),
         (1, 1, "assistant", f"On Monday, Sam wrote:\n{quoted(QUESTION)}\n\n{ANSWER}"),
@@ -38,6 +39,10 @@ def test_nested_partial_and_rewrapped_quotes_and_odd_rows(spark):
         (None, 8, "user", quoted(long)),
         (3, 0, "user", "Tied."),
         (3, 0, "system", "Tied."),
+        (4, 0, "user", "Coming?"),
+        (4, 1, "assistant", short_reply),
+        (4, 2, "user", f"Kim wrote:\n{quoted(short_reply)}\nFine."),
+        (4, 3, "user", ">" * 20_000),
     ]
     threaded = thread_messages(with_clashes(frame(spark, messages, MESSAGES), "id", "position"))
     # conv_id, turn, text, parent_turn, quote_level, thread, depth, position
@@ -56,6 +61,10 @@ def test_nested_partial_and_rewrapped_quotes_and_odd_rows(spark):
             (None, None, "", None, None, 1, 0, 2),
             (3, 0, "Tied.", None, None, 0, 0, 0),
             (3, 0, "Tied.", None, None, 1, 0, 1),
+            (4, 0, "Coming?", None, None, 0, 0, 0),
+            (4, 1, "Yes.", 0, 1, 0, 1, 1),
+            (4, 2, "Fine.", 1, 1, 0, 2, 2),
+            (4, 3, "", None, None, 1, 0, 3),
         ]
     )
 
