@@ -22,6 +22,8 @@ from starloom.operators.joins import lookup, salted_join
 
 POOL = "pool"
 _WINDOW_WORDS = 3
+# Up to this many labels, their ids are broadcast, at 8 bytes apiece.
+_BROADCAST_LABELS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -139,11 +141,16 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 def measure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """(row_key, doc_id, stratum, the text's measures, base_failed) for each row, stored."""
+    return stored(_measured(docs, policy))
+
+
+def _measured(docs: DataFrame, policy: Policy, *carried: Column) -> DataFrame:
     stratum = nullable_key(column(policy.stratum)).alias("stratum")
-    rows = docs.select(row_key(docs), "doc_id", stratum, fields_once(text_measures(F.col("text"))))
+    measures = fields_once(text_measures(F.col("text")))
+    rows = docs.select(row_key(docs), "doc_id", stratum, measures, *carried)
     n_words = F.col("n_words")
     repetitive = F.col("n_repeat_words") * 100 > n_words * policy.max_repeat_percent
-    return stored(rows.withColumn("base_failed", (n_words < policy.min_words) | repetitive))
+    return rows.withColumn("base_failed", (n_words < policy.min_words) | repetitive)
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -236,9 +243,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy())
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with exactly their own columns."""
-    rejected = stored(judge_quality(docs, labels, policy).where("NOT kept").select("row_key"))
-    # The rejected keys grow with the corpus, so they are never sent through a broadcast.
-    keyed = docs.select(row_key(docs), packed(docs))
-    kept = keyed.join(rejected.hint("merge"), "row_key", "left_anti")
-    return kept.select(*unpacked(docs))
+    """The rows that `judge_quality` keeps, with exactly their own columns.
+
+    One scan finds the cutoffs and a second applies them to the rows where they lie. Text is
+    shuffled only if the table of cutoffs, a row per stratum, is too large to broadcast.
+    """
+    holdout = docs
+    if labels.count() <= _BROADCAST_LABELS:
+        # Spares measuring the unlabelled texts twice. With more labels, the measures are joined.
+        holdout = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    cutoffs = calibrate(measure(holdout, policy), labels, policy)
+    judged = apply_cutoffs(_measured(docs, policy, packed(docs)), cutoffs, policy)
+    return judged.where("kept").select(*unpacked(docs))

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import queries
+from starloom.llm import quality, queries
 from starloom.llm.quality import (
     Policy,
     Rule,
     apply_cutoffs,
     binomial_cdf,
     calibrate,
+    drop_low_quality,
     judge_quality,
     measure,
 )
@@ -106,6 +107,18 @@ def test_documents_whose_labels_were_held_back_are_judged_right(spark, data_root
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 
+@pytest.mark.parametrize("broadcast_labels", [0, 10**6])
+def test_dropping_follows_the_verdicts_and_shuffles_no_text(
+    spark, data_dir, monkeypatch, broadcast_labels
+):
+    monkeypatch.setattr(quality, "_BROADCAST_LABELS", broadcast_labels)
+    docs, labels = (queries.table(spark, data_dir, name) for name in ("documents", "labels"))
+    kept = drop_low_quality(docs, labels)
+    judged = judge_quality(docs, labels).where("kept")
+    assert bag(kept) == bag(docs.join(judged, "doc_id", "left_semi"))
+    assert "partitioning(" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_query_reports_the_measures(spark, data_dir):
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
     rows = queries.quality_verdicts(spark, data_dir).collect()
