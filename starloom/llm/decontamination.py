@@ -8,9 +8,9 @@ searched where it lies, so it is not shuffled.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +18,9 @@ from starloom.functions.columns import total
 from starloom.llm.rows import let, packed, row_key, stored, unpacked
 from starloom.llm.sharding import document_size
 from starloom.llm.tasks import applied, once_per_worker, utf8
+from starloom.llm.wu_manber import Words, WuManber
 from starloom.operators.frames import fields_once, union_all
 
-Pattern = tuple[bytes, ...]
-
 # Lower-cases A-Z and turns every other ASCII character except a-z and the digits into a space.
 _WORD_BYTES = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
@@ -30,82 +29,73 @@ _FOUND = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_
 _RESULTS = ("n_words", "n_hit", "spans", "item_ids", "contaminated")
 
 
-def _words(text: bytes) -> Pattern:
+def _words(text: bytes) -> Words:
     return tuple(text.translate(_WORD_BYTES).split())
 
 
-class WuManber:
-    """Shift table and suffix buckets for patterns, built on as many last words as all have."""
-
-    def __init__(self, patterns: Sequence[Pattern]) -> None:
-        self._span = span = min(map(len, patterns))
-        self._block = block = min(2, span)
-        self._shifts: dict[Pattern, int] = {}
-        self._buckets: dict[tuple[Pattern, bytes], list[Pattern]] = {}
-        for pattern in patterns:
-            for shift in range(span - block + 1):
-                end = len(pattern) - shift
-                if shift < self._shifts.get(pattern[end - block : end], span):
-                    self._shifts[pattern[end - block : end]] = shift
-            # The span's first word thins out the buckets of common endings such as "of the".
-            self._buckets.setdefault((pattern[-block:], pattern[-span]), []).append(pattern)
-
-    def find(self, words: Pattern) -> Iterator[tuple[int, Pattern]]:
-        """(start, pattern) for every occurrence, overlapping ones included."""
-        span, block, shift_of = self._span, self._block, self._shifts.get
-        end, full_shift, length = span, span - block + 1, len(words)
-        while end <= length:
-            suffix = words[end - block : end]
-            shift = shift_of(suffix, full_shift)
-            if not shift:
-                for pattern in self._buckets.get((suffix, words[end - span]), ()):
-                    start = end - len(pattern)
-                    if start >= 0 and words[start:end] == pattern:
-                        yield start, pattern
-            end += shift or 1
-
-
 class _ItemSearch:
-    """The windows of some benchmark items, and the searchers that find them."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int) -> None:
-        self._owners: dict[Pattern, list[str | None]] = defaultdict(list)
-        for item_id, text in items:
-            words = _words(text)
-            for start in range(max(len(words) - window + 1, bool(words))):
-                self._owners[words[start : start + window]].append(item_id)
+    """Some benchmark items as one sequence of words, and the searchers for their windows."""
+
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int) -> None:
+        self._item_ids = [item_id for item_id, _ in items]
+        words, self._item_ends = _end_to_end(text for _, text in items)
+        ends, lengths = _windows(self._item_ends, window)
         # The shortest pattern limits all shifts, so patterns within a factor of two go together.
-        by_length = defaultdict(list)
-        for pattern in self._owners:
-            by_length[len(pattern).bit_length()].append(pattern)
-        self._searchers = [WuManber(patterns) for patterns in by_length.values()]
+        classes = np.frexp(lengths)[1].astype(np.uint8)
+        self._searchers = [
+            WuManber(words, ends[classes == own], lengths[classes == own])
+            for own in np.unique(classes)
+        ]
 
     def search(self, text: bytes, earlier: dict | None) -> tuple[int, list[tuple], list[str]]:
         """A text's word count, hit spans and items, united with what other items found in it."""
         words = _words(text)
         hits = [(span["start"], span["end"]) for span in earlier["spans"]] if earlier else []
-        patterns = set()
+        items = set(earlier["item_ids"] if earlier else ())
         for searcher in self._searchers:
-            for start, pattern in searcher.find(words):
-                hits.append((start, start + len(pattern)))
+            patterns = set()
+            for start, end, pattern in searcher.find(words):
+                hits.append((start, end))
                 patterns.add(pattern)
+            if patterns:
+                ends = np.concatenate([searcher.ends_of(pattern) for pattern in patterns])
+                owners = np.unique(np.searchsorted(self._item_ends, ends))
+                items.update(self._item_ids[owner] for owner in owners)
         spans = []
         for start, end in sorted(hits):
             if spans and start <= spans[-1][1]:
                 spans[-1] = (spans[-1][0], max(spans[-1][1], end))
             else:
                 spans.append((start, end))
-        items = set(earlier["item_ids"] if earlier else ()).union(*map(self._owners.get, patterns))
         return len(words), spans, sorted(items - {None})
 
 
+def _end_to_end(texts: Iterable[bytes]) -> tuple[Words, np.ndarray]:
+    """The words of all texts, in which equal words are one object, and where each text ends."""
+    vocabulary: dict[bytes, bytes] = {}
+    words, ends = [], []
+    for own in map(_words, texts):
+        words.extend(map(vocabulary.setdefault, own, own))
+        ends.append(len(words))
+    return tuple(words), np.array(ends, np.int32)
+
+
+def _windows(item_ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The end and length of each window of items that lie end to end. A short item is one."""
+    sizes = np.diff(item_ends, prepend=np.int32(0))
+    lengths = np.minimum(sizes, window)
+    ends = np.arange(1, sizes.sum() + 1, dtype=np.int32)
+    is_end = ends >= np.repeat(item_ends - sizes + lengths, sizes)
+    return ends[is_end], np.repeat(lengths, sizes)[is_end]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     *,
     window: int = 13,
     min_percent: int = 5,
-    block_bytes: int = 2**21,
+    block_bytes: int = 2**25,
 ) -> DataFrame:
     """All rows of `docs` (text, ...) with what they share with `benchmark` (item_id, text).
 
@@ -116,8 +106,8 @@ def find_contamination(
     `contaminated` if it has a hit and at least `min_percent` of its words are hit. Null and empty
     texts have no words, and repeated rows get equal results.
 
-    The benchmark is broadcast in blocks of about `block_bytes` of text; its tables take about a
-    hundred times that in a worker. Each block after the first costs one more scan of the corpus.
+    The benchmark is broadcast in blocks of about `block_bytes` of text; a worker needs about twelve
+    times that to build its tables. Each block after the first costs one more scan of the corpus.
     """
     if window < 1:
         raise ValueError("a window needs a word")

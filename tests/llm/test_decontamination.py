@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import queries, queries_sql
-from starloom.llm.decontamination import WuManber, drop_contaminated, find_contamination
+from starloom.llm.decontamination import drop_contaminated, find_contamination
+from starloom.llm.wu_manber import WuManber
 from tests.llm.support import assert_equals_sql, frame, odd_documents, prose, with_clashes
 from tests.support import bag, final_plan
 
@@ -23,11 +25,41 @@ BENCHMARK = [
 WORDS = st.sampled_from([b"a", b"b", b"c"])
 
 
-@given(st.sets(st.lists(WORDS, min_size=1, max_size=7).map(tuple), min_size=1), st.lists(WORDS))
+def occurrences(words, ends, lengths, text):
+    """(start in the text, end in `words`) for each occurrence of each pattern."""
+    searcher = WuManber(words, np.array(ends), np.array(lengths))
+    return sorted((at, end) for at, _, hit in searcher.find(text) for end in searcher.ends_of(hit))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(WORDS, min_size=1, max_size=7).map(tuple), min_size=1), st.lists(WORDS))
 def test_the_search_finds_what_comparing_at_every_place_finds(patterns, text):
     text = tuple(text) + max(patterns) + tuple(text)
-    expected = [(at, p) for p in patterns for at in range(len(text)) if text[at : at + len(p)] == p]
-    assert sorted(WuManber(list(patterns)).find(text)) == sorted(expected)
+    lengths = [len(pattern) for pattern in patterns]
+    ends = np.cumsum(lengths)
+    expected = [
+        (at, end)
+        for at in range(len(text))
+        for pattern, end in zip(patterns, ends)
+        if text[at : at + len(pattern)] == pattern
+    ]
+    assert occurrences(sum(patterns, ()), ends, lengths, text) == expected
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 13, 300])
+def test_no_shift_jumps_over_one_of_many_overlapping_windows(window):
+    item = tuple(prose("windows", window + 20).encode().split())
+    ends = range(window, len(item) + 1)
+    for lead, end in enumerate([*ends, *ends]):
+        text = (b"x",) * lead + item[end - window : end] + (b"y",)
+        assert occurrences(item, ends, [window] * len(ends), text) == [(lead, end)]
+
+
+def test_a_window_that_many_items_share_is_compared_once():
+    shared = tuple(prose("shared", 13).encode().split())
+    searcher = WuManber(shared * 5000, np.arange(1, 5001) * 13, np.full(5000, 13))
+    [(_, _, pattern)] = searcher.find(shared)
+    assert len(searcher.ends_of(pattern)) == 5000
 
 
 @pytest.mark.parametrize("block_bytes", [2**21, 60])
