@@ -16,7 +16,7 @@ from starloom.functions.parsing import parse_as, parse_written_day
 from starloom.operators.conform import convert
 from starloom.operators.frames import as_rows, fields_once, having
 from starloom.schema import Field, TableSpec
-from starloom.sources.delimited import Dialect, check_fields, read_fields, split_lines
+from starloom.sources.delimited import Dialect, check_fields, read_numbered_fields, split_lines
 from starloom.sources.files import FileSet
 from starloom.warehouse import Mode, StoredTable, Warehouse
 
@@ -86,7 +86,7 @@ def check_declared(fields: DataFrame) -> DataFrame:
 def load_declared(warehouse: Warehouse, files: FileSet) -> StoredTable:
     """Replace `payments` with the lines of `files` that fit it, and quarantine the others."""
     table = warehouse.create(STORED_PAYMENTS)
-    fields = read_fields(warehouse.spark, files, PAYMENTS.columns, PAYMENT_DIALECT)
+    fields = read_numbered_fields(warehouse.spark, files, PAYMENTS.columns, PAYMENT_DIALECT)
     with_cents = fields.withColumn("cents", parse_as(F.col("amount"), MONEY))
     table.store(check_declared(with_cents), Mode.REPLACE)
     return table

@@ -14,7 +14,7 @@ from starloom.operators.frames import union_all
 from starloom.operators.joins import salted_join
 from starloom.schema import Field, TableSpec
 from starloom.scratch import materialize
-from starloom.sources.delimited import Dialect, check_fields, read_fields
+from starloom.sources.delimited import Dialect, check_fields, read_numbered_fields
 from starloom.sources.files import FileSet, with_hidden_files
 from starloom.sources.json_records import JsonFeed, check_records, read_records
 from starloom.sources.sas import read_sas
@@ -74,7 +74,7 @@ def stage_delimited(
     spark = table.warehouse.spark
     if not allow_empty:
         files.require_files(spark)
-    fields = read_fields(spark, files, table.spec.columns, dialect)
+    fields = read_numbered_fields(spark, files, table.spec.columns, dialect)
     checked = with_hidden_files(check_fields(fields, table.spec, dialect), files)
     table.store(checked, Mode.REPLACE, load_id=load_id, strict=strict)
 

@@ -84,6 +84,13 @@ def split_lines(lines: DataFrame, names: Sequence[str], dialect: Dialect = Diale
     return data.select("file_key", "line_no", fields_once(fields))
 
 
+def read_numbered_fields(
+    spark: SparkSession, files: FileSet, names: Sequence[str], dialect: Dialect = Dialect()
+) -> DataFrame:
+    """Like `read_fields`, with the `line_no` by which the sender of a bad line can find it."""
+    return split_lines(read_numbered_lines(spark, files), names, dialect)
+
+
 def read_fields(
     spark: SparkSession,
     files: FileSet,
@@ -99,7 +106,7 @@ def read_fields(
     if dialect.header_lines > 1:
         if streaming:
             raise ValueError("a stream can skip at most one header line")
-        return split_lines(read_numbered_lines(spark, files), names, dialect)
+        return read_numbered_fields(spark, files, names, dialect)
     # With column pruning, the parser would not notice that a line is ragged.
     options = {**dialect.options, "header": dialect.header_lines == 1, "columnPruning": False}
     fields = files.scan(spark, "csv", _text_schema(names), streaming=streaming, **options)

@@ -17,14 +17,15 @@ log = logging.getLogger(__name__)
 
 # A very long file may lie in pieces: `name`, `name.piece-1`, ... They share the key `name`.
 PIECE_SUFFIX = ".piece-"
+_COMPRESSED_OR_PIECE = r"\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|piece-\d+)$)"
 # The first character of a hidden name, the dot of a compression or piece suffix, '%' and ':'.
-_MEANINGFUL = re.compile(
-    r"(?<![^/])[._]|\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|piece-\d+)$)|[%:]", re.IGNORECASE
-)
+_MEANINGFUL = re.compile(rf"(?<![^/])[._]|{_COMPRESSED_OR_PIECE}|[%:]", re.IGNORECASE)
 
 # How much input a task gets, and what opening a file costs in the same measure.
 TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 64 << 10
+# A file of up to this size is cut into lines within one row.
+_WHOLE_FILE_BYTES = 16 << 20
 # Up to this many splits, the first line number of each is broadcast, at 24 bytes apiece.
 _BROADCAST_SPLITS = 2_000_000
 
@@ -168,10 +169,33 @@ def read_lines(spark: SparkSession, files: FileSet, *, streaming: bool = False)
 
 
 def read_numbered_lines(spark: SparkSession, files: FileSet) -> DataFrame:
-    """(file_key, line_no, line), numbered from 1 through all pieces of each file.
+    """(file_key, line_no, line): what `read_lines` gives, numbered from 1 in each file.
 
-    A first pass counts the lines of every split, so no task has to see a whole file. Both
-    passes scan the same splits in the same order, which makes the row ids agree.
+    Small plain files are read once, without a shuffle. If any file is large, compressed or in
+    pieces, the set is read twice, so that no task has to hold a whole file.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    whole = files.scan(spark, "text", wholetext=True)
+    large = F.col("_metadata.file_size") > min(_WHOLE_FILE_BYTES, split_bytes)
+    packed = F.lower("_metadata.file_name").rlike(_COMPRESSED_OR_PIECE)
+    # A filter on metadata is applied to the listing, so the plan tells without opening a file.
+    if whole.where(large | packed)._jdf.queryExecution().toRdd().getNumPartitions():
+        return _numbered_by_splits(spark, files, split_bytes)
+    body = F.col("value")
+    unmarked = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
+    # The last line end closes a line and opens none.
+    closed = F.when(body.endswith("\n"), F.left(unmarked, F.length(unmarked) - 1))
+    lines = F.split(F.coalesce(closed, F.nullif(unmarked, F.lit(""))), "\n")
+    numbered = whole.select(files.key(spark), lines.alias("lines"))
+    numbered = numbered.select("file_key", F.posexplode("lines"))
+    line_no = (F.col("pos").cast("bigint") + 1).alias("line_no")
+    return numbered.select("file_key", line_no, _without_return(F.col("col")).alias("line"))
+
+
+def _numbered_by_splits(spark: SparkSession, files: FileSet, split_bytes: int) -> DataFrame:
+    """Count the lines of every split in a first pass, and number on through a file's pieces.
+
+    Both passes scan the same splits in the same order, which makes the row ids agree.
     """
     scanned = files.scan(spark, "text", lineSep="\n")
     lines = scanned.select(
@@ -196,7 +220,6 @@ def read_numbered_lines(spark: SparkSession, files: FileSet) -> DataFrame:
         (F.sum("own").over(in_order) - F.col("last_id")).alias("shift"),
         (F.col("last_id") - F.col("own")).alias("last_copy_id"),
     )
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if len(scanned._jdf.inputFiles()) + estimated_bytes(scanned) / split_bytes <= _BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
     own = lines.select("*", split).join(shifts, "split").where("row_id > last_copy_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import io
 from dataclasses import replace
 from decimal import Decimal
@@ -61,6 +62,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert len(numbered) == 3002 and all(row.line == str(row.line_no) for row in numbered)
 
 
+def test_small_files_are_numbered_in_one_pass_as_large_ones_are_in_two(spark, tmp_path):
+    bodies = ["", "\n", "\n\n", "a", "a\n", "é\r\n\r\nb\rc\r"]
+    bodies += ["\ufeff", "\ufeff\n", "\ufeffa\n\ufeffb"]
+    files = write_files(tmp_path, {str(name): body for name, body in enumerate(bodies)})
+    in_one_pass = read_numbered_lines(spark, files)
+    assert "Exchange" not in final_plan(in_one_pass)
+    assert bag(in_one_pass.drop("line_no")) == bag(read_lines(spark, files))
+
+    (tmp_path / "z.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    in_two_passes = read_numbered_lines(spark, files)
+    assert "Exchange" in final_plan(in_two_passes)
+    assert bag(in_two_passes) == bag(in_one_pass) + bag([("z.gz", 1, "one"), ("z.gz", 2, "two")])
+
+
 def test_a_long_file_is_restored_in_pieces_that_repeat_its_header(spark, tmp_path):
     rows = [("d/a.csv", n, "title" if n == 1 else f"é{n}") for n in range(25, 0, -1)]
     lines = spark.createDataFrame(rows, "file_key string, line_no bigint, line string")
@@ -113,9 +128,9 @@ def test_staging_takes_the_delimiter_and_the_number_of_header_lines(
     for _ in range(2):
         staging.stage_delimited(table, files, Dialect("|", header_lines))
     assert bag(table.read()) == {('a|"b', 3): 2}
-    assert bag(table.quarantine().select("problem", "raw_record")) == {
-        ("field_count", "short"): 4,
-        ("bad_value", "c|many"): 4,
+    assert bag(table.quarantine().select("line_no", "problem", "raw_record")) == {
+        (header_lines + 3, "field_count", "short"): 4,
+        (header_lines + 4, "bad_value", "c|many"): 4,
     }
 
 
