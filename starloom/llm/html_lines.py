@@ -65,24 +65,38 @@ class Block:
 
 
 class Line(NamedTuple):
-    """A block's text, with the tags met since the line before and its characters inside links."""
+    """A block's text, with the tags met since the line before and its characters inside links.
+
+    It `links_out` if one of those links leads to another page.
+    """
 
     text: str
     tags: int
     link_chars: int
+    links_out: bool
     block: Block
 
 
+class Page(NamedTuple):
+    """The visible lines of a page and its blocks, both in page order, and its title."""
+
+    lines: list[Line]
+    blocks: list[Block]
+    title: str
+
+
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blocks = [Block("html", "", None, 0)]
+        self.title: list[str] = []
         self._block = self.blocks[0]
         self._stack: list[tuple[str, bool]] = []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._link_chars = self._unread = 0
+        self._link_leaves = self._links_out = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
@@ -91,6 +105,8 @@ class _LineParser(HTMLParser):
         if tag in _VOID:
             return
         unread, names, given = tag in _UNREAD, set(), dict(attrs)
+        if tag == "a":
+            self._link_leaves = not (given.get("href") or "#").startswith("#")
         if given:
             label = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
             names = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", label))}
@@ -128,6 +144,9 @@ class _LineParser(HTMLParser):
             self._pieces.append(data)
             if self._open["a"]:
                 self._link_chars += len(" ".join(data.split()))
+                self._links_out |= self._link_leaves and not data.isspace()
+        elif self._open["title"] and not self._open["svg"]:
+            self.title.append(data)
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip `<![...>` as browsers do. The base class raises on keywords that it lacks."""
@@ -151,9 +170,10 @@ class _LineParser(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
-            self.lines.append(Line(text, self._tags, self._link_chars, self._block))
+            line = Line(text, self._tags, self._link_chars, self._links_out, self._block)
+            self.lines.append(line)
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._links_out = [], 0, False
 
     def close(self) -> None:
         super().close()
@@ -162,9 +182,8 @@ class _LineParser(HTMLParser):
         self.blocks[0].end = len(self.lines)
 
 
-def page_lines(html: str) -> tuple[list[Line], list[Block]]:
-    """The visible lines of a page and its blocks, both in page order."""
+def parse_page(html: str) -> Page:
     parser = _LineParser()
     parser.feed(_OVERLONG_REFERENCE.sub("�", html))
     parser.close()
-    return parser.lines, parser.blocks
+    return Page(parser.lines, parser.blocks, " ".join("".join(parser.title).split()))

@@ -3,20 +3,23 @@
 Each line's ratio of text to tags is smoothed with a Gaussian, and the lines are clustered into
 dense and sparse ones by a threshold. The dense lines choose the region of the page that holds the
 article. The region is then taken whole, so that headings and one-word paragraphs are not lost.
-Markup that names itself as furniture, such as `nav` or `class="comments"`, counts as no text.
+Markup that names itself as furniture, such as `nav` or `class="comments"`, counts as no text,
+and neither do reader comments that only their shape gives away.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.html_lines import HEADINGS, Block, Line, page_lines
+from starloom.llm.html_lines import HEADINGS, Block, Line, Page, parse_page
 from starloom.llm.rows import with_fields
 from starloom.llm.tasks import applied, utf8
 
@@ -25,6 +28,11 @@ _LINK_SHARE = 2 / 3
 _MAY_BE_LINKS = HEADINGS | {"blockquote", "p", "pre"}
 # How many lines, such as a byline and a lead, may stand between a headline and the body.
 _HEADLINE_GAP = 4
+# A notice or comment must be this many times longer than the text below a headline to beat it.
+_HEADLINE_FACTOR = 8
+# The longest line that is taken for the name and date above a reader's comment.
+_SIGNATURE_CHARS = 80
+_DIGITS = re.compile("[0-9]+")
 
 
 def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
@@ -45,7 +53,7 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
-    lines, blocks = page_lines(html)
+    lines, blocks, _ = page = parse_page(html)
     if not lines:
         return ""
     chars = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
@@ -56,7 +64,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not smooth.any():
         return ""
     dense = smooth >= cluster_threshold(smooth)
-    return " ".join(lines[at].text for at in _region(lines, chars, usable, dense))
+    return " ".join(lines[at].text for at in _region(page, chars, usable, dense))
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -119,34 +127,163 @@ def _usable(lines: Sequence[Line], blocks: Sequence[Block], chars: np.ndarray) -
         for line in lines
     ]
     marked = usable & _covered(landmarks, len(lines))
-    return marked if marked.any() else usable
+    usable = marked if marked.any() else usable
+    usable &= ~_covered(_reader_posts(lines, blocks, usable), len(lines))
+    return usable & ~_covered(_emptied_boxes(lines, blocks, usable), len(lines))
 
 
-def _region(
-    lines: Sequence[Line], chars: np.ndarray, usable: np.ndarray, dense: np.ndarray
-) -> list[int]:
-    """The usable lines of the block with the most dense text, of its peers, and their headline."""
+def _reader_posts(
+    lines: Sequence[Line], blocks: Sequence[Block], usable: np.ndarray
+) -> Iterator[Block]:
+    """Like blocks after the start of the article that all open with a link to their writer.
+
+    Where nothing but headings comes before them, as in a forum, they are the content.
+    """
+    alike = defaultdict(list)
+    for block in blocks:
+        if block.tag in ("article", "div") and block.end > block.first:
+            alike[block.parent.container, block.path].append(block)
+    places = np.flatnonzero(usable).tolist()
+    headlines = [at for at in places if lines[at].block.tag == "h1"]
+    after_headline = places[bisect_left(places, headlines[-1]) :] if headlines else places
+    start = next((at for at in after_headline if lines[at].block.tag not in HEADINGS), len(lines))
+
+    def is_post(block: Block) -> bool:
+        first = lines[block.first]
+        signed = first.links_out and len(first.text) <= _SIGNATURE_CHARS
+        return signed and first.block.tag not in HEADINGS and start < block.first < block.end - 1
+
+    for group in alike.values():
+        if len(group) > 1 and all(map(is_post, group)):
+            yield from group
+
+
+def _emptied_boxes(
+    lines: Sequence[Line], blocks: Sequence[Block], usable: np.ndarray
+) -> Iterator[Block]:
+    """Blocks of furniture of which only a caption such as "Read more" is left, after the text."""
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines])
+    kept, prose = (np.append(0, marks.cumsum()) for marks in (usable, usable & ~is_heading))
+    for block in blocks:
+        if block.end - block.first > 1 and kept[block.end] == kept[block.first + 1]:
+            if prose[block.first] and lines[block.first].block.tag in HEADINGS - {"h1"}:
+                yield block
+
+
+def _headlines(page: Page, usable: np.ndarray) -> dict[int, int]:
+    """The lines that may head the article, and the factor that each gives to the text below it.
+
+    Being an `h1` speaks for a heading, and so does making up much of the page's title. Standing
+    right above the page's first menu, as the name of a site does, speaks against it.
+    """
+    lines, factors = page.lines, {}
+    for at in np.flatnonzero(usable).tolist():
+        text, tag = lines[at].text, lines[at].block.tag
+        in_title = tag in HEADINGS and len(text) * 2 >= len(page.title) and text in page.title
+        if signs := in_title + (tag == "h1"):
+            factors[at] = _HEADLINE_FACTOR**signs
+    entries = [line.links_out and not used for line, used in zip(lines, usable)]
+    menu = next((at for at, pair in enumerate(pairwise(entries)) if all(pair)), 0)
+    if any(line.block.tag in HEADINGS for line in compress(lines[menu:], usable[menu:])):
+        others = {at: factor for at, factor in factors.items() if not 0 < menu - at <= 2}
+        return others or dict.fromkeys(factors, 1)
+    return factors
+
+
+def _core(
+    lines: Sequence[Line], usable: np.ndarray, weights: Counter[Block], headlines: dict[int, int]
+) -> Block:
+    """The block with the most dense text, where text that follows a headline counts for more.
+
+    The first line below a headline may be all of a short article. It may also be a byline or a
+    lead, so a block of several paragraphs that starts soon after it counts for more as well.
+    """
+    places, scores = np.flatnonzero(usable).tolist(), Counter(weights)
+    prose = (line for line in compress(lines, usable) if line.block.tag not in HEADINGS)
+    paragraphs = Counter(line.block.container for line in prose)
+    for at, factor in headlines.items():
+        own, following = lines[at].block.container, bisect_left(places, at + 1)
+        for gap, below in enumerate(places[following : following + _HEADLINE_GAP + 1]):
+            block = lines[below].block.container
+            opening = len(lines[at].text) + len(lines[below].text) if below == at + 1 else 0
+            if not gap or paragraphs[block] > 1 or block.parent is own:
+                scores[block] = max(scores[block], factor * max(weights[block], opening))
+    return max(scores, key=scores.get)
+
+
+def _peers(core: Block, dense_blocks: Iterable[Block], headlines: Sequence[int]) -> set[Block]:
+    """The like sections into which an article is cut. Below one headline they may be numbered."""
+    # Nameless blocks are alike only by accident.
+    if not core.classes and core.tag != "section" and _holds(core, headlines):
+        return {core}
+    headed = next((block for block in _upwards(core.parent) if _holds(block, headlines)), None)
+    numbered = headed and headed.first in headlines and not _holds(core, headlines)
+
+    def kind(block: Block) -> tuple:
+        return block.parent, block.tag, _DIGITS.sub("", block.classes)
+
+    def is_peer(block: Block) -> bool:
+        if headed and not headed.first <= block.first < headed.end:
+            return False
+        return block.path == core.path or bool(numbered and kind(block) == kind(core))
+
+    return {core, *filter(is_peer, dense_blocks)}
+
+
+def _scope(core: Block, peers: set[Block], prose: set[Block], headlines: Sequence[int]) -> Block:
+    """The block that is the article: the least one around all `peers`, or what that is part of."""
+    first, end = min(block.first for block in peers), max(block.end for block in peers)
+    least, *around = (b for b in _upwards(core) if b.first <= first and b.end >= end)
+    wholes = [block for block in (least, *around) if block.tag == "article"]
+    around = [block for block in around if block.tag not in ("html", "body")]
+    if least.tag in ("td", "th", "tr", "tbody", "table"):
+        # A table of data lies within prose, and one that lays out the page does not.
+        wholes += [block for block in around if block in prose]
+    if not _holds(least, headlines):
+        # So does a box, and a single line below a headline may be just its byline.
+        wholes += [block for block in around if block in prose and _holds(block, headlines)]
+        wholes += [block for block in around[:1] if end - first == 1 and block.first in headlines]
+    return wholes[0] if wholes else least
+
+
+def _region(page: Page, chars: np.ndarray, usable: np.ndarray, dense: np.ndarray) -> list[int]:
+    """The usable lines of the article's core, of its peers, and their headline."""
+    lines = page.lines
     weights: Counter[Block] = Counter()
     for at in np.flatnonzero(dense):
         weights[lines[at].block.container] += chars[at]
-    best = max(weights, key=weights.get)
-    headlines = [at for at in np.flatnonzero(usable) if lines[at].block.tag == "h1"]
-    # An article may be cut into like sections. Nameless blocks are alike only by accident.
-    stands_alone = not best.classes and best.tag != "section" and _holds(best, headlines)
-    peers = {best} if stands_alone else {block for block in weights if block.path == best.path}
-    first, end = min(block.first for block in peers), max(block.end for block in peers)
-    around = [block for block in _upwards(best) if block.first <= first and block.end >= end]
-    articles = [block for block in around if block.tag == "article"]
-    if not articles and around[0].tag in ("td", "th", "tr", "tbody", "table"):
-        # A table of data lies within prose, and one that lays out the page does not.
-        articles = [block for block in around[1:] if block in weights and block.tag != "body"]
-    scope = (articles or around)[0]
+    factors = _headlines(page, usable)
+    core, headlines = _core(lines, usable, weights, factors), list(factors)
+    peers = _peers(core, weights, headlines)
+    paragraphs = (line.block for line in compress(lines, dense) if line.block.tag not in HEADINGS)
+    scope = _scope(core, peers, {block.container for block in paragraphs}, headlines)
 
     inside = [at for at in range(scope.first, scope.end) if usable[at]]
     if scope.tag in ("html", "body"):
         return [at for at in inside if dense[at] or lines[at].block.container in peers]
     if _holds(scope, headlines):
         return inside
-    lead = np.flatnonzero(usable[: scope.first])[-_HEADLINE_GAP - 1 :].tolist()
-    titles = [at for at in lead if lines[at].block.tag == "h1" and chars[at]]
-    return [at for at in lead if titles and at >= titles[-1]] + inside
+    return _lead(lines, usable, [at for at in headlines if chars[at]], scope) + inside
+
+
+def _lead(
+    lines: Sequence[Line], usable: np.ndarray, headlines: Sequence[int], body: Block
+) -> list[int]:
+    """The lines from the headline down to a body that lacks one.
+
+    Any heading will do that is right above the body or opens a block around it, if there is no
+    headline or furniture lies between the two.
+    """
+    before = np.flatnonzero(usable[: body.first])[-_HEADLINE_GAP - 1 :].tolist()
+    # The block that opens the page is no part of the article.
+    openings = {body.first - 1, *(block.first for block in _upwards(body) if block.first)}
+    if lines[body.first].block.tag in HEADINGS and openings.isdisjoint(before):
+        # The body has a heading of its own, so one beyond the menu names the site.
+        return []
+    starts = [at for at in before if at in headlines]
+    nearer = [at for at in before if at in openings and lines[at].block.tag in HEADINGS]
+    if starts and nearer and not usable[starts[-1] : nearer[-1]].all():
+        starts = []
+    if not starts and lines[body.first].block.tag not in HEADINGS:
+        starts = nearer
+    return [at for at in before if starts and at >= starts[-1]]

@@ -36,6 +36,19 @@ LAYOUTS = {
         <tr><td>All about us</table></body>""",
     "form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><button>Go</button></form>",
     "flat": f"<body><ul>{MENU}</ul><h1>Title</h1>{BODY}<div><b><i>x</i></b></div></body>",
+    "remarks inside": f"<article><h1>Title</h1>{BODY}<div><h3>9 remarks</h3>{REMARKS}</div>",
+    "long remarks": f"""<ul>{MENU}</ul><div class=a><h1>Title</h1>{BODY}</div>
+        <div class=b>{REMARKS.replace(ASIDE, prose(4, 2000))}</div>""",
+    "long notice": f"<div class=a><p>{prose(4, 400)}</div><ul>{MENU}</ul><div><h1>Title</h1>{BODY}",
+    "box of links": f"<div><h1>Title</h1>{BODY}<div><h3>Read more</h3><ul>{MENU}</ul></div></div>",
+    "box of text": f"""<ul>{MENU}</ul><div><h1>Title</h1><div class=a><p>{ONE}</div><h2>Next</h2>
+        <p>Yes.<p>{TWO}<p>End.</div><div>{ASIDE}</div>""",
+    "numbered parts": f"""<ul>{MENU}</ul><div><h1>Title</h1><div class=part1><p>{ONE}</div>
+        <div><a href=/buy>Buy</a></div><div class=part2><h2>Next</h2><p>Yes.<p>{TWO}<p>End.""",
+    "site name": f"""<title>Site</title><div><h1>Site</h1><p>All the news of the valley</div>
+        <ul>{MENU}</ul><div><h2>Title</h2><div>{BODY}</div></div><div>{ASIDE}</div>""",
+    "anchored sections": f"""<ul>{MENU}</ul><div><h1>Title</h1><p>{ONE}</p><div><p><a href=#1>Next
+        </a><p>Yes.</div><div><p><a href=#2>{TWO[:5]}</a><p>{TWO[6:]}<p>End.</div></div>""",
 }
 
 
@@ -44,6 +57,21 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_byline_and_a_lead_do_not_displace_the_body():
+    head = f"<div class=a><h1>Title</h1><div>By Sam</div><p>{ASIDE}</p></div>"
+    page = f"<title>Title</title><ul>{MENU}</ul>{head}<div class=b>{BODY}</div><div>Imprint</div>"
+    assert main_text(page) == ARTICLE.replace("Title", f"Title By Sam {ASIDE}")
+
+
+def test_the_title_of_a_page_points_to_an_article_shorter_than_its_footer():
+    page = f"<title>Closed</title><ul>{MENU}</ul><div><h1>Closed</h1><p>Today.</div><div>{ASIDE}"
+    assert main_text(page) == "Closed Today."
+
+
+def test_the_posts_of_a_forum_are_its_content():
+    assert main_text(f"<ul>{MENU}</ul><div><h1>Title</h1>{REMARKS}</div>").count(ASIDE) == 9
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -64,6 +92,7 @@ def test_markup_is_read_as_a_browser_would_show_it(page, text):
 
 
 PIECES = "<p> </p> <li> <td> <tr> <div> </div> <nav> <a> </a> </b> <b> <h1> <article> </html> x <"
+PIECES += " <title> </title> <h2> </h1> <body> <a/href=y> <div/class=c1>"
 
 
 @settings(deadline=None, max_examples=300)
