@@ -2,7 +2,8 @@
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and the lines are clustered into
 dense and sparse ones by a threshold. The dense lines choose the region of the page that holds the
-article. The region is then taken whole, so that headings and one-word paragraphs are not lost.
+article. It runs from the headline to the last dense block that belongs with it, and is taken whole,
+so that headings and one-word paragraphs are not lost.
 Markup that names itself as furniture, such as `nav` or `class="comments"`, counts as no text,
 and neither do reader comments that only their shape gives away.
 """
@@ -26,7 +27,8 @@ from starloom.llm.tasks import applied, utf8
 # A line that is mostly link text is a menu entry, unless it is one of these blocks.
 _LINK_SHARE = 2 / 3
 _MAY_BE_LINKS = HEADINGS | {"blockquote", "p", "pre"}
-# How many lines, such as a byline and a lead, may stand between a headline and the body.
+# Across how many lines, such as a byline and a lead, a headline speaks for the block below it.
+# This helps to find the article and sets no bound on its extent.
 _HEADLINE_GAP = 4
 # A notice or comment must be this many times longer than the text below a headline to beat it.
 _HEADLINE_FACTOR = 8
@@ -247,7 +249,7 @@ def _scope(core: Block, peers: set[Block], prose: set[Block], headlines: Sequenc
 
 
 def _region(page: Page, chars: np.ndarray, usable: np.ndarray, dense: np.ndarray) -> list[int]:
-    """The usable lines of the article's core, of its peers, and their headline."""
+    """The usable lines of the article's core and its peers, and all that shares their headline."""
     lines = page.lines
     weights: Counter[Block] = Counter()
     for at in np.flatnonzero(dense):
@@ -260,30 +262,86 @@ def _region(page: Page, chars: np.ndarray, usable: np.ndarray, dense: np.ndarray
 
     inside = [at for at in range(scope.first, scope.end) if usable[at]]
     if scope.tag in ("html", "body"):
-        return [at for at in inside if dense[at] or lines[at].block.container in peers]
-    if _holds(scope, headlines):
-        return inside
-    return _lead(lines, usable, [at for at in headlines if chars[at]], scope) + inside
-
-
-def _lead(
-    lines: Sequence[Line], usable: np.ndarray, headlines: Sequence[int], body: Block
-) -> list[int]:
-    """The lines from the headline down to a body that lacks one.
+        inside = [at for at in inside if dense[at] or lines[at].block.container in peers]
+    titles = [at for at in headlines if factors[at] > 1]
+    if _holds(scope, headlines) or scope.tag in ("html", "body"):
+        head = next((at for at in titles if scope.first <= at < scope.end), inside[0])
+    else:
+        head = _head(lines, usable, {at: factors[at] for at in headlines if chars[at]}, scope)
+    around = [block for block in _upwards(scope) if block.first <= head]
+    whole = next((block for block in around if block.tag in ("article", "main")), around[0])
+    start = min([head, *_openings(lines, usable, dense, titles, whole, head)])
+    end = max([scope.first, *(block.end for block in _parts(page, dense, whole, head))])
+    return sorted({*inside, *(at for at in range(start, end) if usable[at])})
+
+
+def _head(lines: Sequence[Line], usable: np.ndarray, headlines: dict[int, int], body: Block) -> int:
+    """The headline above a body that lacks one, however far up; else the body's first line.
 
     Any heading will do that is right above the body or opens a block around it, if there is no
-    headline or furniture lies between the two.
+    headline or a menu lies between the two.
     """
-    before = np.flatnonzero(usable[: body.first])[-_HEADLINE_GAP - 1 :].tolist()
+
+    def menu_between(first: int, end: int) -> bool:
+        return any(lines[at].links_out and not usable[at] for at in range(first, end))
+
     # The block that opens the page is no part of the article.
     openings = {body.first - 1, *(block.first for block in _upwards(body) if block.first)}
-    if lines[body.first].block.tag in HEADINGS and openings.isdisjoint(before):
-        # The body has a heading of its own, so one beyond the menu names the site.
-        return []
-    starts = [at for at in before if at in headlines]
-    nearer = [at for at in before if at in openings and lines[at].block.tag in HEADINGS]
-    if starts and nearer and not usable[starts[-1] : nearer[-1]].all():
-        starts = []
-    if not starts and lines[body.first].block.tag not in HEADINGS:
-        starts = nearer
-    return [at for at in before if starts and at >= starts[-1]]
+    above = sorted(at for at in openings if 0 <= at < body.first and usable[at])
+    nearer = [at for at in above if lines[at].block.tag in HEADINGS]
+    headed = lines[body.first].block.tag in HEADINGS
+    if starts := [at for at in headlines if at < body.first]:
+        # With another heading below the menu, the one beyond it names the site.
+        start, rivals = starts[-1], nearer or ([body.first] if headed and not above else [])
+        encloses = start in nearer and headlines[start] > 1
+        if encloses or not (rivals and menu_between(start, rivals[-1])):
+            return start
+    if headed:
+        nearer = [at for at in nearer if lines[at].block.tag < lines[body.first].block.tag]
+        nearer = [at for at in nearer if not menu_between(at, body.first)]
+    return nearer[-1] if nearer else body.first
+
+
+def _openings(
+    lines: Sequence[Line],
+    usable: np.ndarray,
+    dense: np.ndarray,
+    headlines: Sequence[int],
+    whole: Block,
+    head: int,
+) -> list[int]:
+    """The lines of `whole` at which the article may begin, if `head` only opens a part of it."""
+    own = [at for at in headlines if whole.first <= at < whole.end]
+    if whole.tag != "main":
+        return [at for at in own if lines[at].block.container is lines[head].block.container]
+    earlier = (at for at in range(whole.first, head) if usable[at])
+    return own or [at for at in earlier if dense[at] or lines[at].block.tag in HEADINGS]
+
+
+def _parts(page: Page, dense: np.ndarray, whole: Block, head: int) -> Iterator[Block]:
+    """The dense blocks that carry on the text below the line `head`, whatever their classes.
+
+    These are the ones in `whole`, the block around the headline and the core. Unless the markup
+    calls that the article or the main content, it may be just the opening, so the blocks of
+    several paragraphs beside it count too.
+    """
+    lines = page.lines
+    places = np.flatnonzero(dense).tolist()
+    places = [at for at in places if at >= head and lines[at].block.tag not in HEADINGS]
+
+    def paragraphs(block: Block) -> int:
+        return bisect_left(places, block.end) - bisect_left(places, block.first)
+
+    # Where only the page itself joins it to the headline, one bare line at the end is an imprint.
+    loose = whole.tag in ("html", "body") and lines[head].block.container is not whole
+    for block in {lines[at].block for at in places if at < whole.end}:
+        if not loose or block is not block.container or paragraphs(block) > 1:
+            yield block if block.container.tag in ("html", "body") else block.container
+    if whole.tag not in ("article", "main", "td", "th"):
+        wider = (block for block in _upwards(whole) if paragraphs(block) > paragraphs(whole))
+        if outer := next(wider, None):
+            after = (lines[at].block for at in places if whole.end <= at < outer.end)
+            bare = [block for block in after if block.container is outer]
+            yield from bare if len(bare) > 1 else ()
+            beside = (b for b in page.blocks if b.parent is outer and b.first >= whole.end)
+            yield from (block for block in beside if paragraphs(block) > 1)

@@ -57,6 +57,36 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+SPLIT_LAYOUTS = {
+    "main": "<main><h1>Title</h1><div class=intro>{}</div>{}<div class=rest>{}</div></main>",
+    "block": "<div><h1>Title</h1><div class=intro>{}</div>{}<div class=rest>{}</div></div>",
+    "page": "<h1>Title</h1><div class=intro>{}</div>{}<div class=rest>{}</div><footer>",
+    "headed intro": "<div class=intro><h1>Title</h1>{}</div>{}<div class=rest>{}</div>",
+    "nested": "<main><div><h1>Title</h1><div>{}</div></div>{}<section><div>{}</section></main>",
+    "lesser heading": "<div><h2>Title</h2><div class=intro>{}</div>{}<div class=b>{}</div></div>",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+@pytest.mark.parametrize("title", ["", "<title>Title</title>"])
+@pytest.mark.parametrize(("n_opening", "n_words", "n_rest"), [(5, 67, 50), (8, 8, 90), (50, 67, 2)])
+def test_an_article_in_unlike_blocks_is_kept_whole(layout, title, n_opening, n_words, n_rest):
+    opening = [prose(("opening", n), n_words) for n in range(n_opening)]
+    rest = [*(prose(("rest", n), 67) for n in range(n_rest)), "Yes.", "No.", "End."]
+    first, second = ("".join(f"<p>{text}</p>" for text in part) for part in (opening, rest))
+    article = SPLIT_LAYOUTS[layout].format(first, f"<div class=ad>{ASIDE}</div>", second)
+    page = f"{title}<ul>{MENU}</ul>{article}<div>{REMARKS}</div><div>{ASIDE}</div>"
+    assert main_text(page) == " ".join(["Title", *opening, *rest])
+
+
+@pytest.mark.parametrize("body", ["<div><h2>Next</h2>{}</div>", "<section><h2>Next</h2><div>{}"])
+def test_links_below_the_headline_do_not_cut_off_the_opening(body):
+    rest = [prose(n, 67) for n in range(50)]
+    opening = f"<h1>Title</h1><ul class=share>{MENU}</ul><div class=intro><p>{ASIDE}</div>"
+    page = f"<ul>{MENU}</ul><div>{opening}" + body.format("<p>" + "<p>".join(rest))
+    assert main_text(page) == " ".join(["Title", ASIDE, "Next", *rest])
+
+
 def test_a_byline_and_a_lead_do_not_displace_the_body():
     head = f"<div class=a><h1>Title</h1><div>By Sam</div><p>{ASIDE}</p></div>"
     page = f"<title>Title</title><ul>{MENU}</ul>{head}<div class=b>{BODY}</div><div>Imprint</div>"
