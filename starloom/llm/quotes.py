@@ -97,9 +97,10 @@ def thread_messages(
     `quote_level` that led to it; and, counted from 0 within the conversation, `thread`, `depth`
     and `position`. Every message is followed by its replies, in the order of their turns.
 
-    The parent is the first earlier message of the conversation that the outermost quote repeats
-    in full. Else it is the one that wrote most of the outermost quote that can be traced; a
-    passage that several wrote counts for the first, and for less. Ties go to the later message.
+    The parent is the earlier message of the conversation that the outermost quote repeats in full.
+    Else it is the one that wrote most of the outermost quote that can be traced, and ties go to
+    the later message. A passage that several wrote counts for less, and for the writer whose own
+    quotes are nested in full below it to the greatest depth; of equal writers, for the first.
     Without such a quote a message starts a thread, so a chat without quotes keeps its order. Null
     ids form one conversation, null turns come last, equal turns are ordered by a hash, a null role
     stays null, and a null text is empty.
@@ -131,7 +132,10 @@ def chat_records(threaded: DataFrame, *, messages_per_row: int = 256) -> DataFra
 
 
 def _parsed(rows: DataFrame, min_letters: int) -> DataFrame:
-    """Each message with its own `text`, the passages `written` there, and those of its `quotes`."""
+    """Each message with its own `text`, the passages `written` there, and those of its `quotes`.
+
+    `context` is what the own text answers.
+    """
 
     def hashed(quote: Column) -> Column:
         passages = _passages(quote.text, min_letters).alias("passages")
@@ -147,20 +151,36 @@ def _parsed(rows: DataFrame, min_letters: int) -> DataFrame:
         "role",
         own_text(text).alias("text"),
         F.when(text.contains(">"), F.transform(quotations(text), hashed)).alias("quotes"),
-    ).withColumn("written", _passages(text, min_letters))
+    ).withColumns({"written": _passages(text, min_letters), "context": _context(F.lit(0))})
+
+
+def _context(level: Column) -> Column:
+    """The hashes of the whole `quotes` that are nested below a level, outermost first."""
+    deeper = F.filter("quotes", lambda quote: (quote.level > level) & (F.size(quote.passages) > 0))
+    return F.coalesce(F.transform(deeper, lambda quote: quote.passages[0].passage), F.array())
+
+
+def _in_context() -> Column:
+    """Rows (nesting, passage): a passage's hash alone, then with ever more of its `context`."""
+
+    def extend(hashes: Column, quote: Column) -> Column:
+        return F.array_append(hashes, F.xxhash64(F.element_at(hashes, -1), quote))
+
+    hashes = F.aggregate("context", F.array("passage"), extend)
+    return F.posexplode(hashes).alias("nesting", "passage")
 
 
 def _links(parsed: DataFrame) -> DataFrame:
     """(id, parent, parent_turn, quote_level) for the messages with a quote that can be traced.
 
-    Mail programs quote in full, which one hash a message settles. Lines and sentences are joined
+    Mail programs quote in full, which one hash a level settles. Lines and sentences are joined
     only for the other replies, and only in their conversations.
     """
 
     def first(array: str) -> Column:
         return F.inline(F.slice(array, 1, 1))
 
-    writing = parsed.select("id", "root", "turn", "written")
+    writing = parsed.select("id", "root", "turn", "written", "context")
     quoting = parsed.where(F.size("quotes") > 0).select("id", "root", "quotes")
     in_full = stored(_parents(writing, quoting, first))
     quoting = stored(quoting.dropDuplicates(["id"]).join(in_full, "id", "left_anti"))
@@ -170,16 +190,26 @@ def _links(parsed: DataFrame) -> DataFrame:
 
 def _parents(writing: DataFrame, quoting: DataFrame, rows_of: Callable[[str], Column]) -> DataFrame:
     """The links that result from those quotes and passages which `rows_of` takes from an array."""
-    written = writing.select("root", "id", "turn", rows_of("written"))
+    written = writing.select("root", "id", "turn", "context", rows_of("written"))
+    written = written.select("root", "id", "turn", _in_context())
     origins = written.groupBy("passage", "root").agg(
         F.min("id").alias("parent"),
         F.min("turn").alias("parent_turn"),
         F.count("*").alias("writers"),
     )
-    quotes = quoting.select("root", "id", rows_of("quotes"))
-    cited = quotes.select("root", "id", "level", rows_of("passages"))
+    quotes = quoting.select("root", "id", "quotes", rows_of("quotes"))
+    quotes = quotes.withColumn("context", _context(F.col("level")))
+    cited = quotes.select("root", "id", "level", "context", rows_of("passages"))
+    cited = cited.select(
+        "root", "id", "level", "letters", F.col("passage").alias("bare"), _in_context()
+    )
     traced = salted_join(cited, origins, ["passage", "root"], "inner", spread_by=["id"])
-    votes = traced.where("parent < id").groupBy("id", "level", "parent", "parent_turn")
+    # One shuffle by reply serves all three aggregates.
+    earlier = traced.where("parent < id").drop("passage", "root").repartition("id")
+    deepest = F.max(F.struct("nesting", "parent", "parent_turn", "writers", "letters"))
+    sources = earlier.groupBy("id", "level", "bare").agg(deepest.alias("source"))
+    sources = sources.select("id", "level", "source.*")
+    votes = sources.groupBy("id", "level", "parent", "parent_turn")
     votes = votes.agg(F.expr("sum(letters * 1000L div writers)").alias("weight"))
     best = F.expr("max(struct(-level AS outwards, weight, parent, parent_turn))").alias("best")
     chosen = votes.groupBy("id").agg(best)

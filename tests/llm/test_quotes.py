@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import textwrap
+from functools import reduce
 
 import pytest
 
@@ -69,6 +70,40 @@ def test_nested_partial_and_rewrapped_quotes_and_odd_rows(spark):
     )
 
 
+def test_nested_quotes_tell_apart_messages_with_the_same_text(spark):
+    def chain(*texts: str) -> str:
+        return reduce(lambda earlier, text: f"{quoted(earlier)}\n{text}", texts)
+
+    # Made-up chats, each with the turn that every message answers.
+    sure = "Of course, count me in."
+    chats = [
+        [
+            ("Coming?", None),
+            ("> Coming?\nYes.", 0),
+            ("Bringing food?", None),
+            ("> Bringing food?\nYes.", 2),
+            (">> Bringing food?\n> Yes.\nGreat", 3),
+            (chain("Coming?", "Yes.", "Great"), 1),
+            (chain("Coming?", "Yes.", "Great", "Only the third level differs."), 5),
+            (chain("Yes.", "Nothing is nested."), 1),
+            (chain("Nobody asked this?", "Yes.", "The nested quote is unknown."), 1),
+            (chain("Staying?", "Yes.", "The better match comes later."), 1),
+            (chain("Staying?", "Yes."), None),
+        ],
+        [
+            ("Coming?", None),
+            (chain("Coming?", f"{sure} By bus."), 0),
+            ("Bringing food?", None),
+            (chain("Bringing food?", f"{sure} Soup."), 2),
+            (chain("Bringing food?", sure, "Quoted in part."), 3),
+        ],
+    ]
+    turns = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    messages = frame(spark, [(n, turn, "user", text) for n, turn, text, _ in turns], MESSAGES)
+    links = thread_messages(messages).select("conv_id", "turn", "parent_turn")
+    assert bag(links) == bag((n, turn, parent) for n, turn, _, parent in turns)
+
+
 @pytest.mark.parametrize("gather_limit", [199, 200])
 def test_a_large_random_forest_is_rebuilt_depth_first_and_cut_into_parts(spark, gather_limit):
     dice, replies, messages = random.Random(0), {None: []}, []
