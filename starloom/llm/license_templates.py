@@ -1,9 +1,12 @@
-"""The wording of common licences: their notices, their standard headers, and the short texts."""
+"""The wording of common licences: their notices, their standard headers, and their full texts."""
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
+from starloom.llm import license_texts
+
 # What a licence allows, from the most to the least.
 TERMS = (
     "public_domain",
@@ -36,6 +39,8 @@ _NAMES = (
     ("Apache-2.0", "permissive", "apache 2", "the Apache License 2.0"),
     ("Apache-2.0", "permissive", "apache 2", "the Apache 2.0 License"),
     ("MPL-2.0", "share_alike", "mozilla 2", "the Mozilla Public License, Version 2.0"),
+    ("LGPL-2.0", "share_alike", "library 2", "the GNU Library General Public License, version 2"),
+    ("LGPL-2.0", "share_alike", "lesser 2", "the GNU Lesser General Public License, version 2"),
     ("LGPL-2.1", "share_alike", "lesser 2.1", "the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "share_alike", "lesser 3", "the GNU Lesser General Public License, version 3"),
     ("GPL-2.0", "share_alike", "gnu 2", "the GNU General Public License, version 2"),
@@ -52,6 +57,18 @@ _COMMONS = (
     ("BY-NC-ND", "non_commercial", "Attribution-NonCommercial-NoDerivatives"),
 )
 _COMMONS_VERSIONS = ("3.0", "4.0")
+# Other spellings of a name's parts. Unknown, they would pass for stray words in a freer licence.
+_COMMONS_SPELLINGS = {
+    "NonCommercial": ("Non Commercial",),
+    "ShareAlike": ("Share Alike",),
+    "NoDerivatives": ("NoDerivs", "No Derivs", "No Derivatives", "No Derivative Works"),
+}
+# The legal codes of one version differ in few words, so each is known by the opening that names it.
+_COMMONS_OPENINGS = {
+    "3.0": "{name} Unported CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM",
+    "4.0": """You accept and agree to be bound by the terms and conditions of this Creative Commons
+        {name} International Public License""",
+}
 _GRANTS = ("Licensed under", "Released under", "Distributed under", "Available under")
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -121,20 +138,35 @@ _GNU_KINDS = (
 _UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
 
+def _commons_titles(title: str) -> list[str]:
+    parts = [(part, *_COMMONS_SPELLINGS.get(part, ())) for part in title.split("-")]
+    return ["-".join(spelling) for spelling in product(*parts)]
+
+
 def _notices() -> list[Template]:
-    names = list(_NAMES)
+    names, openings = list(_NAMES), []
     for code, terms, title in _COMMONS:
         for version in _COMMONS_VERSIONS:
-            spdx, long_name = f"CC-{code}-{version}", f"{title} {version}"
+            spdx = f"CC-{code}-{version}"
             names.append((spdx, terms, spdx, f"CC {code} {version}"))
-            names.append((spdx, terms, long_name, f"a Creative Commons {long_name}"))
+            for name in (f"{spelling} {version}" for spelling in _commons_titles(title)):
+                # Without "under", the longer wordings would match where a licence is only named.
+                marks = name if name == f"{title} {version}" else f"under {name}"
+                names.append((spdx, terms, marks, f"a Creative Commons {name}"))
+                names.append((spdx, terms, f"under {name}", f"the Creative Commons {name}"))
+                opening = _COMMONS_OPENINGS[version].format(name=name)
+                openings.append(Template(spdx, terms, name, opening))
     notices = [
         Template(spdx, terms, marks, f"{grant} {name}")
         for spdx, terms, marks, name in names
         for grant in _GRANTS
     ]
+    for spdx, terms, marks, name in names:
+        # Most of this form fits any contract, so more of its words must be there.
+        marks += " under license" if "License" in name else " under"
+        notices += [Template(spdx, terms, marks, f"{g} the terms of {name}") for g in _GRANTS]
     tagged = {spdx: terms for spdx, terms, _, _ in names}
-    return notices + [
+    return [*notices, *openings] + [
         Template(spdx, terms, spdx, f"SPDX-License-Identifier: {spdx}")
         for spdx, terms in tagged.items()
     ]
@@ -154,4 +186,13 @@ TEMPLATES = (
         Template(spdx, "share_alike", f"{kind} {v}", _GNU_HEADER.format(kind=kind, version=v))
         for spdx, kind, v in _GNU_KINDS
     ),
+    Template("Unlicense", "public_domain", "unencumbered", license_texts.UNLICENSE),
+    Template("CC0-1.0", "public_domain", "cc0", license_texts.CC0_1),
+    Template("Apache-2.0", "permissive", "apache", license_texts.APACHE_2),
+    Template("MPL-2.0", "share_alike", "mozilla", license_texts.MPL_2),
+    Template("GPL-2.0", "share_alike", "gnu", license_texts.GPL_2),
+    # The Affero licence has nearly the same terms, but not these words of the preamble.
+    Template("GPL-3.0", "share_alike", "abuse threatened", license_texts.GPL_3),
+    Template("LGPL-2.1", "share_alike", "lesser", license_texts.LGPL_2_1),
+    Template("LGPL-3.0", "share_alike", "lesser", license_texts.LGPL_3),
 )

@@ -109,6 +109,8 @@ class LicenseMatcher:
         candidates = self.candidates(words)
         if not candidates:
             return []
+        present = set(words)
+        candidates = [n for n in candidates if self._marks[n] <= present]
         bigrams = list(pairwise(words))
         known = [at for at, bigram in enumerate(bigrams) if bigram in self._known]
         found = chain.from_iterable(self._passages(n, words, bigrams, known) for n in candidates)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm import queries
+from starloom.llm import license_texts, queries
 from starloom.llm.license_templates import TEMPLATES, Template
 from starloom.llm.licenses import LicenseMatcher, normalised_words, scan_licenses
 from tests.llm.support import frame, odd_documents, prose, with_clashes
@@ -49,6 +49,41 @@ def test_wording_may_vary_but_not_what_names_the_licence(text, licenses):
     assert found(text) == licenses
 
 
+@pytest.mark.parametrize(
+    ("name", "spdx"),
+    [
+        ("the MIT License", "MIT"),
+        ("the GNU Library General Public License, version 2", "LGPL-2.0"),
+        ("the Creative Commons Attribution-NonCommercial 4.0", "CC-BY-NC-4.0"),
+        ("the Creative Commons Attribution Non Commercial 4.0", "CC-BY-NC-4.0"),
+        ("the Creative Commons Attribution-NoDerivs 3.0", "CC-BY-ND-3.0"),
+        ("a Creative Commons Attribution-Share Alike 3.0", "CC-BY-SA-3.0"),
+    ],
+)
+def test_a_notice_may_speak_of_the_terms_of_its_licence(name, spdx):
+    assert found(f"This work is distributed under the terms of {name}.") == [spdx]
+
+
+def test_other_terms_and_a_licence_that_is_only_named_grant_nothing():
+    assert found("Students live under the terms of the MIT housing contract.") == []
+    assert found("It means the Creative Commons Attribution-Share Alike 3.0 license.") == []
+
+
+@pytest.mark.parametrize(
+    ("text", "appendix", "spdx"),
+    [
+        (license_texts.APACHE_2, "APPENDIX", "Apache-2.0"),
+        (license_texts.GPL_2, "END OF TERMS", "GPL-2.0"),
+        (license_texts.GPL_3, "END OF TERMS", "GPL-3.0"),
+        (license_texts.LGPL_2_1, "END OF TERMS", "LGPL-2.1"),
+        (license_texts.MPL_2, "Exhibit A - ", "MPL-2.0"),
+    ],
+    ids=range(5),
+)
+def test_a_long_licence_is_found_without_the_header_in_its_appendix(text, appendix, spdx):
+    assert found(text[: text.index(appendix)]) == [spdx]
+
+
 WORDS = st.sampled_from("abcde")
 
 
