@@ -25,7 +25,7 @@ from starloom.llm.rows import row_key, stored, take_rows
 from starloom.llm.tasks import applied, once_per_worker, utf8
 from starloom.operators.frames import fields_once
 from starloom.operators.graph import connected_components
-from starloom.operators.joins import HotKeys, lookup, salted_join
+from starloom.operators.joins import HotKeys, lookup, measured_broadcasts, salted_join
 from starloom.operators.ranking import least_per_key
 
 
@@ -109,6 +109,13 @@ def _grouped_nodes(docs: DataFrame, sketches: DataFrame, similarity: Similarity)
     """(node, component, digest, doc_id, row_key) for each distinct set, with its least row."""
     distinct = least_per_key(sketches.where("size > 0"), ["digest"], ["doc_id", "row_key"])
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    # Band keys, shingles and the texts of near copies are all far larger than their files suggest.
+    with measured_broadcasts(docs.sparkSession):
+        return _with_components(nodes, docs, similarity)
+
+
+def _with_components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with the `component` that their verified links put them in, stored."""
     candidates = _candidates(nodes)
     keyed = docs.select(row_key(docs), utf8(F.col("text")).alias("text"))
     texts = keyed.join(candidates.select("row_key", "node"), "row_key")

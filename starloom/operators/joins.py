@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import estimated_bytes, union_all
 from starloom.operators.sketches import LEAST_SHARE, heavy_hitters
+from starloom.session import defaults, settings
 
 _SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
@@ -41,6 +43,18 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Let the actions inside the block broadcast only what a shuffle has measured to be small.
+
+    The planner's estimate starts from compressed file sizes and takes every array for one element,
+    so an exploded table can be many times larger. The session's limit still applies, to real sizes.
+    """
+    measured = {"spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_limit(spark))}
+    with defaults(spark, measured), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 class HotKeys:
     """The keys of `rows` that would fill half a shuffle partition or more.
 

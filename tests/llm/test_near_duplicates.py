@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import near_duplicates, queries, queries_sql
 from starloom.llm.minhash import CirculantMinHash, band_count, parity_bits, shingle_hashes, shingles
-from starloom.llm.near_duplicates import Similarity, near_duplicate_groups
+from starloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from starloom.session import settings
 from tests.llm.support import (
     LARGE_PLANS,
@@ -81,6 +82,26 @@ def test_groups_equal_brute_force_without_verifying_all_pairs(spark, monkeypatch
     assert all(verified) and sum(verified) < 10 * len(docs)
 
 
+def test_band_keys_that_only_look_small_are_not_broadcast(spark, monkeypatch, capsys):
+    originals = [(n, prose(n, 30), "en", "web") for n in range(2000)]
+    copies = [(2000 + n, f"{prose(n, 30)} more", "en", "web") for n in range(1000)]
+    store, limit, least_row_bytes = near_duplicates.stored, 2**18, 16
+
+    def explaining(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return store(rows)
+
+    monkeypatch.setattr(near_duplicates, "stored", explaining)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        before = spark.conf.getAll
+        kept = bag(drop_near_duplicates(store(frame(spark, originals + copies))))
+        assert spark.conf.getAll == before
+    assert kept == bag(originals)
+    counts = re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert counts and max(map(float, counts)) * least_row_bytes <= limit
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     result = queries.near_duplicate_components(spark, data_dir)
     assert_equals_sql(result, queries_sql.NEAR_DUPLICATE_COMPONENTS, data_dir)
